@@ -91,3 +91,9 @@ def year_month_text(year: str | Column, month: str | Column) -> Column:
 def is_otc(market: str | Column) -> Column:
     """Markets whose name starts with ``otc`` win when a code is on two pages."""
     return col_of(market).startswith("otc")
+
+
+def utc_month(ts: str | Column) -> Column:
+    """``YYYY-MM`` of a timestamp in UTC, whatever the session time zone is."""
+    days = F.floor(F.unix_micros(col_of(ts)) / F.lit(86_400_000_000)).cast("int")
+    return F.date_format(F.date_from_unix_date(days), "yyyy-MM")
