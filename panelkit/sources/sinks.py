@@ -73,3 +73,18 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
+
+
+def replace_partitions(df: DataFrame, path: str, partition_col: str, exists: bool) -> None:
+    """Replace only the partitions of ``path`` that ``df`` holds rows for.
+
+    ``df`` may be derived from the table at ``path``: it is checkpointed to
+    the shared folder first, so the overwrite never deletes files the plan
+    still reads.  Rewriting the same rows again gives the same table, which
+    keeps stream batches idempotent under retry.
+    """
+    out = _materialise(df)
+    writer = out.repartition(partition_col).write.mode("overwrite").partitionBy(partition_col)
+    if exists:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)

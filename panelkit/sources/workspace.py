@@ -7,6 +7,8 @@ tables and stream checkpoints survive the loss of any single machine.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 
@@ -19,6 +21,11 @@ def shared_dir(spark: SparkSession) -> str:
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
+    if not base and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no cluster folder; it gets a private
+        # scratch folder of its own, named on the session for later calls.
+        base = tempfile.mkdtemp(prefix="panelkit-")
+        spark.conf.set("spark.checkpoint.dir", base)
     if not base:
         raise NoSharedFolderError(
             "set spark.checkpoint.dir to a folder every executor can reach, "
