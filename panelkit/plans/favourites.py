@@ -21,7 +21,7 @@ def clean_favourite_events(spark: SparkSession, tables_dir: str, out_dir: str |
     Returns the clean log as written.
     """
     ev = events(spark, tables_dir)
-    base = job_dir(spark, "clean_favourite_events", out_dir)
+    base = job_dir(spark, "clean_favourite_events", out_dir, tables_dir)
     write_table(F_.clean_events(ev), base + "/clean")
     write_table(F_.events_without_company(ev), base + "/quarantine")
     return spark.read.parquet(base + "/clean")

@@ -10,8 +10,6 @@ only the year partitions holding new rows are rewritten.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,10 +41,7 @@ class NoDataError(RuntimeError):
 
 
 def _work_dir(spark: SparkSession, job: str, tables_dir: str, out_dir: str | None) -> str:
-    if out_dir:
-        return out_dir.rstrip("/")
-    tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{job_dir(spark, job)}/{tag}"
+    return job_dir(spark, job, out_dir, tables_dir)
 
 
 def current_store(spark: SparkSession, tables_dir: str, store_path: str | None) -> tuple[DataFrame, bool]:

@@ -29,7 +29,7 @@ def compute_metrics(spark: SparkSession, tables_dir: str, out_dir: str | None =
     Returns the saved table.
     """
     metrics = metrics_of(spark, tables_dir).select(*M.METRIC_COLUMNS)
-    path = job_dir(spark, "compute_metrics", out_dir) + "/metrics"
+    path = job_dir(spark, "compute_metrics", out_dir, tables_dir) + "/metrics"
     write_table(metrics, path)
     return spark.read.parquet(path)
 
@@ -112,7 +112,7 @@ def export_dashboard_payload(
     metrics = metrics_of(spark, tables_dir)
     payload = R.dashboard_payload(metrics)
     when = generated_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    base = job_dir(spark, "export_dashboard_payload", out_dir)
+    base = job_dir(spark, "export_dashboard_payload", out_dir, tables_dir)
     write_json_lines(payload, base + "/companies")
     write_json_lines(R.payload_metadata(metrics, when).coalesce(1), base + "/metadata")
     return spark.read.schema(payload.schema).json(base + "/companies")

@@ -7,6 +7,7 @@ tables and stream checkpoints survive the loss of any single machine.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -40,8 +41,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(shared_dir(spark) + "/rdd")
 
 
-def job_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
-    """Folder for one job's outputs: ``out_dir`` or ``<shared>/panelkit/<job>``."""
+def job_dir(spark: SparkSession, job: str, out_dir: str | None = None, inputs: str | None = None) -> str:
+    """Folder for one job's outputs: ``out_dir``, else ``<shared>/panelkit/<job>/<tag>``.
+
+    ``tag`` is derived from the ``inputs`` folder, so runs over different
+    inputs (and their stream checkpoints) never share a folder.
+    """
     if out_dir:
         return out_dir.rstrip("/")
-    return f"{shared_dir(spark)}/panelkit/{job}"
+    tag = hashlib.sha1((inputs or "").rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/panelkit/{job}/{tag}"

@@ -104,7 +104,7 @@ def _with_empty_buckets(spark: SparkSession, rows: DataFrame, buckets: list, sch
 
 
 def _stream(spark: SparkSession, tables_dir: str, job: str, out_dir: str | None, max_files: int | None):
-    state = FavouriteState(job_dir(spark, job, out_dir))
+    state = FavouriteState(job_dir(spark, job, out_dir, tables_dir))
     events = read_table_stream(spark, tables_dir, "favourite_events", max_files=max_files)
     run_stream(events, state.absorb, state.checkpoint, job)
     return state

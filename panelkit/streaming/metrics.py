@@ -59,7 +59,7 @@ class MetricsState:
 def metrics_refresh_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                            max_files: int | None = None) -> DataFrame:
     """Absorb appended stored-panel rows and return the current metrics table."""
-    state = MetricsState(job_dir(spark, "metrics_refresh_stream", out_dir))
+    state = MetricsState(job_dir(spark, "metrics_refresh_stream", out_dir, tables_dir))
     rows = read_table_stream(spark, tables_dir, "revenue_store", max_files=max_files)
     run_stream(rows, state.absorb, state.checkpoint, "metrics_refresh_stream")
     return spark.read.parquet(state.metrics).select(*OUTPUT_COLUMNS)

@@ -92,7 +92,7 @@ def _mark_months(spark: SparkSession, rows: DataFrame, months: list[str]) -> Dat
 def refresh_store_stream(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,
                          out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
     """Absorb landed filing pages into the store and return the refreshed store."""
-    state = RefreshState(spark, tables_dir, job_dir(spark, "refresh_store_stream", out_dir), as_of)
+    state = RefreshState(spark, tables_dir, job_dir(spark, "refresh_store_stream", out_dir, tables_dir), as_of)
     state.prepare()
     pages = read_table_stream(spark, tables_dir, "filing_pages", max_files=max_files)
     run_stream(pages, state.absorb, state.checkpoint, "refresh_store_stream")
