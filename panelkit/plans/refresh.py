@@ -29,7 +29,7 @@ from panelkit.operators.reconcile import (
 from panelkit.operators.reports import panel_summary
 from panelkit.plans.api_ingest import ingest_api
 from panelkit.sources.catalog import path_exists, read_store, read_table, table_path
-from panelkit.sources.sinks import export_csv, write_store, write_table
+from panelkit.sources.sinks import export_csv, materialise, write_store, write_table
 from panelkit.sources.workspace import job_dir
 
 DEFAULT_AS_OF = "2026-07-09"
@@ -61,26 +61,30 @@ def page_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prefer_otc(rows)
 
 
-def finish(spark: SparkSession, merged: DataFrame, new_rows: DataFrame, had_store: bool, work: str,
+def finish(spark: SparkSession, store: DataFrame, new_rows: DataFrame, had_store: bool, work: str,
            store_path: str | None) -> DataFrame:
-    """Validate, save by year with a CSV copy and a summary; return the saved store.
+    """Merge, validate, save by year with a CSV copy and a summary; return the saved store.
 
-    In place (``store_path`` given and present) only the years of the new
-    rows are rewritten.
+    New rows and the merged store are each checkpointed once, so ingest
+    runs a single time however many checks and sinks follow.  In place
+    (``store_path`` given and present) only the years of the new rows are
+    rewritten.
     """
-    in_place = bool(store_path) and had_store
-    store_path = store_path or work + "/store"
+    new_rows = materialise(new_rows)
     if not had_store and new_rows.isEmpty():
         raise NoDataError("no stored panel and no new rows from any source")
+    merged = materialise(upsert_panel(store, new_rows))
     problems = validate_store(merged)
     if not problems.isEmpty():
         raise StoreValidationError(f"refreshed panel has problems: {[r.asDict() for r in problems.limit(5).collect()]}")
+    in_place = bool(store_path) and had_store
+    store_path = store_path or work + "/store"
     if in_place:
         years = new_rows.select(F.substring("date", 1, 4).alias("y")).distinct()
         changed = merged.join(years, F.substring(merged["date"], 1, 4) == years["y"], "left_semi")
-        write_store(changed, store_path, touched_only=True)
+        write_store(changed, store_path, touched_only=True, materialised=True)
     else:
-        write_store(merged, store_path)
+        write_store(merged, store_path, materialised=True)
     saved = read_store(spark, store_path)
     export_csv(saved, work + "/csv")
     write_table(panel_summary(saved).coalesce(1), work + "/summary")
@@ -126,11 +130,12 @@ def refresh(
         )
         candidates = api if source == "api" else candidates.unionByName(api)
     if source == "auto":
+        # Both sources are computed once; the choice is then a scalar over them.
+        candidates = materialise(candidates)
         first = candidates.select(F.min("_src")).scalar()
         candidates = candidates.where(F.col("_src") == first)
     new_rows = enrich_entities(candidates.drop("_src"), watch).select(*STORE_COLUMNS)
-    merged = upsert_panel(store, new_rows)
-    return finish(spark, merged, new_rows, had_store, work, store_path)
+    return finish(spark, store, new_rows, had_store, work, store_path)
 
 
 def refresh_store_batch(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,
@@ -169,5 +174,4 @@ def refresh_store_entity_gaps(spark: SparkSession, tables_dir: str, as_of: str =
     )
     candidates = from_pages.unionByName(from_api.select(*from_pages.columns))
     new_rows = enrich_entities(candidates, watch).select(*STORE_COLUMNS)
-    merged = upsert_panel(store, new_rows)
-    return finish(spark, merged, new_rows, had_store, work, store_path)
+    return finish(spark, store, new_rows, had_store, work, store_path)

@@ -2,8 +2,8 @@
 
 This is the one place where Python runs per page: HTML is not something
 Spark's built-in functions can parse.  The helper is deliberately small:
-it decodes the bytes, walks the tags with the standard library's
-``html.parser``, fills every grid position a ``rowspan``/``colspan`` cell
+it decodes the bytes, scans the table tags with one compiled regular
+expression (entities are decoded with ``html.unescape``), fills every grid position a ``rowspan``/``colspan`` cell
 covers, and reports for each row whether all of its own cells are ``th``
 (or it sits in ``<thead>``).  Header resolution, label mapping and cleaning
 happen afterwards in Spark.
@@ -11,8 +11,9 @@ happen afterwards in Spark.
 
 from __future__ import annotations
 
+import html
+import re
 from collections.abc import Iterator
-from html.parser import HTMLParser
 
 import pandas as pd
 
@@ -41,6 +42,13 @@ def _span(value: str | None) -> int:
     return max(n, 1)
 
 
+# Comments, scripts and styles carry no table text.
+_SKIP = re.compile(r"<!--.*?-->|<script\b.*?</script\s*>|<style\b.*?</style\s*>", re.S | re.I)
+# The tags that shape a table; everything else is dropped and its text kept.
+_TAG = re.compile(r"<(/?)(table|thead|tbody|tfoot|tr|td|th|br)\b([^>]*)>|<[^>]*>", re.I)
+_ATTR = {k: re.compile(k + r"\s*=\s*[\"']?\s*([^\"'\s>]*)", re.I) for k in ("rowspan", "colspan")}
+
+
 class _Table:
     __slots__ = ("rows", "row", "cell", "in_head")
 
@@ -50,81 +58,69 @@ class _Table:
         self.cell: list | None = None
         self.in_head = False
 
-
-class _TableParser(HTMLParser):
-    """Collects every ``<table>`` (nested ones too) in document order."""
-
-    def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
-        self.stack: list[tuple[int, _Table]] = []
-        self.done: dict[int, _Table] = {}
-        self.count = 0
-
-    def handle_starttag(self, tag, attrs):
+    def close_cell(self) -> None:
+        if self.cell is not None and self.row is not None:
+            text, is_th, rs, cs = self.cell
+            self.row.append((html.unescape("".join(text)), is_th, rs, cs))
+        self.cell = None
+
+    def close_row(self) -> None:
+        self.close_cell()
+        if self.row is not None:
+            self.rows.append((self.row, self.in_head))
+        self.row = None
+
+
+def _tables(text: str) -> list[_Table]:
+    """Every ``<table>`` of a document (nested ones too), in order of their start tags."""
+    text = _SKIP.sub("", text)
+    stack: list[tuple[int, _Table]] = []
+    done: dict[int, _Table] = {}
+    count = 0
+    pos = 0
+    for m in _TAG.finditer(text):
+        if stack and stack[-1][1].cell is not None and m.start() > pos:
+            stack[-1][1].cell[0].append(text[pos:m.start()])
+        pos = m.end()
+        tag = m.group(2)
+        if tag is None:
+            continue
+        tag, closing = tag.lower(), m.group(1) == "/"
         if tag == "table":
-            self.stack.append((self.count, _Table()))
-            self.count += 1
-            return
-        if not self.stack:
-            return
-        t = self.stack[-1][1]
+            if not closing:
+                stack.append((count, _Table()))
+                count += 1
+            elif stack:
+                idx, t = stack.pop()
+                t.close_row()
+                done[idx] = t
+            continue
+        if not stack:
+            continue
+        t = stack[-1][1]
         if tag == "thead":
-            t.in_head = True
+            t.in_head = not closing
         elif tag in ("tbody", "tfoot"):
             t.in_head = False
         elif tag == "tr":
-            self._close_row(t)
-            t.row = []
-        elif tag in ("td", "th"):
-            self._close_cell(t)
-            if t.row is None:
+            t.close_row()
+            if not closing:
                 t.row = []
-            a = dict(attrs)
-            t.cell = [[], tag == "th", _span(a.get("rowspan")), _span(a.get("colspan"))]
+        elif tag in ("td", "th"):
+            t.close_cell()
+            if not closing:
+                if t.row is None:
+                    t.row = []
+                attrs = m.group(3)
+                spans = [_span(a.group(1)) if (a := _ATTR[k].search(attrs)) else 1 for k in ("rowspan", "colspan")]
+                t.cell = [[], tag == "th", spans[0], spans[1]]
         elif tag == "br" and t.cell is not None:
             t.cell[0].append("\n")
-
-    def handle_endtag(self, tag):
-        if not self.stack:
-            return
-        t = self.stack[-1][1]
-        if tag == "table":
-            self._close_row(t)
-            idx, table = self.stack.pop()
-            self.done[idx] = table
-        elif tag in ("td", "th"):
-            self._close_cell(t)
-        elif tag == "tr":
-            self._close_row(t)
-        elif tag == "thead":
-            t.in_head = False
-
-    def handle_data(self, data):
-        if self.stack:
-            t = self.stack[-1][1]
-            if t.cell is not None:
-                t.cell[0].append(data)
-
-    @staticmethod
-    def _close_cell(t: _Table) -> None:
-        if t.cell is not None and t.row is not None:
-            text, is_th, rs, cs = t.cell
-            t.row.append(("".join(text), is_th, rs, cs))
-        t.cell = None
-
-    def _close_row(self, t: _Table) -> None:
-        self._close_cell(t)
-        if t.row is not None:
-            t.rows.append((t.row, t.in_head))
-        t.row = None
-
-    def close(self):
-        super().close()
-        while self.stack:
-            t = self.stack[-1][1]
-            self._close_row(t)
-            idx, table = self.stack.pop()
-            self.done[idx] = table
+    while stack:
+        idx, t = stack.pop()
+        t.close_row()
+        done[idx] = t
+    return [done[i] for i in sorted(done)]
 
 
 def _grid(table: _Table) -> list[tuple[list[str | None], bool]]:
@@ -158,11 +154,8 @@ def page_table_rows(content: bytes) -> Iterator[tuple[int, int, bool, int, list[
     ``header_rows`` is the number of leading rows of the table that consist
     only of ``th`` cells (or sit in ``<thead>``).
     """
-    parser = _TableParser()
-    parser.feed(decode_page(content))
-    parser.close()
-    for t_idx in sorted(parser.done):
-        rows = _grid(parser.done[t_idx])
+    for t_idx, table in enumerate(_tables(decode_page(content))):
+        rows = _grid(table)
         lead = 0
         while lead < len(rows) and rows[lead][1]:
             lead += 1

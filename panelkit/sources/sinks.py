@@ -12,7 +12,7 @@ from panelkit.sources.workspace import ensure_checkpoint_dir
 STORE_BUCKETS = 8
 
 
-def _materialise(df: DataFrame) -> DataFrame:
+def materialise(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the shared folder.
 
     Needed before overwriting partitions that the same plan reads from.
@@ -21,16 +21,16 @@ def _materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def write_store(panel: DataFrame, path: str, touched_only: bool = False) -> None:
+def write_store(panel: DataFrame, path: str, touched_only: bool = False, materialised: bool = False) -> None:
     """Save a revenue panel as Parquet partitioned by year, sorted by code and date.
 
     With ``touched_only`` only the year partitions present in ``panel`` are
     replaced (dynamic partition overwrite); the rest of the store stays as
-    it is.  The panel is materialised first, so it may be derived from the
-    store it replaces.
+    it is.  The panel is materialised first (unless the caller already did),
+    so it may be derived from the store it replaces.
     """
-    out = panel.withColumn("year", F.substring("date", 1, 4))
-    out = _materialise(out)
+    out = panel if materialised else materialise(panel)
+    out = out.withColumn("year", F.substring("date", 1, 4))
     bucket = F.pmod(F.xxhash64("code"), F.lit(STORE_BUCKETS))
     writer = (
         out.repartition("year", bucket)
@@ -83,7 +83,7 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str, exists: boo
     still reads.  Rewriting the same rows again gives the same table, which
     keeps stream batches idempotent under retry.
     """
-    out = _materialise(df)
+    out = materialise(df)
     writer = out.repartition(partition_col).write.mode("overwrite").partitionBy(partition_col)
     if exists:
         writer = writer.option("partitionOverwriteMode", "dynamic")
