@@ -160,9 +160,17 @@ def refresh_store_entity_gaps(spark: SparkSession, tables_dir: str, as_of: str =
 
     Targets are the watched ``(date, code)`` pairs the store lacks; pages
     supply them first and the API fills the targets pages do not cover.
-    Only the touched year partitions of the store are rewritten.
+    Existing rows are never changed and only the year partitions that
+    receive new rows are rewritten.
     """
     work = _work_dir(spark, "refresh_store_entity_gaps", tables_dir, out_dir)
+    if not store_path:
+        # Without a store of its own the job keeps a working copy: the first run
+        # copies the given store there, later runs refresh that copy in place.
+        # Filled gaps leave the targets, so a rerun adds and rewrites nothing.
+        store_path = work + "/store"
+        if not path_exists(spark, store_path) and path_exists(spark, table_path(tables_dir, "revenue_store")):
+            write_store(read_table(spark, tables_dir, "revenue_store"), store_path)
     store, had_store = current_store(spark, tables_dir, store_path)
     cutoff = reporting_cutoff(as_of)
     watch = watchlist_dimension(read_table(spark, tables_dir, "watchlist"))

@@ -19,14 +19,23 @@ def store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "revenue_store")
 
 
-def metrics_of(spark: SparkSession, tables_dir: str, mode: str = "rows") -> DataFrame:
-    return M.compute_metrics(store(spark, tables_dir), mode=mode)
+def metrics_of(spark: SparkSession, tables_dir: str, mode: str = "rows", metrics_path: str | None = None) -> DataFrame:
+    """Metrics of the stored panel with its stored attributes.
+
+    With ``metrics_path`` (the table :func:`compute_metrics` saved) the saved
+    metrics are joined back to the store's attributes instead of being
+    recomputed; they must have been saved from the same store.
+    """
+    if metrics_path is None:
+        return M.compute_metrics(store(spark, tables_dir), mode=mode)
+    attrs = store(spark, tables_dir).select("code", "date", "name_zh", "market", "name_ko", "sector")
+    return spark.read.parquet(metrics_path).join(attrs, ["code", "date"])
 
 
 def compute_metrics(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Metrics for every stored row, saved once as a table for the report jobs.
 
-    Returns the saved table.
+    Returns the saved table; report jobs accept its path as ``metrics_path``.
     """
     metrics = metrics_of(spark, tables_dir).select(*M.METRIC_COLUMNS)
     path = job_dir(spark, "compute_metrics", out_dir, tables_dir) + "/metrics"
@@ -44,21 +53,21 @@ def ytd_growth_complete(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.ytd_growth_complete(store(spark, tables_dir))
 
 
-def yoy_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def yoy_report(spark: SparkSession, tables_dir: str, metrics_path: str | None = None) -> DataFrame:
     """Console growth report: companies at the latest month ranked by YoY."""
-    return R.yoy_report(metrics_of(spark, tables_dir))
+    return R.yoy_report(metrics_of(spark, tables_dir, metrics_path=metrics_path))
 
 
-def kpi_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.kpi_summary(metrics_of(spark, tables_dir))
+def kpi_summary(spark: SparkSession, tables_dir: str, metrics_path: str | None = None) -> DataFrame:
+    return R.kpi_summary(metrics_of(spark, tables_dir, metrics_path=metrics_path))
 
 
-def freshness_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.freshness_flags(metrics_of(spark, tables_dir))
+def freshness_flags(spark: SparkSession, tables_dir: str, metrics_path: str | None = None) -> DataFrame:
+    return R.freshness_flags(metrics_of(spark, tables_dir, metrics_path=metrics_path))
 
 
-def recent_periods(spark: SparkSession, tables_dir: str, n: int = 24) -> DataFrame:
-    return R.recent_periods(metrics_of(spark, tables_dir), n=n)
+def recent_periods(spark: SparkSession, tables_dir: str, n: int = 24, metrics_path: str | None = None) -> DataFrame:
+    return R.recent_periods(metrics_of(spark, tables_dir, metrics_path=metrics_path), n=n)
 
 
 def rank_by_size(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,17 +83,18 @@ def sector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def slice_series(
-    spark: SparkSession, tables_dir: str, codes: list[str] | None = None, start: str = "2024-01"
+    spark: SparkSession, tables_dir: str, codes: list[str] | None = None, start: str = "2024-01",
+    metrics_path: str | None = None,
 ) -> DataFrame:
-    return R.slice_series(metrics_of(spark, tables_dir), codes=codes, start=start)
+    return R.slice_series(metrics_of(spark, tables_dir, metrics_path=metrics_path), codes=codes, start=start)
 
 
-def rescale_units(spark: SparkSession, tables_dir: str, unit: str = "b") -> DataFrame:
-    return R.rescale_units(metrics_of(spark, tables_dir), unit=unit)
+def rescale_units(spark: SparkSession, tables_dir: str, unit: str = "b", metrics_path: str | None = None) -> DataFrame:
+    return R.rescale_units(metrics_of(spark, tables_dir, metrics_path=metrics_path), unit=unit)
 
 
-def report_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.report_columns(metrics_of(spark, tables_dir))
+def report_columns(spark: SparkSession, tables_dir: str, metrics_path: str | None = None) -> DataFrame:
+    return R.report_columns(metrics_of(spark, tables_dir, metrics_path=metrics_path))
 
 
 def seasonality_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,12 +114,13 @@ def export_dashboard_payload(
     tables_dir: str,
     out_dir: str | None = None,
     generated_at: _dt.datetime | None = None,
+    metrics_path: str | None = None,
 ) -> DataFrame:
     """Dashboard payload: one JSON line per company plus a metadata file.
 
     ``generated_at`` (UTC) defaults to the time of the run.
     """
-    metrics = metrics_of(spark, tables_dir)
+    metrics = metrics_of(spark, tables_dir, metrics_path=metrics_path)
     payload = R.dashboard_payload(metrics)
     when = generated_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     base = job_dir(spark, "export_dashboard_payload", out_dir, tables_dir)
