@@ -128,11 +128,12 @@ def amount(cell):
     return Decimal(t).quantize(Decimal("0.001")) if PLAIN.fullmatch(t) else None
 
 
-def page_rows(content: bytes):
-    """(table_idx, row_idx, code, name, revenue) of the valid body rows of a page."""
+def page_tables(content: bytes):
+    """(has_table, body rows) of a page; body rows are (table_idx, row_idx, code_text, revenue_text, name)."""
     p = Tables()
     p.feed(text_of(content))
     p.close()
+    has_table, body = False, []
     for ti in sorted(p.done):
         rows = grid(p.done[ti]["rows"])
         lead = 0
@@ -148,17 +149,87 @@ def page_rows(content: bytes):
             start = hits[0] + 1
         if KEY not in labels or REVENUE not in labels:
             continue
-        ci, ni, ri = labels.index(KEY), labels.index("公司名稱") if "公司名稱" in labels else None, labels.index(REVENUE)
+        has_table = True
+        ci, ri = labels.index(KEY), labels.index(REVENUE)
+        ni = labels.index("公司名稱") if "公司名稱" in labels else None
         for r in range(start, len(rows)):
             cells = rows[r][0]
 
             def get(i):
                 return cells[i] if i is not None and i < len(cells) else None
-            code = (get(ci) or "").strip() if get(ci) is not None else None
-            rev = amount(get(ri))
-            if code is not None and re.fullmatch(r"[0-9]{4,6}", code) and rev is not None:
-                name = get(ni)
-                yield ti, r, code, None if name is None else name.strip(), rev
+            code = get(ci)
+            body.append((ti, r, None if code is None else code.strip(), get(ri), get(ni)))
+    return has_table, body
+
+
+def valid(code, revenue_text):
+    return code is not None and re.fullmatch(r"[0-9]{4,6}", code) is not None and amount(revenue_text) is not None
+
+
+def page_rows(content: bytes):
+    """(table_idx, row_idx, code, name, revenue) of the valid body rows of a page."""
+    for ti, r, code, rev, name in page_tables(content)[1]:
+        if valid(code, rev):
+            yield ti, r, code, None if name is None else name.strip(), amount(rev)
+
+
+def _chosen(pages):
+    usable = [p for p in pages if p["status"] == 200 and len(p["content"]) >= 500]
+    parsed = {p["path"]: page_tables(p["content"]) for p in usable}
+    best = {}
+    for p in usable:
+        if any(valid(c, rv) for _, _, c, rv, _ in parsed[p["path"]][1]):
+            key = (p["period"], p["market"], p["suffix"])
+            if key not in best or p["host_rank"] < best[key]["host_rank"]:
+                best[key] = p
+    return parsed, best
+
+
+def rejections(pages):
+    """(path, reason) of every page that contributes no rows."""
+    parsed, best = _chosen(pages)
+    out = []
+    for p in pages:
+        if p["status"] != 200:
+            reason = "status"
+        elif len(p["content"]) < 500:
+            reason = "short"
+        elif not parsed[p["path"]][0]:
+            reason = "no_table"
+        elif not any(valid(c, rv) for _, _, c, rv, _ in parsed[p["path"]][1]):
+            reason = "no_rows"
+        elif best[(p["period"], p["market"], p["suffix"])]["host_rank"] < p["host_rank"]:
+            reason = "superseded"
+        else:
+            continue
+        out.append((p["path"], reason))
+    return sorted(out)
+
+
+def quarantine(pages):
+    """(path, code_text, revenue_text, reason) of the dropped body rows of chosen pages."""
+    parsed, best = _chosen(pages)
+    winners = {}
+    for p in best.values():
+        for ti, r, code, rev, _ in parsed[p["path"]][1]:
+            if valid(code, rev):
+                k = (p["period"], p["market"], code)
+                order = (p["suffix"], ti, r)
+                if k not in winners or order < winners[k][0]:
+                    winners[k] = (order, (p["path"], ti, r))
+    out = []
+    for p in best.values():
+        for ti, r, code, rev, _ in parsed[p["path"]][1]:
+            if code is None or re.fullmatch(r"[0-9]{4,6}", code) is None:
+                reason = "bad_code"
+            elif amount(rev) is None:
+                reason = "bad_revenue"
+            elif winners[(p["period"], p["market"], code)][1] != (p["path"], ti, r):
+                reason = "duplicate"
+            else:
+                continue
+            out.append((p["path"], code, rev, reason))
+    return sorted(out, key=repr)
 
 
 def ingest(pages):
