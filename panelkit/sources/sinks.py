@@ -11,6 +11,9 @@ from panelkit.sources.workspace import ensure_checkpoint_dir
 # store is written; it bounds the size of each output file.
 STORE_BUCKETS = 8
 
+# Writers per partition when partitions of a state table are replaced.
+PARTITION_WRITERS = 4
+
 
 def materialise(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the shared folder.
@@ -84,7 +87,11 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str, exists: boo
     keeps stream batches idempotent under retry.
     """
     out = materialise(df)
-    writer = out.repartition(partition_col).write.mode("overwrite").partitionBy(partition_col)
+    # A hot partition (say, the bucket of a company with a tenth of all
+    # events) is spread over several writers by a hash of the whole row;
+    # the hash is deterministic, so a retried batch writes the same rows.
+    spread = F.pmod(F.xxhash64(*out.columns), F.lit(PARTITION_WRITERS))
+    writer = out.repartition(partition_col, spread).write.mode("overwrite").partitionBy(partition_col)
     if exists:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
