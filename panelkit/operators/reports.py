@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelkit.functions.columns import growth as growth_of
 from panelkit.functions.sectors import group_order, sector_group
 from panelkit.operators.ranking import number_rows, number_within
 
@@ -251,3 +252,24 @@ def payload_metadata(metrics: DataFrame, generated_at) -> DataFrame:
         "latest_month",
         "companies",
     )
+
+
+def record_highs(metrics: DataFrame) -> DataFrame:
+    """Companies whose latest-month revenue is a record, with the high they matched or beat.
+
+    ``previous_high`` is the greatest earlier stored revenue of the company
+    and ``previous_high_date`` its latest month; both are NULL for a company's
+    first row.  ``margin_pct`` is the growth over the previous high.
+    """
+    earlier = Window.partitionBy("code").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    best = F.max(F.struct(F.col("revenue").alias("r"), F.col("date").alias("d"))).over(earlier)
+    df = metrics.withColumn("_prev", best)
+    snap = df.where((F.col("date") == latest_value(metrics)) & F.col("record"))
+    return snap.select(
+        "code",
+        "date",
+        "revenue",
+        F.col("_prev.r").alias("previous_high"),
+        F.col("_prev.d").alias("previous_high_date"),
+        growth_of("revenue", "_prev.r").alias("margin_pct"),
+    )

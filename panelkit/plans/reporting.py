@@ -58,6 +58,21 @@ def yoy_report(spark: SparkSession, tables_dir: str, metrics_path: str | None =
     return R.yoy_report(metrics_of(spark, tables_dir, metrics_path=metrics_path))
 
 
+def yoy_report_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The console growth report with calendar-aligned growth.
+
+    A company whose series has a gap is ranked on the revenue of the same
+    month a year earlier (NULL when that month is not stored), never on an
+    unrelated earlier row.
+    """
+    return R.yoy_report(metrics_of(spark, tables_dir, mode="calendar"))
+
+
+def record_highs(spark: SparkSession, tables_dir: str, metrics_path: str | None = None) -> DataFrame:
+    """Companies that set an all-time revenue high in the table's latest month."""
+    return R.record_highs(metrics_of(spark, tables_dir, metrics_path=metrics_path))
+
+
 def kpi_summary(spark: SparkSession, tables_dir: str, metrics_path: str | None = None) -> DataFrame:
     return R.kpi_summary(metrics_of(spark, tables_dir, metrics_path=metrics_path))
 
