@@ -48,3 +48,12 @@ def month_spine(spark: SparkSession, start: str, end: str, name: str = "date") -
         .select(F.explode(months).alias("period"))
         .select(month_text("period").alias(name), "period")
     )
+
+
+def reporting_cutoff_col(day) -> "F.Column":
+    """Column form of :func:`reporting_cutoff` for a DATE column: the latest month due, as ``YYYY-MM``."""
+    from panelkit.functions.columns import col_of
+
+    d = col_of(day)
+    back = F.when(F.dayofmonth(d) >= DUE_DAY, F.lit(-1)).otherwise(F.lit(-2))
+    return month_text(F.add_months(F.trunc(d, "MM"), back))
