@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.functions.columns import month_text
+from panelkit.functions.columns import col_of, month_text
 
 # Monthly revenue is due by the 10th of the following month.
 DUE_DAY = 10
@@ -50,10 +50,8 @@ def month_spine(spark: SparkSession, start: str, end: str, name: str = "date") -
     )
 
 
-def reporting_cutoff_col(day) -> "F.Column":
+def reporting_cutoff_col(day: str | Column) -> Column:
     """Column form of :func:`reporting_cutoff` for a DATE column: the latest month due, as ``YYYY-MM``."""
-    from panelkit.functions.columns import col_of
-
     d = col_of(day)
     back = F.when(F.dayofmonth(d) >= DUE_DAY, F.lit(-1)).otherwise(F.lit(-2))
     return month_text(F.add_months(F.trunc(d, "MM"), back))

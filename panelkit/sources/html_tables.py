@@ -3,9 +3,9 @@
 This is the one place where Python runs per page: HTML is not something
 Spark's built-in functions can parse.  The helper is deliberately small:
 it decodes the bytes, scans the table tags with one compiled regular
-expression (entities are decoded with ``html.unescape``), fills every grid position a ``rowspan``/``colspan`` cell
-covers, and reports for each row whether all of its own cells are ``th``
-(or it sits in ``<thead>``).  Header resolution, label mapping and cleaning
+expression (entities are decoded with ``html.unescape``), fills every grid
+position a ``rowspan``/``colspan`` cell covers, and reports for each row
+whether all of its own cells are ``th`` (or it sits in ``<thead>``).  Header resolution, label mapping and cleaning
 happen afterwards in Spark.
 """
 
