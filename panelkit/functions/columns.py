@@ -85,7 +85,9 @@ def month_index(text: str | Column) -> Column:
 
 
 def year_month_text(year: str | Column, month: str | Column) -> Column:
-    return F.format_string("%04d-%02d", col_of(year), col_of(month))
+    """``YYYY-MM`` from a year and a month number; NULL when either is missing."""
+    y, m = col_of(year), col_of(month)
+    return F.when(y.isNotNull() & m.isNotNull(), F.format_string("%04d-%02d", y, m))
 
 
 def is_otc(market: str | Column) -> Column:
