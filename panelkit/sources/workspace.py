@@ -12,6 +12,8 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
+from panelkit import __version__
+
 
 class NoSharedFolderError(RuntimeError):
     """Neither an explicit folder nor ``spark.checkpoint.dir`` is configured."""
@@ -44,10 +46,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def job_dir(spark: SparkSession, job: str, out_dir: str | None = None, inputs: str | None = None) -> str:
     """Folder for one job's outputs: ``out_dir``, else ``<shared>/panelkit/<job>/<tag>``.
 
-    ``tag`` is derived from the ``inputs`` folder, so runs over different
-    inputs (and their stream checkpoints) never share a folder.
+    ``tag`` is derived from the ``inputs`` folder and the library version,
+    so runs over different inputs (and their stream checkpoints) never share
+    a folder.
     """
     if out_dir:
         return out_dir.rstrip("/")
-    tag = hashlib.sha1((inputs or "").rstrip("/").encode()).hexdigest()[:12]
+    # The library version is part of the tag: state written by another
+    # version (say, a stream's checkpoint) is never resumed by mistake.
+    key = f"{(inputs or '').rstrip('/')}|{__version__}"
+    tag = hashlib.sha1(key.encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/panelkit/{job}/{tag}"
