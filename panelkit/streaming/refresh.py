@@ -1,12 +1,14 @@
 """The recurring refresh as a stream of landed filing pages.
 
-Landed pages are read as a file stream.  Host choice depends on every page
-landed for a month (a primary page landing after the mirror replaces the
-mirror's rows), so each batch re-ingests all absorbed pages of the months
-it touches:
-
-* ``landed``: absorbed pages, one folder per batch (rewritten as a whole
-  when a batch is retried);
+Landed pages are read as a file stream.  Each page is parsed once, in the
+batch that absorbs it.  Host choice and dedupe depend on every page landed
+for a month (a primary page landing after the mirror replaces the mirror's
+rows), so each batch re-decides the months it touches from their parsed
+rows:
+
+* ``parsed_rows``: the valid filing rows of absorbed pages, partitioned by
+  month and batch (a retried batch rewrites its own folders); rows that
+  are not valid never decide a host or a filing, so they are not kept;
 * ``page_rows``: ingested, watched rows per month up to the cutoff, with
   the ``otc`` row kept when a code is on two markets; touched months are
   replaced;
@@ -41,7 +43,7 @@ class RefreshState:
         self.tables_dir = tables_dir
         self.base = base.rstrip("/")
         self.checkpoint = self.base + "/checkpoint"
-        self.landed = self.base + "/landed"
+        self.parsed_rows = self.base + "/parsed_rows"
         self.page_rows = self.base + "/page_rows"
         self.store = self.base + "/store"
         self.start_store = self.base + "/start_store"
@@ -57,17 +59,20 @@ class RefreshState:
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("batch").parquet(self.landed)
+        parsed = Fi.filing_rows(batch).where("valid").withColumns(
+            {"month": month_text("period"), "batch": F.lit(batch_id).cast("long")}
+        )
+        parsed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "month", "batch"
+        ).parquet(self.parsed_rows)
         # The months a batch touches: at most the number of months landed in it.
-        month_keys = [r[0] for r in batch.select(month_text("period").alias("m")).distinct().collect()]
+        mine = spark.read.schema(parsed.schema).parquet(self.parsed_rows).where(F.col("batch") == batch_id)
+        month_keys = [r[0] for r in mine.select("month").distinct().collect()]
         if not month_keys:
             return
-        landed = spark.read.schema(schemas.FILING_PAGES).parquet(self.landed)
-        landed = landed.where(month_text("period").isin(month_keys))
+        landed = spark.read.schema(parsed.schema).parquet(self.parsed_rows).where(F.col("month").isin(month_keys))
         watch = watchlist_dimension(read_table(spark, self.tables_dir, "watchlist"))
-        rows = Fi.ingest_pages(landed).select(month_text("period").alias("date"), "code", "name_zh", "market", "revenue")
+        rows = Fi.first_filings(Fi.on_chosen_pages(landed)).select(month_text("period").alias("date"), "code", "name_zh", "market", "revenue")
         rows = filter_watched(prefer_otc(rows), watch).where(F.col("date") <= self.cutoff)
         rows = enrich_entities(rows, watch).select(*STORE_COLUMNS)
         upsert_partitions(spark, self.page_rows, "date", _mark_months(spark, rows, month_keys))
