@@ -10,10 +10,14 @@ Events are read in arrival order.  Each batch:
    buckets; a late event therefore still decides its pair when its event
    time is the greatest;
 3. rewrites the touched buckets of the state, the current favourites and
-   the per-company counts, all recomputed from the merged state, so a
-   retried batch rewrites identical files and nothing is counted twice.
-
-State is bucketed by company, so counts for a company come from one bucket.
+   the per-company partial counts, all recomputed from the merged state, so
+   a retried batch rewrites identical files and nothing is counted twice.
+
+State is bucketed by the ``(user, company)`` pair, so a company starred by
+a large share of users is spread over every bucket instead of making one
+bucket hot.  Each bucket stores partial counts per company; the counts
+table is their sum, a small aggregate over at most one row per company and
+bucket.
 """
 
 from __future__ import annotations
@@ -67,7 +71,7 @@ class FavouriteState:
             "id_bucket", "batch"
         ).parquet(self.seen)
 
-        latest = deciding_events(fresh).withColumn("bucket", bucket_of("code"))
+        latest = deciding_events(fresh).withColumn("bucket", bucket_of("user_id", "code"))
         buckets = touched(latest, "bucket")
         if not buckets:
             return
@@ -123,4 +127,5 @@ def favourite_counts_stream(spark: SparkSession, tables_dir: str, out_dir: str |
                             max_files: int | None = None) -> DataFrame:
     """Absorb landed favourite events and return users currently starring each company."""
     state = _stream(spark, tables_dir, "favourite_counts_stream", out_dir, max_files)
-    return spark.read.schema(COUNTS).parquet(state.counts).where(F.col("code").isNotNull()).select("code", "users")
+    partial = spark.read.schema(COUNTS).parquet(state.counts).where(F.col("code").isNotNull())
+    return partial.groupBy("code").agg(F.sum("users").alias("users"))
