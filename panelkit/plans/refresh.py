@@ -54,9 +54,19 @@ def current_store(spark: SparkSession, tables_dir: str, store_path: str | None)
     return read_table(spark, tables_dir, "revenue_store", missing_ok=True), exists
 
 
-def page_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Filing rows as store rows: ``date`` text, one market per ``(date, code)`` (``otc`` preferred)."""
-    filings = Fi.ingest_pages(read_table(spark, tables_dir, "filing_pages"))
+def page_rows(spark: SparkSession, tables_dir: str, months: DataFrame | None = None) -> DataFrame:
+    """Filing rows as store rows: ``date`` text, one market per ``(date, code)`` (``otc`` preferred).
+
+    With ``months`` (a ``date`` column of ``YYYY-MM`` text) only pages of
+    those months are parsed.  Host choice and dedupe never look across
+    months, so the rows of those months are the same; a refresh then parses
+    the few months it fills, not the whole landed history.
+    """
+    pages = read_table(spark, tables_dir, "filing_pages")
+    if months is not None:
+        wanted = months.select(F.col("date").alias("_month")).distinct()
+        pages = pages.join(wanted, month_text(pages["period"]) == wanted["_month"], "left_semi")
+    filings = Fi.ingest_pages(pages)
     rows = filings.select(month_text("period").alias("date"), "code", "name_zh", "market", "revenue")
     return prefer_otc(rows)
 
@@ -116,7 +126,7 @@ def refresh(
     watch = watchlist_dimension(read_table(spark, tables_dir, "watchlist"))
     targets = missing_periods(spark, store, start, cutoff)
 
-    pages = page_rows(spark, tables_dir).join(targets, "date", "left_semi")
+    pages = page_rows(spark, tables_dir, targets).join(targets, "date", "left_semi")
     if watched_only:
         pages = filter_watched(pages, watch)
     candidates = pages.withColumn("_src", F.lit(1))
@@ -175,7 +185,7 @@ def refresh_store_entity_gaps(spark: SparkSession, tables_dir: str, as_of: str =
     cutoff = reporting_cutoff(as_of)
     watch = watchlist_dimension(read_table(spark, tables_dir, "watchlist"))
     targets = missing_entity_periods(store, watch.select("code"), start, cutoff)
-    from_pages = page_rows(spark, tables_dir).join(targets, ["date", "code"], "left_semi")
+    from_pages = page_rows(spark, tables_dir, targets).join(targets, ["date", "code"], "left_semi")
     rest = targets.join(from_pages.select("date", "code"), ["date", "code"], "left_anti")
     from_api = ingest_api(read_table(spark, tables_dir, "api_responses"), watch, cutoff).join(
         rest, ["date", "code"], "left_semi"
