@@ -154,3 +154,12 @@ def test_no_targets_leaves_store_unchanged(spark, scratch):
     full = [B.store_row(f"2024-{m:02d}", "1101", m) for m in (4, 5, 6)]
     f = refresh_folder(os.path.join(scratch, "r9"), [pg("sii", 6, [["1101", "台泥", "5"]])], [("1101", 2024, 6, 1)], full)
     assert run(spark, f) == sorted(full)
+
+
+def test_month_filter_before_parsing_changes_no_row(spark, tables):
+    """Parsing only the target months gives exactly those months' rows of a full parse."""
+    months = spark.createDataFrame([("2020-08",), ("2023-02",), ("2026-05",), ("1999-01",)], "date string")
+    full = refresh.page_rows(spark, tables).join(months, "date", "left_semi")
+    narrowed = refresh.page_rows(spark, tables, months)
+    assert narrowed.count() > 0
+    assert sorted(map(tuple, narrowed.collect())) == sorted(map(tuple, full.collect()))
