@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from pyspark import cloudpickle
 
-from panelkit.functions.columns import CODE_PATTERN, to_amount, to_ratio, utrim
+from panelkit.functions.columns import CODE_PATTERN, month_text, to_amount, to_ratio, utrim
 from panelkit.sources import html_tables
 from panelkit.sources.html_tables import expand_pages
 
@@ -62,6 +62,17 @@ PAGE_KEY = ["period", "market", "suffix"]
 ROW_ID = ["path", "table_idx", "row_idx"]
 
 
+def pages_in_months(pages: DataFrame, months: DataFrame) -> DataFrame:
+    """Pages whose period is one of ``months`` (a ``date`` column of ``YYYY-MM`` text).
+
+    Host choice and dedupe never look across months, so ingesting only these
+    pages gives exactly those months' rows of a full ingest.  The filter runs
+    before the Python parsing step, which Catalyst cannot push filters through.
+    """
+    wanted = months.select(F.col("date").alias("_month")).distinct()
+    return pages.join(wanted, month_text(pages["period"]) == wanted["_month"], "left_semi")
+
+
 def usable_pages(pages: DataFrame) -> DataFrame:
     """Pages fetched with status 200 and at least :data:`MIN_PAGE_BYTES` bytes."""
     return pages.where((F.col("status") == 200) & (F.octet_length("content") >= MIN_PAGE_BYTES))

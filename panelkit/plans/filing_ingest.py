@@ -192,7 +192,8 @@ def ingest_coverage(
     store = read_table(spark, tables_dir, "revenue_store", missing_ok=True)
     targets = missing_periods(spark, store, start, cutoff)
     watch = watchlist_dimension(read_table(spark, tables_dir, "watchlist"))
-    filings = ingest_filings(pages_of(spark, tables_dir)).select(month_text("period").alias("date"), "code")
+    pages = Fi.pages_in_months(pages_of(spark, tables_dir), targets)
+    filings = ingest_filings(pages).select(month_text("period").alias("date"), "code")
     page_codes = filings.join(watch.select("code"), "code", "left_semi").groupBy("date").agg(
         F.count_distinct("code").alias("page_codes")
     )

@@ -58,14 +58,12 @@ def page_rows(spark: SparkSession, tables_dir: str, months: DataFrame | None = N
     """Filing rows as store rows: ``date`` text, one market per ``(date, code)`` (``otc`` preferred).
 
     With ``months`` (a ``date`` column of ``YYYY-MM`` text) only pages of
-    those months are parsed.  Host choice and dedupe never look across
-    months, so the rows of those months are the same; a refresh then parses
-    the few months it fills, not the whole landed history.
+    those months are parsed: a refresh parses the few months it fills, not
+    the whole landed history.
     """
     pages = read_table(spark, tables_dir, "filing_pages")
     if months is not None:
-        wanted = months.select(F.col("date").alias("_month")).distinct()
-        pages = pages.join(wanted, month_text(pages["period"]) == wanted["_month"], "left_semi")
+        pages = Fi.pages_in_months(pages, months)
     filings = Fi.ingest_pages(pages)
     rows = filings.select(month_text("period").alias("date"), "code", "name_zh", "market", "revenue")
     return prefer_otc(rows)
