@@ -20,15 +20,17 @@ class NoSharedFolderError(RuntimeError):
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as configured on the session."""
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
+    """The cluster's shared checkpoint folder, as configured on the session.
+
+    ``spark.checkpoint.dir`` is read first, then a folder named at run time
+    with ``SparkContext.setCheckpointDir``.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base and spark.sparkContext.master.startswith("local"):
         # A single-machine session has no cluster folder; it gets a private
-        # scratch folder of its own, named on the session for later calls.
-        base = tempfile.mkdtemp(prefix="panelkit-")
-        spark.conf.set("spark.checkpoint.dir", base)
+        # scratch folder of its own, named on the context for later calls.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="panelkit-"))
+        base = spark.sparkContext.getCheckpointDir()
     if not base:
         raise NoSharedFolderError(
             "set spark.checkpoint.dir to a folder every executor can reach, "

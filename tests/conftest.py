@@ -35,10 +35,9 @@ def spark():
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     # Tests own this session, so they name its shared folder when none is set.
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", scratch + "/shared")
-    if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(scratch + "/shared/rdd")
+    # The setting cannot change on a running session; the context's folder can.
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(scratch + "/shared")
     yield session
 
 
