@@ -195,9 +195,12 @@ def panel_summary(panel: DataFrame) -> DataFrame:
     )
 
 
-def entity_series(metrics: DataFrame) -> DataFrame:
+def entity_series(metrics: DataFrame, latest: list[str] | None = None) -> DataFrame:
     """Dashboard series: per code, month-ordered metric arrays, rounded as published.
 
+    ``latest`` names columns to take from each code's latest row in the same
+    aggregation, so the rows are grouped once.
+
     Amounts are rounded half-even to whole numbers and percentages to one
     decimal.  Rows are collected as one struct each and sorted by date, so
     the arrays stay aligned across NULLs.  A series holds one element per
@@ -213,7 +216,11 @@ def entity_series(metrics: DataFrame) -> DataFrame:
         F.bround("cum_yoy", 1).alias("cum_yoy"),
         F.col("record").alias("record"),
     )
-    series = metrics.groupBy("code").agg(F.array_sort(F.collect_list(item)).alias("s"))
+    latest = latest or []
+    aggs = [F.array_sort(F.collect_list(item)).alias("s")]
+    if latest:
+        aggs.append(F.max_by(F.struct(*latest), "date").alias("last"))
+    series = metrics.groupBy("code").agg(*aggs)
     fields = ["revenue", "yoy", "mom", "ma3", "ttm", "cum_yoy", "record"]
 
     def field(name: str):
@@ -221,6 +228,7 @@ def entity_series(metrics: DataFrame) -> DataFrame:
 
     return series.select(
         "code",
+        *[F.col("last")[c].alias(c) for c in latest],
         F.transform("s", field("d")).alias("dates"),
         *[F.transform("s", field(f)).alias(f) for f in fields],
     )
@@ -228,14 +236,12 @@ def entity_series(metrics: DataFrame) -> DataFrame:
 
 def dashboard_payload(metrics: DataFrame) -> DataFrame:
     """Per company: latest attributes (NULL as empty text), metric arrays and size rank."""
-    attrs = latest_rows(metrics, ["name_ko", "name_zh", "market", "sector"]).select(
-        "code", *[F.coalesce(c, F.lit("")).alias(c) for c in ["name_ko", "name_zh", "market", "sector"]]
-    )
+    attrs = ["name_ko", "name_zh", "market", "sector"]
     sizes = rank_by_size(metrics).select("code", "size_rank")
-    series = entity_series(metrics)
-    return attrs.join(series, "code").join(sizes, "code").select(
-        "code", "name_ko", "name_zh", "market", "sector", "dates", "revenue", "yoy", "mom", "ma3", "ttm",
-        "cum_yoy", "record", "size_rank",
+    series = entity_series(metrics, latest=attrs)
+    return series.join(sizes, "code").select(
+        "code", *[F.coalesce(c, F.lit("")).alias(c) for c in attrs], "dates", "revenue", "yoy", "mom", "ma3",
+        "ttm", "cum_yoy", "record", "size_rank",
     )
 
 
