@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from panelkit.sources.catalog import path_exists
@@ -42,8 +43,8 @@ def run_stream(
     handle: Callable[[DataFrame, int], None],
     checkpoint: str,
     name: str,
-) -> None:
-    """Process everything landed so far, then stop (``availableNow``)."""
+) -> StreamingQuery:
+    """Process everything landed so far, then stop (``availableNow``); returns the finished query."""
     query = (
         stream.writeStream.queryName(name)
         .foreachBatch(handle)
@@ -52,3 +53,4 @@ def run_stream(
         .start()
     )
     query.awaitTermination()
+    return query

@@ -1,15 +1,21 @@
 """Streaming favourites: per-pair state and per-company counts from the event stream.
 
-Events are read in arrival order.  Each batch:
-
-1. drops rows without a company and events whose id was already absorbed
-   (ids are kept in a table bucketed by id, one folder per batch, so a
-   retried batch ignores only the ids of earlier batches);
-2. reduces the batch to each pair's deciding event (greatest event time,
+Events are read in arrival order.  Rows without a company are dropped and
+redelivered events are dropped by ``event_id`` in the stream itself: Spark
+keeps the seen ids in the query's state store under the checkpoint, so each
+batch looks up only its own ids (never the whole id history) and a resumed
+or retried batch sees exactly the ids it saw before.  For long-running
+streams over many events, use the RocksDB state store provider
+(``spark.sql.streaming.stateStore.providerClass``) so the ids live on disk
+rather than in executor memory.
+
+Each batch then:
+
+1. reduces the batch to each pair's deciding event (greatest event time,
    then event id) and merges it with the stored state of the touched
    buckets; a late event therefore still decides its pair when its event
    time is the greatest;
-3. rewrites the touched buckets of the state, the current favourites and
+2. rewrites the touched buckets of the state, the current favourites and
    the per-company partial counts, all recomputed from the merged state, so
    a retried batch rewrites identical files and nothing is counted twice.
 
@@ -31,8 +37,6 @@ from panelkit.sources.catalog import read_table_stream
 from panelkit.sources.workspace import ensure_checkpoint_dir, job_dir
 from panelkit.streaming.common import bucket_of, read_partitions, run_stream, touched, upsert_partitions
 
-SEEN = StructType([StructField("event_id", LongType()), StructField("batch", LongType()),
-                   StructField("id_bucket", IntegerType())])
 STATE = StructType([
     StructField("user_id", LongType()), StructField("code", StringType()),
     StructField("event_time", TimestampType()), StructField("event_id", LongType()),
@@ -45,32 +49,21 @@ COUNTS = StructType([StructField("code", StringType()), StructField("users", Lon
 
 
 class FavouriteState:
-    """Folders of one favourites stream: checkpoint, seen ids, state and outputs."""
+    """Folders of one favourites stream: checkpoint (with the seen ids), state and outputs."""
 
     def __init__(self, base: str):
         self.base = base.rstrip("/")
         self.checkpoint = self.base + "/checkpoint"
-        self.seen = self.base + "/seen_ids"
         self.state = self.base + "/pair_state"
         self.favourites = self.base + "/favourites"
         self.counts = self.base + "/counts"
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        events = batch.where(F.col("code").isNotNull()).dropDuplicates(["event_id"])
-        events = events.withColumn("id_bucket", bucket_of("event_id"))
-        ids = touched(events, "id_bucket")
-        if not ids:
-            return
-        seen = read_partitions(spark, self.seen, "id_bucket", ids, SEEN).where(F.col("batch") < batch_id)
-        fresh = events.join(seen.select("event_id"), "event_id", "left_anti")
+        # The batch is materialised once: it is read twice below, and its plan
+        # holds the stream's id dedupe.
         ensure_checkpoint_dir(spark)
-        fresh = fresh.checkpoint(eager=True)
-        ids_out = fresh.select("event_id", F.lit(batch_id).cast("long").alias("batch"), "id_bucket")
-        ids_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "id_bucket", "batch"
-        ).parquet(self.seen)
-
+        fresh = batch.checkpoint(eager=True)
         latest = deciding_events(fresh).withColumn("bucket", bucket_of("user_id", "code"))
         buckets = touched(latest, "bucket")
         if not buckets:
@@ -110,6 +103,7 @@ def _with_empty_buckets(spark: SparkSession, rows: DataFrame, buckets: list, sch
 def _stream(spark: SparkSession, tables_dir: str, job: str, out_dir: str | None, max_files: int | None):
     state = FavouriteState(job_dir(spark, job, out_dir, tables_dir))
     events = read_table_stream(spark, tables_dir, "favourite_events", max_files=max_files)
+    events = events.where(F.col("code").isNotNull()).dropDuplicates(["event_id"])
     run_stream(events, state.absorb, state.checkpoint, job)
     return state
 
