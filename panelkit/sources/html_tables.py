@@ -164,12 +164,17 @@ def page_table_rows(content: bytes) -> Iterator[tuple[int, int, bool, int, list[
 
 
 PASS_THROUGH = ["path", "host_rank", "market", "period", "suffix"]
+OUTPUT_COLUMNS = [*PASS_THROUGH, "table_idx", "row_idx", "all_th", "header_rows", "cells"]
+
+# Output rows per yielded frame: an input batch of many large pages is
+# handed back in pieces, so a task's Python memory stays bounded.
+ROWS_PER_FRAME = 50_000
 
 
 def expand_pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """``mapInPandas`` body: pages in, one output row per HTML table row."""
+    out: dict[str, list] = {c: [] for c in OUTPUT_COLUMNS}
     for pages in batches:
-        out: dict[str, list] = {c: [] for c in [*PASS_THROUGH, "table_idx", "row_idx", "all_th", "header_rows", "cells"]}
         for rec in pages.itertuples(index=False):
             for t_idx, r_idx, all_th, lead, cells in page_table_rows(bytes(rec.content)):
                 for c in PASS_THROUGH:
@@ -179,4 +184,8 @@ def expand_pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 out["all_th"].append(all_th)
                 out["header_rows"].append(lead)
                 out["cells"].append(cells)
+            if len(out["cells"]) >= ROWS_PER_FRAME:
+                yield pd.DataFrame(out)
+                out = {c: [] for c in OUTPUT_COLUMNS}
+    if out["cells"]:
         yield pd.DataFrame(out)

@@ -8,9 +8,11 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pandas as pd
 import pytest
 
 from panelkit.plans import filing_ingest as J
+from panelkit.sources import html_tables
 from tests import pages as P
 
 JAN, FEB = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
@@ -149,3 +151,27 @@ def test_table_rows_expand_spans(spark, folder):
     head = [r["cells"] for r in rows.orderBy("row_idx").limit(2).collect()]
     assert head[0][:4] == ["公司代號", "公司名稱", "營業收入", "營業收入"]
     assert head[1] == ["公司代號", "公司名稱", *P.LABELS[2:10], "備註"]
+
+
+def test_parsed_rows_come_back_in_bounded_frames(monkeypatch):
+    """Rows split over several frames are the same rows, in order, as one frame holds."""
+    period = dt.date(2024, 3, 1)
+    pages = pd.DataFrame(
+        {
+            "path": [f"p{i}" for i in range(3)],
+            "host_rank": [1, 1, 2],
+            "market": ["sii", "otc", "sii"],
+            "period": [period] * 3,
+            "suffix": [0, 1, 0],
+            "content": [P.page([P.table(P.one_row_header(), [[f"{1100 + i * 10 + j}", "甲", "1,000"] for j in range(7)])])
+                        for i in range(3)],
+        }
+    )
+    whole = pd.concat(list(html_tables.expand_pages(iter([pages]))), ignore_index=True)
+    monkeypatch.setattr(html_tables, "ROWS_PER_FRAME", 5)
+    frames = list(html_tables.expand_pages(iter([pages.iloc[:2], pages.iloc[2:]])))
+    assert len(frames) > 1 and all(len(f) <= 5 + 8 for f in frames)
+    pieces = pd.concat(frames, ignore_index=True)
+    assert len(whole) == 24
+    assert pieces.drop(columns="cells").equals(whole.drop(columns="cells"))
+    assert [list(c) for c in pieces["cells"]] == [list(c) for c in whole["cells"]]
