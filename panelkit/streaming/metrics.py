@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from panelkit.operators.metrics import compute_metrics
 from panelkit.sources.catalog import path_exists, read_table_stream
+from panelkit.sources.sinks import materialise
 from panelkit.sources.workspace import job_dir
 from panelkit.streaming.common import bucket_of, read_partitions, run_stream, touched, upsert_partitions
 
@@ -37,7 +38,9 @@ class MetricsState:
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.select("date", "code", "revenue").dropDuplicates(["code", "date"])
-        rows = rows.withColumn("bucket", bucket_of("code"))
+        # Materialised once: the rows are read four times below and must be the
+        # same rows each time.
+        rows = materialise(rows.withColumn("bucket", bucket_of("code")))
         buckets = touched(rows, "bucket")
         if not buckets:
             return
