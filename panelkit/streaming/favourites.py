@@ -30,6 +30,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from panelkit.operators.favourites import deciding_events
@@ -100,18 +101,24 @@ def _with_empty_buckets(spark: SparkSession, rows: DataFrame, buckets: list, sch
     return rows.select(*schema.fieldNames()).unionByName(empty)
 
 
-def _stream(spark: SparkSession, tables_dir: str, job: str, out_dir: str | None, max_files: int | None):
+def run_favourites_stream(spark: SparkSession, tables_dir: str, job: str, out_dir: str | None = None,
+                          max_files: int | None = None) -> tuple[FavouriteState, StreamingQuery]:
+    """Absorb the favourite events landed since the last run; returns the folders and the finished query.
+
+    The query's progress reports the id dedupe: ``numRowsUpdated`` of its
+    state operator counts the new ids a batch added.
+    """
     state = FavouriteState(job_dir(spark, job, out_dir, tables_dir))
     events = read_table_stream(spark, tables_dir, "favourite_events", max_files=max_files)
     events = events.where(F.col("code").isNotNull()).dropDuplicates(["event_id"])
-    run_stream(events, state.absorb, state.checkpoint, job)
-    return state
+    query = run_stream(events, state.absorb, state.checkpoint, job)
+    return state, query
 
 
 def favourites_state_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                             max_files: int | None = None) -> DataFrame:
     """Absorb landed favourite events and return the current favourites table."""
-    state = _stream(spark, tables_dir, "favourites_state_stream", out_dir, max_files)
+    state, _ = run_favourites_stream(spark, tables_dir, "favourites_state_stream", out_dir, max_files)
     return spark.read.schema(FAVS).parquet(state.favourites).where(F.col("user_id").isNotNull()).select(
         "user_id", "code", "since"
     )
@@ -120,6 +127,6 @@ def favourites_state_stream(spark: SparkSession, tables_dir: str, out_dir: str |
 def favourite_counts_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                             max_files: int | None = None) -> DataFrame:
     """Absorb landed favourite events and return users currently starring each company."""
-    state = _stream(spark, tables_dir, "favourite_counts_stream", out_dir, max_files)
+    state, _ = run_favourites_stream(spark, tables_dir, "favourite_counts_stream", out_dir, max_files)
     partial = spark.read.schema(COUNTS).parquet(state.counts).where(F.col("code").isNotNull())
     return partial.groupBy("code").agg(F.sum("users").alias("users"))

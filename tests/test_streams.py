@@ -110,3 +110,18 @@ def test_refresh_stream_matches_its_batch_definition(spark, tables, scratch):
     expected = upsert_panel(read_table(spark, tables, "revenue_store"), enrich_entities(rows, watch))
     got = refresh_streams.refresh_store_stream(spark, tables, out_dir=os.path.join(scratch, "def"))
     assert same(got.select(*STORE_COLUMNS), expected.select(*STORE_COLUMNS))
+
+
+def test_redelivered_ids_are_dropped_across_batches(spark, tables, scratch, landing):
+    folder, staged = landing("favourite_events", "received_at", parts=2)
+    out = os.path.join(scratch, "redelivery")
+    arrive(staged[:1], folder, "favourite_events")
+    _, first = favourite_streams.run_favourites_stream(spark, folder, "favourites_state_stream", out)
+    added = sum(op["numRowsUpdated"] for p in first.recentProgress for op in p["stateOperators"])
+    assert added > 0
+    # The same file lands again under a new name: every id in it was seen before.
+    shutil.copy(staged[0], os.path.join(folder, "favourite_events.parquet", "again.parquet"))
+    _, again = favourite_streams.run_favourites_stream(spark, folder, "favourites_state_stream", out)
+    batches = [p for p in again.recentProgress if p["numInputRows"] > 0]
+    assert batches
+    assert all(op["numRowsUpdated"] == 0 for p in batches for op in p["stateOperators"])
