@@ -124,6 +124,16 @@ def panel_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.panel_summary(store(spark, tables_dir))
 
 
+def payload_metadata(spark: SparkSession, tables_dir: str, generated_at: _dt.datetime | None = None) -> DataFrame:
+    """The dashboard payload's metadata row: generation time in Seoul, unit, latest month, company count.
+
+    ``generated_at`` (naive UTC) defaults to the time of the run; pass it to
+    get a reproducible row.  Only the store's months and codes are read.
+    """
+    when = generated_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    return R.payload_metadata(store(spark, tables_dir).select("date", "code"), when)
+
+
 def export_dashboard_payload(
     spark: SparkSession,
     tables_dir: str,

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from decimal import Decimal
 
+import duckdb
+
 from panelkit.operators import metrics as M
 from panelkit.operators import reports as R
-from panelkit.plans import filing_ingest
+from panelkit.plans import filing_ingest, reporting
 from panelkit.sources.schemas import REVENUE_STORE
 from tests import pages as P
 
@@ -63,3 +66,13 @@ def test_page_size_boundary(spark, scratch):
     P.write_pages(scratch, pages)
     got = [r["period"] for r in filing_ingest.ingest_filing_pages(spark, scratch).collect()]
     assert got == [dt.date(2024, 2, 1)]
+
+
+def test_payload_metadata_with_a_fixed_clock(spark, tables):
+    row = reporting.payload_metadata(spark, tables, generated_at=dt.datetime(2026, 7, 9, 15, 30, 59)).collect()
+    assert len(row) == 1
+    store_file = os.path.join(tables, "revenue_store.parquet")
+    [(latest, companies)] = duckdb.sql(f"SELECT max(date), count(DISTINCT code) FROM '{store_file}'").fetchall()
+    # 15:30 UTC is 00:30 the next day in Seoul (UTC+9); seconds are not shown.
+    assert row[0].asDict() == {"generated_at": "2026-07-10 00:30 KST", "unit": "천 NTD",
+                               "latest_month": latest, "companies": companies}
