@@ -34,7 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from panelkit.operators.favourites import deciding_events
-from panelkit.sources.catalog import read_table_stream
+from panelkit.sources.catalog import path_exists, read_table_stream
 from panelkit.sources.workspace import ensure_checkpoint_dir, job_dir
 from panelkit.streaming.common import bucket_of, read_partitions, run_stream, touched, upsert_partitions
 
@@ -101,6 +101,13 @@ def _with_empty_buckets(spark: SparkSession, rows: DataFrame, buckets: list, sch
     return rows.select(*schema.fieldNames()).unionByName(empty)
 
 
+def _output(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """An output table; empty when no batch has written it yet (say, every event lacked a company)."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def run_favourites_stream(spark: SparkSession, tables_dir: str, job: str, out_dir: str | None = None,
                           max_files: int | None = None) -> tuple[FavouriteState, StreamingQuery]:
     """Absorb the favourite events landed since the last run; returns the folders and the finished query.
@@ -119,7 +126,7 @@ def favourites_state_stream(spark: SparkSession, tables_dir: str, out_dir: str |
                             max_files: int | None = None) -> DataFrame:
     """Absorb landed favourite events and return the current favourites table."""
     state, _ = run_favourites_stream(spark, tables_dir, "favourites_state_stream", out_dir, max_files)
-    return spark.read.schema(FAVS).parquet(state.favourites).where(F.col("user_id").isNotNull()).select(
+    return _output(spark, state.favourites, FAVS).where(F.col("user_id").isNotNull()).select(
         "user_id", "code", "since"
     )
 
@@ -128,5 +135,5 @@ def favourite_counts_stream(spark: SparkSession, tables_dir: str, out_dir: str |
                             max_files: int | None = None) -> DataFrame:
     """Absorb landed favourite events and return users currently starring each company."""
     state, _ = run_favourites_stream(spark, tables_dir, "favourite_counts_stream", out_dir, max_files)
-    partial = spark.read.schema(COUNTS).parquet(state.counts).where(F.col("code").isNotNull())
+    partial = _output(spark, state.counts, COUNTS).where(F.col("code").isNotNull())
     return partial.groupBy("code").agg(F.sum("users").alias("users"))

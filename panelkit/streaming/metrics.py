@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.operators.metrics import compute_metrics
+from panelkit.sources import schemas
 from panelkit.sources.catalog import path_exists, read_table_stream
 from panelkit.sources.sinks import materialise
 from panelkit.sources.workspace import job_dir
@@ -65,4 +66,8 @@ def metrics_refresh_stream(spark: SparkSession, tables_dir: str, out_dir: str |
     state = MetricsState(job_dir(spark, "metrics_refresh_stream", out_dir, tables_dir))
     rows = read_table_stream(spark, tables_dir, "revenue_store", max_files=max_files)
     run_stream(rows, state.absorb, state.checkpoint, "metrics_refresh_stream")
+    if not path_exists(spark, state.metrics):
+        # Nothing has landed yet: the metrics of an empty panel, with their types.
+        empty = spark.createDataFrame([], schemas.REVENUE_STORE).select("date", "code", "revenue")
+        return compute_metrics(empty).select(*OUTPUT_COLUMNS)
     return spark.read.parquet(state.metrics).select(*OUTPUT_COLUMNS)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import shutil
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -125,3 +126,24 @@ def test_redelivered_ids_are_dropped_across_batches(spark, tables, scratch, land
     batches = [p for p in again.recentProgress if p["numInputRows"] > 0]
     assert batches
     assert all(op["numRowsUpdated"] == 0 for p in batches for op in p["stateOperators"])
+
+
+def test_favourites_stream_without_any_company(spark, tables, scratch):
+    """Every landed event lacks a company: the outputs are empty, not missing."""
+    folder = os.path.join(scratch, "no_company")
+    os.makedirs(os.path.join(folder, "favourite_events.parquet"))
+    events = pq.read_table(os.path.join(tables, "favourite_events.parquet")).slice(0, 20)
+    events = events.set_column(events.schema.get_field_index("code"), "code",
+                               pa.nulls(events.num_rows, pa.string()))
+    pq.write_table(events, os.path.join(folder, "favourite_events.parquet", "part-000.parquet"))
+    out = os.path.join(scratch, "no_company_job")
+    assert favourite_streams.favourites_state_stream(spark, folder, out_dir=out).count() == 0
+    assert favourite_streams.favourite_counts_stream(spark, folder, out_dir=out + "_counts").count() == 0
+
+
+def test_metrics_stream_before_anything_lands(spark, tables, scratch):
+    folder = os.path.join(scratch, "nothing_landed")
+    os.makedirs(os.path.join(folder, "revenue_store.parquet"))
+    got = metric_streams.metrics_refresh_stream(spark, folder, out_dir=os.path.join(scratch, "nothing_job"))
+    assert got.count() == 0
+    assert got.columns == metric_streams.OUTPUT_COLUMNS
