@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.llm import language, near_duplicates, packing, passages, toxicity
+from panelkit.llm import language, near_duplicates, neighbours, packing, passages, pieces, sharding, topk, toxicity, urls
 from panelkit.sources.catalog import table_path
 
 
@@ -60,3 +60,44 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 words or more that several documents share, by word position."""
     return passages.shared_passages(read(spark, tables_dir, "documents"))
+
+
+def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document in one of 40 shards of nearly equal size."""
+    placed = sharding.shard_documents(read(spark, tables_dir, "documents"), 40)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def top_inner_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five highest integer inner products of every fiftieth vector with all others."""
+    return topk.exact_top_k(read(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0, 5)
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """About the 20 nearest neighbours of every twentieth vector among all others."""
+    return neighbours.nearest_neighbours(read(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0, 20)
+
+
+#: Host and path, each with what happens to the pages under it.
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page may be used, by its URL."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return urls.judge_urls(read(spark, tables_dir, "pages"), rules)
+
+
+def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, and the text they decode to."""
+    model = pieces.PieceTransducer(tokenizer_file("piece_bpe_32k.model"))
+    docs = read(spark, tables_dir, "documents").select("doc_id", pieces.encode_with(model)("text").alias("token_ids"))
+    return docs.withColumn("decoded", pieces.decode_with(model)("token_ids"))
