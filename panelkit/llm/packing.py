@@ -9,6 +9,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,8 @@ SEPARATOR = 0
 #: Byte-level BPE never merges across these borders: a run of other characters with the space before it, or white space.
 _SPACE = r"\t-\r \x85\xa0  -     　"
 _CHUNK = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
-CHUNKS_KEPT = 300_000
+CHUNKS_KEPT = 150_000
+TEXTS_AT_ONCE = 200
 
 
 class Encoder:
@@ -85,7 +87,7 @@ def pack_documents(
     id_col: str = "doc_id",
     text_col: str = "text",
     capacity: int = 1024,
-    group_size: int = 8192,
+    group_size: int = 4096,
     with_ids: bool = False,
 ) -> DataFrame:
     """Where each piece of each document lies in the training sequences.
@@ -107,31 +109,36 @@ def pack_documents(
     name = os.path.basename(tokenizer)
     groups = max(1, -(-docs.count() // group_size))
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    kind = docs.schema[id_col].dataType.simpleString()
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(SparkFiles.get(name))
         closing = np.array([SEPARATOR], "<u4").tobytes()
-        for frame in batches:
-            for first in range(0, len(frame), 500):
-                part = frame.iloc[first : first + 500]
-                rows = []
-                for doc, ids in zip(part["id"], encoder.encode(part["text"].tolist()), strict=True):
+        for batch in batches:
+            for first in range(0, len(batch), TEXTS_AT_ONCE):
+                part = batch.slice(first, TEXTS_AT_ONCE)
+                owners, pieces = [], []
+                for row, ids in enumerate(encoder.encode(part["text"].to_pylist())):
                     ids += closing
                     for start in range(0, len(ids), 4 * capacity):
                         piece = ids[start : start + 4 * capacity]
-                        rows.append((doc, start // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4, piece if with_ids else None))
-                yield pd.DataFrame(rows, columns=["id", "start", "length", "ids_crc32", "doc_tokens", "ids"]).astype({"id": part["id"].dtype})
+                        owners.append(row)
+                        pieces.append((start // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4, piece if with_ids else None))
+                columns = [pa.array(c, t) for c, t in zip(zip(*pieces, strict=True), [pa.int64()] * 4 + [pa.binary()], strict=True)]
+                yield pa.RecordBatch.from_arrays(
+                    [part["id"].take(pa.array(owners)), *columns], ["id", "start", "length", "ids_crc32", "doc_tokens", "ids"]
+                )
 
     def pack(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values(["length", "ids_crc32", "id", "start"], ascending=False, ignore_index=True)
         bins, offsets = first_fit_decreasing(frame["length"].to_numpy(), capacity)
         frame["sequence_id"], frame["offset"] = frame["group"] * 2**32 + bins, offsets
         if with_ids:
-            frame["token_ids"] = [np.frombuffer(x, "<u4").astype(np.int32) for x in frame["ids"]]
+            frame["token_ids"] = [np.frombuffer(x, "<i4") for x in frame["ids"]]
         return frame.drop(columns=["group", "ids"])
 
-    kind = docs.schema[id_col].dataType.simpleString()
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    pieces = rows.mapInPandas(cut, f"id {kind}, start long, length long, ids_crc32 long, doc_tokens long, ids binary")
+    pieces = rows.mapInArrow(cut, f"id {kind}, start long, length long, ids_crc32 long, doc_tokens long, ids binary")
     pieces = pieces.withColumn("group", F.pmod(F.xxhash64("id", "start", "ids_crc32"), F.lit(groups)))
     columns = f"id {kind}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
     packed = pieces.groupBy("group").applyInPandas(pack, columns + ", token_ids array<int>" * with_ids)
