@@ -48,7 +48,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every document, placed in sequences of 1,024 tokens."""
-    return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), with_ids=True)
+    return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), group_size=2048, with_ids=True)
 
 
 STAGES = [

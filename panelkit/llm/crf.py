@@ -17,7 +17,9 @@ import xxhash
 
 LETTERS = re.compile(r"[^\W\d_]+")
 START, END = "\x02", "\x03"
-TOKENS_PER_SLAB = 500_000
+TOKENS_PER_SLAB = 250_000
+#: Words whose features are worked out at a time.
+WORDS_AT_ONCE = 10_000
 
 
 @dataclass
@@ -158,7 +160,7 @@ class WordTagger:
 class Reader:
     """Applies a tagger to texts, remembering the scores of words it has met (up to a bound)."""
 
-    def __init__(self, tagger: WordTagger, bound: int = 300_000) -> None:
+    def __init__(self, tagger: WordTagger, bound: int = 200_000) -> None:
         self.tagger, self.bound = tagger, bound
         self.reset()
 
@@ -168,9 +170,9 @@ class Reader:
 
     def _scores(self, ids: np.ndarray) -> np.ndarray:
         new = list(self.index)[len(self.scores) :] if len(self.index) > len(self.scores) else []
-        if new:
-            features = WordFeatures.of(new, self.tagger.sizes, self.tagger.bits)
-            self.scores = np.concatenate([self.scores, features.scores(self.tagger.weights)])
+        parts = (new[i : i + WORDS_AT_ONCE] for i in range(0, len(new), WORDS_AT_ONCE))
+        found = [WordFeatures.of(p, self.tagger.sizes, self.tagger.bits).scores(self.tagger.weights) for p in parts]
+        self.scores = np.concatenate([self.scores, *found])
         return self.scores[ids]
 
     def slabs(self, texts: Sequence[str | None]) -> Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]]:

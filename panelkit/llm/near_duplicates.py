@@ -26,7 +26,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: Two texts with similarity 0.8 share at least one of 20 bands of 3 positions with probability 0.9999994.
 BANDS, BAND_SIZE = 20, 3
-WORDS_PER_SLAB = 500_000
+WORDS_PER_SLAB = 250_000
 _ITEM_BITS = 44
 
 

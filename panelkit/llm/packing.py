@@ -18,8 +18,8 @@ SEPARATOR = 0
 #: Byte-level BPE never merges across these borders: a run of other characters with the space before it, or white space.
 _SPACE = r"\t-\r \x85\xa0  -     　"
 _CHUNK = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
-CHUNKS_KEPT = 150_000
-TEXTS_AT_ONCE = 200
+CHUNKS_KEPT = 250_000
+TEXTS_AT_ONCE = 100
 
 
 class Encoder:

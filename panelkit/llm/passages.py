@@ -33,7 +33,7 @@ SEED_WORDS = MIN_WORDS - 2 * (WINDOW - 1)
 #: Any run of this many words holds a minimiser with all its seed; suffixes are compared by hash up to here.
 HEAD_WORDS = SEED_WORDS + WINDOW - 1
 SIDE_WORDS = WINDOW - 1
-WORDS_PER_SLAB = 500_000
+WORDS_PER_SLAB = 250_000
 
 
 def _windows(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:

@@ -177,7 +177,7 @@ class PieceTransducer:
     def encoder(self) -> Callable[[str], np.ndarray]:
         """A function from text to ids that remembers words and pairs it has met, up to a bound."""
         stays = Memo(self._stays)
-        known = Memo(lambda word: np.array(self.shortest_path(word, stays), np.int32).tobytes(), 300_000)
+        known = Memo(lambda word: np.array(self.shortest_path(word, stays), np.int32).tobytes())
         return lambda text: np.frombuffer(b"".join(map(known.__getitem__, self.words.findall(self.normalise(text)))), np.int32)
 
     def decode(self, ids: list[int]) -> str:

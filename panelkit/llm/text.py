@@ -12,7 +12,7 @@ import xxhash
 class Memo(dict):
     """Remember ``compute(key)`` for up to ``bound`` keys, then start afresh."""
 
-    def __init__(self, compute: Callable[[Any], Any], bound: int = 400_000) -> None:
+    def __init__(self, compute: Callable[[Any], Any], bound: int = 200_000) -> None:
         super().__init__()
         self.compute, self.bound = compute, bound
 
