@@ -7,13 +7,16 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit.llm.crf import LETTERS, Reader, WordTagger
+from panelkit.llm.text import by_slices
 
 UNKNOWN = "und"
 SCHEMA = "lang string, score double"
+FIELDS = pa.schema([("lang", pa.string()), ("score", pa.float64())])
 
 
 def training_sample(docs: DataFrame, per_language: int = 150) -> list[tuple[str, str]]:
@@ -71,11 +74,11 @@ def language_of(tagger: WordTagger | None) -> Callable[[str], Column]:
     every text when nothing could be learned.
     """
 
-    @F.pandas_udf(SCHEMA)
-    def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf(SCHEMA)
+    def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         reader = tagger.reader() if tagger else None
         for texts in batches:
-            yield judge(texts.tolist(), reader)
+            yield by_slices(texts, lambda part: pa.RecordBatch.from_pandas(judge(part, reader), FIELDS, False).to_struct_array())
 
     return identify
 

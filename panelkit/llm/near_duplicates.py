@@ -14,19 +14,20 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelkit.llm.graph import components
-from panelkit.llm.text import Memo, hash_words, scramble, window_hashes, word_hasher
+from panelkit.llm.text import Memo, by_slices, hash_words, scramble, window_hashes, word_hasher
 from panelkit.sources.workspace import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: Two texts with similarity 0.8 share at least one of 20 bands of 3 positions with probability 0.9999994.
 BANDS, BAND_SIZE = 20, 3
-WORDS_PER_SLAB = 250_000
+TEXTS_AT_ONCE = 400
 _ITEM_BITS = 44
 
 
@@ -106,20 +107,11 @@ def similarity(a: str | None, b: str | None, hasher: Memo) -> float:
     return float(np.sum(1 / (below[common] / x[common] + above[common] / y[common])))
 
 
-@F.pandas_udf(T.ArrayType(T.LongType()))
-def _bands(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+@F.arrow_udf(T.ArrayType(T.LongType()))
+def _bands(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     hasher = word_hasher()
     for texts in batches:
-        out: list = []
-        slab: list = []
-        size = 0
-        for text in texts:
-            slab.append(text)
-            size += len(text) // 6 if text else 1
-            if size >= WORDS_PER_SLAB or len(slab) >= 4000:
-                out += band_keys(slab, hasher)
-                slab, size = [], 0
-        yield pd.Series(out + (band_keys(slab, hasher) if slab else []), dtype=object)
+        yield by_slices(texts, lambda part: pa.array(band_keys(part, hasher), pa.list_(pa.int64())), TEXTS_AT_ONCE)
 
 
 @F.pandas_udf(T.DoubleType())

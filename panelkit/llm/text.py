@@ -6,6 +6,7 @@ from collections.abc import Callable, Hashable, Iterable
 from typing import Any
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 
 
@@ -52,3 +53,9 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     for k in range(size if len(out) else 0):
         out = out * np.uint64(0x9E3779B97F4A7C15) + words[k : k + len(out)]
     return scramble(out)
+
+
+def by_slices(texts: pa.Array, judge: Callable[[list[str | None]], pa.Array], size: int = 2000) -> pa.Array:
+    """``judge`` applied to ``size`` texts at a time, so few texts are Python objects at once."""
+    parts = [judge(texts.slice(i, size).to_pylist()) for i in range(0, max(1, len(texts)), size)]
+    return pa.concat_arrays(parts)

@@ -13,12 +13,15 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.llm.crf import LETTERS, Reader, WordTagger
+from panelkit.llm.text import by_slices
 
 SCHEMA = "score double, starts array<int>, ends array<int>"
+FIELDS = pa.schema([("score", pa.float64()), ("starts", pa.list_(pa.int32())), ("ends", pa.list_(pa.int32()))])
 STEM_SIZES = (4, 5, 6)
 
 
@@ -138,10 +141,10 @@ def toxicity_of(tagger: WordTagger | None) -> Callable[[str], Column]:
     If nothing could be learned, every text scores 0.
     """
 
-    @F.pandas_udf(SCHEMA)
-    def judge_texts(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf(SCHEMA)
+    def judge_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         reader = tagger.reader() if tagger else None
         for texts in batches:
-            yield judge(texts.tolist(), reader)
+            yield by_slices(texts, lambda part: pa.RecordBatch.from_pandas(judge(part, reader), FIELDS, False).to_struct_array())
 
     return judge_texts
