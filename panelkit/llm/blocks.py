@@ -38,7 +38,7 @@ def best_matches(
     n_rows, n_queries = blocks(rows, block_rows), blocks(queries, block_queries)
 
     def dealt(frame: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-        part = F.pmod(F.xxhash64("id", F.lit(own)), F.lit(n_own)).alias(own)
+        part = F.pmod(F.xxhash64("id", F.lit(own)), F.lit(n_own)).cast("int").alias(own)  # the type of the other side's numbers
         every = F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))).alias(other)
         return frame.select("id", "vector", F.size("vector").alias("size"), part, every)
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelkit.llm import jobs, neighbours, topk
+from panelkit.llm.blocks import best_matches
 
 
 def _vectors(spark, tables):
@@ -65,3 +66,20 @@ def test_odd_vectors(spark, search):
     found = search(vectors, F.col("vec_id") % 2 == 0, 3).collect()
     assert sorted((r.query_id, r["rank"], r.vec_id) for r in found) == [(0, 1, 1), (0, 2, 2), (2, 1, 0), (2, 2, 1)]
     assert search(vectors.limit(0), F.col("vec_id") % 2 == 0, 3).count() == 0
+
+
+def test_many_blocks_give_the_result_of_one(spark, tables):
+    """Blocks of both sides must meet however many partitions they are spread over."""
+    rows = jobs.read(spark, tables, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").cast("array<double>").alias("vector"))
+    whole = rows.withColumn("vector", F.transform("vector", lambda x: F.floor(x * 256)))
+    queries = whole.where("id % 10 = 0")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = [
+            sorted(map(tuple, best_matches(queries, whole, lambda a, b: topk.search_lists(a, b, 5), 5, "long", size, size).collect()))
+            for size in (10_000, 40)
+        ]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(found[0]) == 5 * queries.count()
+    assert found[0] == found[1]
