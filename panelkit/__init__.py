@@ -7,4 +7,4 @@ Every operator is a lazy ``DataFrame -> DataFrame`` function; only the jobs in
 ``panelkit.plans`` and ``panelkit.streaming`` read tables and write results.
 """
 
-__version__ = "0.3.0"
+__version__ = "0.4.0"

@@ -25,12 +25,11 @@ def reporting_cutoff(as_of: str | _dt.date, due_day: int = DUE_DAY) -> str:
     From the due day onward that is the previous month, before it the month
     before that.
     """
-    d = parse_day(as_of)
-    back = 1 if d.day >= due_day else 2
-    y, m = d.year, d.month - back
-    while m <= 0:
-        y, m = y - 1, m + 12
-    return f"{y:04d}-{m:02d}"
+    day = parse_day(as_of)
+    # Months counted from year 0, with January as the first of its twelve.
+    this_month = 12 * day.year + day.month - 1
+    year, month = divmod(this_month - 1 - (day.day < due_day), 12)
+    return f"{year:04d}-{month + 1:02d}"
 
 
 def month_spine(spark: SparkSession, start: str, end: str, name: str = "date") -> DataFrame:

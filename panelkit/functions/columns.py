@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 PLAIN_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 
 # Company codes are 4 to 6 ASCII digits, kept as text.
-CODE_PATTERN = r"^[0-9]{4,6}$"
+CODE_PATTERN = r"\A[0-9]{4,6}\z"
 
 # A stored month is four ASCII digits, a dash and a month 01 to 12.
-MONTH_PATTERN = r"^[0-9]{4}-(0[1-9]|1[0-2])$"
+MONTH_PATTERN = r"\A[0-9]{4}-(0[1-9]|1[0-2])\z"
 
 # Unicode white space as Python's str.strip() removes it: \s in Java's
 # Unicode mode covers spaces, tabs, newlines, U+00A0 and U+3000.

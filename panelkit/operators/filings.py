@@ -82,16 +82,10 @@ def table_rows(pages: DataFrame) -> DataFrame:
     """Every HTML table row of the usable pages, as text cells.
 
     Filters run before the Python step, so rejected pages are never
-    shipped to Python.  Parsing is CPU-bound, so when the scan yields fewer
-    partitions than the cluster has cores the pages are spread evenly
-    first; large landings already arrive in many splits and are parsed
-    where they are read.
+    shipped to Python.  Pages are parsed where the scan reads them.
     """
     cols = ["path", "host_rank", "market", "period", "suffix", "content"]
     usable = usable_pages(pages).select(*cols)
-    cores = usable.sparkSession.sparkContext.defaultParallelism
-    if usable.rdd.getNumPartitions() < cores:
-        usable = usable.repartition(cores)
     return usable.mapInPandas(expand_pages, TABLE_ROW_SCHEMA)
 
 

@@ -10,6 +10,8 @@ only the year partitions holding new rows are rewritten.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,7 +43,8 @@ class NoDataError(RuntimeError):
 
 
 def _work_dir(spark: SparkSession, job: str, tables_dir: str, out_dir: str | None) -> str:
-    return job_dir(spark, job, out_dir, tables_dir)
+    """``out_dir``, or a new folder, so that a later run leaves this run's result readable."""
+    return job_dir(spark, job, out_dir, tables_dir) + ("" if out_dir else f"/{uuid.uuid4().hex}")
 
 
 def current_store(spark: SparkSession, tables_dir: str, store_path: str | None) -> tuple[DataFrame, bool]:
@@ -168,17 +171,11 @@ def refresh_store_entity_gaps(spark: SparkSession, tables_dir: str, as_of: str =
 
     Targets are the watched ``(date, code)`` pairs the store lacks; pages
     supply them first and the API fills the targets pages do not cover.
-    Existing rows are never changed and only the year partitions that
-    receive new rows are rewritten.
+    Existing rows are never changed.  With ``store_path`` only the year
+    partitions that receive new rows are rewritten; otherwise the result is
+    a new store built from the given one.
     """
     work = _work_dir(spark, "refresh_store_entity_gaps", tables_dir, out_dir)
-    if not store_path:
-        # Without a store of its own the job keeps a working copy: the first run
-        # copies the given store there, later runs refresh that copy in place.
-        # Filled gaps leave the targets, so a rerun adds and rewrites nothing.
-        store_path = work + "/store"
-        if not path_exists(spark, store_path) and path_exists(spark, table_path(tables_dir, "revenue_store")):
-            write_store(read_table(spark, tables_dir, "revenue_store"), store_path)
     store, had_store = current_store(spark, tables_dir, store_path)
     cutoff = reporting_cutoff(as_of)
     watch = watchlist_dimension(read_table(spark, tables_dir, "watchlist"))

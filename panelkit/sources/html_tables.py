@@ -44,8 +44,9 @@ def _span(value: str | None) -> int:
 
 # Comments, scripts and styles carry no table text.
 _SKIP = re.compile(r"<!--.*?-->|<script\b.*?</script\s*>|<style\b.*?</style\s*>", re.S | re.I)
-# The tags that shape a table; everything else is dropped and its text kept.
-_TAG = re.compile(r"<(/?)(table|thead|tbody|tfoot|tr|td|th|br)\b([^>]*)>|<[^>]*>", re.I)
+# The tags that shape a table; other tags are dropped and their text kept.  A "<"
+# that no letter, "/" or "!" follows is text.
+_TAG = re.compile(r"<(/?)(table|thead|tbody|tfoot|tr|td|th|br)\b([^>]*)>|</?[a-z!][^>]*>", re.I)
 _ATTR = {k: re.compile(k + r"\s*=\s*[\"']?\s*([^\"'\s>]*)", re.I) for k in ("rowspan", "colspan")}
 
 
@@ -143,7 +144,7 @@ def _grid(table: _Table) -> list[tuple[list[str | None], bool]]:
         for (pr, pc) in [k for k in pending if k[0] == r]:
             row[pc] = pending.pop((pr, pc))
         width = max(row) + 1 if row else 0
-        all_th = in_head or all(is_th for _, is_th, _, _ in cells)
+        all_th = bool(cells) and (in_head or all(is_th for _, is_th, _, _ in cells))
         out.append(([row.get(c) for c in range(width)], all_th))
     return out
 

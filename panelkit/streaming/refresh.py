@@ -9,11 +9,14 @@ rows:
 * ``parsed_rows``: the valid filing rows of absorbed pages, partitioned by
   month and batch (a retried batch rewrites its own folders); rows that
   are not valid never decide a host or a filing, so they are not kept;
-* ``page_rows``: ingested, watched rows per month up to the cutoff, with
-  the ``otc`` row kept when a code is on two markets; touched months are
+* ``page_rows``: ingested rows of every company and month, with the
+  ``otc`` row kept when a code is on two markets; touched months are
   replaced;
-* ``store``: the starting store upserted with all page rows (the page row
-  wins), by year; touched years are replaced.
+* ``store``: the starting store upserted with the page rows of watched
+  companies up to the cutoff (the page row wins), by year.  It is settled
+  after the stream has caught up, also when nothing new landed, so a
+  month filed before its cutoff and a company watched later still get in.
+  Only years whose rows changed are replaced.
 
 The API source is not used.  Late filings and revisions are applied.
 """
@@ -30,8 +33,8 @@ from panelkit.operators.reconcile import STORE_COLUMNS, enrich_entities, filter_
 from panelkit.operators.reconcile import watchlist_dimension
 from panelkit.sources import schemas
 from panelkit.sources.catalog import path_exists, read_store, read_table, read_table_stream
-from panelkit.sources.sinks import write_store
-from panelkit.streaming.common import read_partitions, run_stream, upsert_partitions
+from panelkit.sources.sinks import materialise, write_store
+from panelkit.streaming.common import run_stream, upsert_partitions
 from panelkit.sources.workspace import job_dir
 
 DEFAULT_AS_OF = "2026-07-09"
@@ -71,18 +74,31 @@ class RefreshState:
         if not month_keys:
             return
         landed = spark.read.schema(parsed.schema).parquet(self.parsed_rows).where(F.col("month").isin(month_keys))
+        rows = Fi.first_filings(Fi.on_chosen_pages(landed)).select(
+            month_text("period").alias("date"), "code", "name_zh", "market", "revenue",
+            F.lit(None).cast("string").alias("name_ko"), F.lit(None).cast("string").alias("sector"),
+        )
+        upsert_partitions(spark, self.page_rows, "date", _mark_months(spark, prefer_otc(rows).select(*STORE_COLUMNS), month_keys))
+
+    def settle(self) -> None:
+        """Bring the store in line with all absorbed pages, the cutoff and the watchlist."""
+        spark = self.spark
+        if not path_exists(spark, self.page_rows):
+            return
         watch = watchlist_dimension(read_table(spark, self.tables_dir, "watchlist"))
-        rows = Fi.first_filings(Fi.on_chosen_pages(landed)).select(month_text("period").alias("date"), "code", "name_zh", "market", "revenue")
-        rows = filter_watched(prefer_otc(rows), watch).where(F.col("date") <= self.cutoff)
-        rows = enrich_entities(rows, watch).select(*STORE_COLUMNS)
-        upsert_partitions(spark, self.page_rows, "date", _mark_months(spark, rows, month_keys))
+        pages = spark.read.schema(schemas.REVENUE_STORE).parquet(self.page_rows)
+        pages = pages.where(F.col("code").isNotNull() & (F.col("date") <= self.cutoff)).drop("name_ko", "sector")
+        pages = enrich_entities(filter_watched(pages, watch), watch).select(*STORE_COLUMNS)
+        merged = materialise(upsert_panel(read_store(spark, self.start_store), pages).select(*STORE_COLUMNS))
+        new, old = _year_marks(merged), _year_marks(read_store(spark, self.store))
+        changed = new.join(old, ["year", "rows", "mark"], "left_anti").select("year")
+        write_store(merged.join(changed, F.substring("date", 1, 4) == changed["year"], "left_semi"), self.store, touched_only=True)
+
 
-        years = sorted({m[:4] for m in month_keys})
-        start = read_store(spark, self.start_store).where(F.substring("date", 1, 4).isin(years))
-        pages = read_partitions(spark, self.page_rows, "date", [f"{y}-{m:02d}" for y in years for m in range(1, 13)],
-                                schemas.REVENUE_STORE).where(F.col("code").isNotNull())
-        merged = upsert_panel(start, pages.select(*STORE_COLUMNS))
-        write_store(merged, self.store, touched_only=True)
+def _year_marks(store: DataFrame) -> DataFrame:
+    """One row per year with its row count and a checksum of its rows."""
+    mark = F.sum(F.xxhash64(*STORE_COLUMNS).cast("decimal(38,0)")).alias("mark")
+    return store.groupBy(F.substring("date", 1, 4).alias("year")).agg(F.count("*").alias("rows"), mark)
 
 
 def _mark_months(spark: SparkSession, rows: DataFrame, months: list[str]) -> DataFrame:
@@ -101,4 +117,5 @@ def refresh_store_stream(spark: SparkSession, tables_dir: str, as_of: str = DEFA
     state.prepare()
     pages = read_table_stream(spark, tables_dir, "filing_pages", max_files=max_files)
     run_stream(pages, state.absorb, state.checkpoint, "refresh_store_stream")
+    state.settle()
     return read_store(spark, state.store)

@@ -106,7 +106,7 @@ def grid(rows):
         for k in [k for k in taken if k[0] == r]:
             line[k[1]] = taken.pop(k)
         width = max(line) + 1 if line else 0
-        out.append(([line.get(i) for i in range(width)], head or all(th for _, th, _, _ in cells)))
+        out.append(([line.get(i) for i in range(width)], bool(cells) and (head or all(th for _, th, _, _ in cells))))
     return out
 
 

@@ -17,8 +17,9 @@ from tests import pages as P
 
 JAN, FEB = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
 
-FULL = ["2330", "台積電", "320,516,000", "349,566,000", "229,620,000", "-8.31", "39.58", "1,619,000,000",
-        "1,148,000,000", "41.02", "-"]
+# A made-up filing with every column.
+FULL = ["2330", "台積電", "7,300,100", "7,000,000", "5,840,080", "4.29", "25.00", "21,900,300",
+        "18,250,250", "20.00", "-"]
 
 
 def _pages():
@@ -77,7 +78,7 @@ def test_ingest(spark, folder):
     got = _rows(J.ingest_filing_pages(spark, folder),
                 ["period", "market", "code", "name_zh", "revenue", "suffix", "host_rank"])
     assert got == sorted([
-        (JAN, "sii", "2330", "台積電", Decimal("320516000.000"), 0, 1),
+        (JAN, "sii", "2330", "台積電", Decimal("7300100.000"), 0, 1),
         (JAN, "sii", "0050", "元大", Decimal("1234.000"), 0, 1),
         (JAN, "sii", "6669", "緯穎", Decimal("-5.000"), 0, 1),
         (JAN, "sii", "2317", "鴻海", Decimal("0.000"), 0, 1),
@@ -117,15 +118,15 @@ def test_row_quarantine(spark, folder, scratch):
 
 def test_duplicates(spark, folder):
     got = _rows(J.duplicate_filings(spark, folder), ["period", "market", "code", "copies", "kept_revenue", "distinct_values"])
-    assert got == [(JAN, "sii", "2330", 3, Decimal("320516000.000"), 3)]
+    assert got == [(JAN, "sii", "2330", 3, Decimal("7300100.000"), 3)]
 
 
 def test_details(spark, folder):
     rows = {(r["market"], r["code"]): r for r in J.filing_details(spark, folder).collect()}
     tsmc = rows[("sii", "2330")]
-    assert tsmc["rev_prev_month"] == "349,566,000" and tsmc["mom_pct"] == -8.31 and tsmc["yoy_pct"] == 39.58
-    assert tsmc["cum_revenue"] == Decimal("1619000000.000") and tsmc["cum_last_year"] == "1,148,000,000"
-    assert tsmc["cum_yoy_pct"] == 41.02 and tsmc["note"] == "-"
+    assert tsmc["rev_prev_month"] == "7,000,000" and tsmc["mom_pct"] == 4.29 and tsmc["yoy_pct"] == 25.0
+    assert tsmc["cum_revenue"] == Decimal("21900300.000") and tsmc["cum_last_year"] == "18,250,250"
+    assert tsmc["cum_yoy_pct"] == 20.0 and tsmc["note"] == "-"
     sas = rows[("otc", "5483")]
     assert sas["yoy_pct"] == 40.0 and sas["note"] == "無" and sas["cum_revenue"] == Decimal("13000.000")
     assert rows[("sii", "0050")]["yoy_pct"] is None
