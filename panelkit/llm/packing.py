@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 SEPARATOR = 0
 #: Byte-level BPE never merges across these borders: a run of other characters with the space before it, or white space.
-_SPACE = r"\t-\r \x85\xa0  -     　"
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _CHUNK = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 CHUNKS_KEPT = 250_000
 TEXTS_AT_ONCE = 100
