@@ -6,6 +6,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -26,6 +27,8 @@ class Encoder:
     """Token ids of texts as little-endian unsigned 32-bit integers.
 
     Every distinct chunk of text is tokenised once and remembered, up to a bound.
+    New chunks are tokenised as the lines of one text: a line break between two
+    words is a chunk, and a token, of its own.
     """
 
     def __init__(self, path: str) -> None:
@@ -35,14 +38,25 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
+        (self.line_break,) = self._ids("\n")
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         chunks = [_CHUNK.findall(t) if t else [] for t in texts]
         if len(self.known) > CHUNKS_KEPT:
             self.known = {}
-        new = list({c for part in chunks for c in part if c not in self.known})
-        for chunk, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[chunk] = np.array(found.ids, "<u4").tobytes()
+        new = set(chain.from_iterable(chunks)).difference(self.known)
+        words = [c for c in new if not c.isspace()]
+        ids = self._ids("\n".join(words))
+        ends = [*(np.flatnonzero(ids == self.line_break) * 4).tolist(), 4 * len(ids)]
+        joined, start = ids.tobytes(), 0
+        for word, end in zip(words, ends, strict=bool(words)):
+            self.known[word] = joined[start:end]
+            start = end + 4
+        for space in new.difference(words):
+            self.known[space] = self._ids(space).tobytes()
         return [b"".join(map(self.known.__getitem__, part)) for part in chunks]
 
 
