@@ -65,12 +65,6 @@ def month_text(period: str | Column) -> Column:
     return F.date_format(col_of(period), "yyyy-MM")
 
 
-def month_start(text: str | Column) -> Column:
-    """``YYYY-MM`` text to the first day of that month (NULL when malformed)."""
-    t = col_of(text)
-    return F.when(t.rlike(MONTH_PATTERN), F.to_date(F.concat(t, F.lit("-01"))))
-
-
 def year_of(text: str | Column) -> Column:
     return (F.substring(col_of(text), 1, 4)).try_cast("int")
 

@@ -24,9 +24,6 @@ SECTOR_RULES: list[tuple[str, tuple[str, ...], tuple[str, ...]]] = [
 ]
 OTHER_GROUP = "기타"
 
-# Favourites are shown first, above the sector groups.
-FAVOURITES_GROUP = "★ 즐겨찾기"
-
 
 def _rule_test(text: Column, any_of: tuple[str, ...], none_of: tuple[str, ...]) -> Column:
     hit = F.lit(False)

@@ -36,14 +36,6 @@ def validate_store(panel: DataFrame) -> DataFrame:
     return rows.select("date", "code", F.explode(F.filter(problems, lambda p: p.isNotNull())).alias("problem"))
 
 
-def assert_valid_store(panel: DataFrame) -> None:
-    """Raise :class:`StoreValidationError` when :func:`validate_store` finds anything."""
-    problems = validate_store(panel)
-    if not problems.isEmpty():
-        sample = [r.asDict() for r in problems.limit(5).collect()]
-        raise StoreValidationError(f"stored panel has problems, for example {sample}")
-
-
 def watchlist_reconciliation(watch_dim: DataFrame, panel: DataFrame) -> DataFrame:
     """Watched codes without stored data and stored codes no longer watched."""
     stored = panel.groupBy("code").agg(F.count(F.lit(1)).alias("stored_months"), F.max("date").alias("last_date"))

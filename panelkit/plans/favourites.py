@@ -8,7 +8,7 @@ from panelkit.operators import favourites as F_
 from panelkit.operators.reports import rank_by_size
 from panelkit.sources.catalog import read_table
 from panelkit.sources.sinks import write_table
-from panelkit.sources.workspace import job_dir
+from panelkit.sources.workspace import run_dir
 
 
 def events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -21,7 +21,7 @@ def clean_favourite_events(spark: SparkSession, tables_dir: str, out_dir: str |
     Returns the clean log as written.
     """
     ev = events(spark, tables_dir)
-    base = job_dir(spark, "clean_favourite_events", out_dir, tables_dir)
+    base = run_dir(spark, "clean_favourite_events", out_dir, tables_dir)
     write_table(F_.clean_events(ev), base + "/clean")
     write_table(F_.events_without_company(ev), base + "/quarantine")
     return spark.read.parquet(base + "/clean")

@@ -13,7 +13,7 @@ from panelkit.operators.reconcile import prefer_otc, watchlist_dimension
 from panelkit.plans.api_ingest import ingest_api
 from panelkit.sources.catalog import read_table
 from panelkit.sources.sinks import write_table
-from panelkit.sources.workspace import ensure_checkpoint_dir, job_dir
+from panelkit.sources.workspace import ensure_checkpoint_dir, run_dir
 
 DEFAULT_AS_OF = "2026-07-09"
 DEFAULT_START = "2019-01"
@@ -54,7 +54,7 @@ def page_rejections(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Pages that contribute no filing rows, with a reason; written to a quarantine folder."""
     pages = pages_of(spark, tables_dir)
     rejected = Fi.page_rejections(pages, Fi.checked_rows(pages))
-    path = job_dir(spark, "page_rejections", out_dir, tables_dir) + "/quarantine"
+    path = run_dir(spark, "page_rejections", out_dir, tables_dir) + "/quarantine"
     write_table(rejected, path)
     return spark.read.parquet(path)
 
@@ -67,7 +67,7 @@ def _chosen_body(pages: DataFrame) -> DataFrame:
 def filing_row_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Dropped body rows of the chosen pages with their reason, written beside the clean rows."""
     chosen = _chosen_body(pages_of(spark, tables_dir))
-    base = job_dir(spark, "filing_row_quarantine", out_dir, tables_dir)
+    base = run_dir(spark, "filing_row_quarantine", out_dir, tables_dir)
     write_table(Fi.first_filings(chosen).select(*Fi.INGEST_COLUMNS), base + "/clean")
     write_table(Fi.row_quarantine(chosen), base + "/quarantine")
     return spark.read.parquet(base + "/quarantine")

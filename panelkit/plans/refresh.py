@@ -10,8 +10,6 @@ only the year partitions holding new rows are rewritten.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +30,7 @@ from panelkit.operators.reports import panel_summary
 from panelkit.plans.api_ingest import ingest_api
 from panelkit.sources.catalog import path_exists, read_store, read_table, table_path
 from panelkit.sources.sinks import export_csv, materialise, write_store, write_table
-from panelkit.sources.workspace import job_dir
+from panelkit.sources.workspace import run_dir
 
 DEFAULT_AS_OF = "2026-07-09"
 DEFAULT_START = "2019-01"
@@ -42,11 +40,6 @@ class NoDataError(RuntimeError):
     """Neither a store nor any new rows: nothing to refresh from."""
 
 
-def _work_dir(spark: SparkSession, job: str, tables_dir: str, out_dir: str | None) -> str:
-    """``out_dir``, or a new folder, so that a later run leaves this run's result readable."""
-    return job_dir(spark, job, out_dir, tables_dir) + ("" if out_dir else f"/{uuid.uuid4().hex}")
-
-
 def current_store(spark: SparkSession, tables_dir: str, store_path: str | None) -> tuple[DataFrame, bool]:
     """The store to refresh, and whether it exists (a missing store counts as empty)."""
     if store_path:
@@ -121,7 +114,7 @@ def refresh(
     """
     if source not in ("auto", "pages", "api"):
         raise ValueError(f"source must be 'auto', 'pages' or 'api', not {source!r}")
-    work = _work_dir(spark, job, tables_dir, out_dir)
+    work = run_dir(spark, job, out_dir, tables_dir)
     store, had_store = current_store(spark, tables_dir, store_path)
     cutoff = reporting_cutoff(as_of)
     watch = watchlist_dimension(read_table(spark, tables_dir, "watchlist"))
@@ -175,7 +168,7 @@ def refresh_store_entity_gaps(spark: SparkSession, tables_dir: str, as_of: str =
     partitions that receive new rows are rewritten; otherwise the result is
     a new store built from the given one.
     """
-    work = _work_dir(spark, "refresh_store_entity_gaps", tables_dir, out_dir)
+    work = run_dir(spark, "refresh_store_entity_gaps", out_dir, tables_dir)
     store, had_store = current_store(spark, tables_dir, store_path)
     cutoff = reporting_cutoff(as_of)
     watch = watchlist_dimension(read_table(spark, tables_dir, "watchlist"))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,
-    BooleanType,
     DateType,
     DecimalType,
     IntegerType,
@@ -103,12 +102,3 @@ API_BODY = StructType(
         StructField("data", ArrayType(API_RECORD, True), True),
     ]
 )
-
-# Rows of HTML tables expanded from a filing page.
-TABLE_ROWS = _s(
-    ("path", StringType()),
-    ("table_idx", IntegerType()),
-    ("row_idx", IntegerType()),
-    ("all_th", BooleanType()),
-    ("cells", ArrayType(StringType(), True)),
-)

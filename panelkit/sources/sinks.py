@@ -7,10 +7,6 @@ from pyspark.sql import functions as F
 
 from panelkit.sources.workspace import ensure_checkpoint_dir
 
-# Number of hash buckets of ``code`` a year partition is spread over when the
-# store is written; it bounds the size of each output file.
-STORE_BUCKETS = 8
-
 # Writers per partition when partitions of a state table are replaced.
 PARTITION_WRITERS = 4
 
@@ -34,9 +30,9 @@ def write_store(panel: DataFrame, path: str, touched_only: bool = False, materia
     """
     out = panel if materialised else materialise(panel)
     out = out.withColumn("year", F.substring("date", 1, 4))
-    bucket = F.pmod(F.xxhash64("code"), F.lit(STORE_BUCKETS))
+    # Small years share a task and a large one is split over as many as its size needs.
     writer = (
-        out.repartition("year", bucket)
+        out.hint("rebalance", "year")
         .sortWithinPartitions("code", "date")
         .write.mode("overwrite")
         .partitionBy("year")

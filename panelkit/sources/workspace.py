@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -50,7 +51,7 @@ def job_dir(spark: SparkSession, job: str, out_dir: str | None = None, inputs: s
 
     ``tag`` is derived from the ``inputs`` folder and the library version,
     so runs over different inputs (and their stream checkpoints) never share
-    a folder.
+    a folder.  Streams resume from it; batch jobs take :func:`run_dir`.
     """
     if out_dir:
         return out_dir.rstrip("/")
@@ -59,3 +60,12 @@ def job_dir(spark: SparkSession, job: str, out_dir: str | None = None, inputs: s
     key = f"{(inputs or '').rstrip('/')}|{__version__}"
     tag = hashlib.sha1(key.encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/panelkit/{job}/{tag}"
+
+
+def run_dir(spark: SparkSession, job: str, out_dir: str | None = None, inputs: str | None = None) -> str:
+    """Folder for one run of a batch job: ``out_dir``, else a new folder under :func:`job_dir`.
+
+    A later run writes elsewhere, so a result stays readable for as long as
+    its reader needs it.
+    """
+    return job_dir(spark, job, out_dir, inputs) + ("" if out_dir else f"/{uuid.uuid4().hex}")
