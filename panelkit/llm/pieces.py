@@ -10,7 +10,8 @@ A unigram model's weights are its pieces' scores.  A BPE model merges
 neighbours instead, which no weights can express; but a sequence of pieces is
 its encoding exactly if merging leaves every neighbouring pair as it is.  So
 the piece transducer remembers the last piece, and an arc to a piece that
-would have merged across the border weighs infinity.
+would have merged across the border weighs infinity.  As every text has one
+encoding, only one path to each position has a finite weight.
 """
 
 from __future__ import annotations
@@ -20,17 +21,18 @@ import struct
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from panelkit.llm.text import Memo
+from panelkit.llm.text import Memo, by_slices
 
 SPACE = "▁"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNIGRAM, BPE = 1, 2
 #: What a character without a piece costs beside the worst score.
 FALLBACK_PENALTY = 10.0
+TEXTS_AT_ONCE = 200
 
 
 def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -86,13 +88,21 @@ class PieceTransducer:
             elif kind == UNKNOWN:
                 self.unknown = number
         self.numbers = {number: value for value, number in enumerate(self.bytes) if number >= 0}
-        self.beginnings = {t[:n] for t in self.ids for n in range(1, len(t) + 1)}
-        self.worst = min(self.scores) - FALLBACK_PENALTY
+        self.arcs = self.weigh()
         # Where no piece goes on after a space that follows other text, words can be encoded one by one.
         whole = any(SPACE in t.lstrip(SPACE) for t in self.ids)
         self.words = re.compile("(?s).+" if whole else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
         self.splits: dict[str, tuple[str, str] | None] = {}
 
+    def weigh(self) -> dict[str, float]:
+        """The weight of every piece, and infinity for what only begins one.
+
+        A character without a piece has the weight of byte fallback.
+        """
+        fallback = 0.0 if self.merges else FALLBACK_PENALTY - min(self.scores)
+        arcs = {t[:n]: np.inf if n > 1 else fallback for t in self.ids for n in range(1, len(t) + 1)}
+        return {"": fallback} | arcs | {t: 0.0 if self.merges else -self.scores[number] for t, number in self.ids.items()}
+
     def _split(self, piece: str) -> tuple[str, str] | None:
         """The two parts whose merge made the piece last; ``None`` for one character."""
         if piece not in self.splits:
@@ -133,32 +143,24 @@ class PieceTransducer:
                 left, limit, inclusive = a[1], made_left, False
 
     def shortest_path(self, text: str, stays: Memo) -> list[int]:
-        """Ids on the path of least weight through the composed transducers.
-
-        A state is a position and the last piece (only BPE has to know it).
-        """
-        reached: list[dict[str, tuple[float, int, str]]] = [{} for _ in range(len(text) + 1)]
-        reached[0][""] = (0.0, 0, "")
-        for start, states in enumerate(reached[:-1]):
-            if not states:
-                continue
-            for end in range(start + 1, len(text) + 1):
+        """Ids on the path of least weight through the composed transducers."""
+        arcs, merges, size = self.arcs, self.merges, len(text)
+        weights = [0.0] + [np.inf] * size
+        starts, lasts = [0] * (size + 1), [""] * (size + 1)
+        for start in range(size):
+            cost, last = weights[start], lasts[start]
+            for end in range(start + 1, size + 1):
                 piece = text[start:end]
-                number = self.ids.get(piece)
-                if number is not None or end == start + 1:
-                    weight = 0.0 if self.merges else -(self.scores[number] if number is not None else self.worst)
-                    target, name = reached[end], piece if self.merges else ""
-                    for last, (cost, _, _) in states.items():
-                        if self.merges and last and not stays[last, piece]:
-                            continue
-                        if name not in target or cost + weight < target[name][0]:
-                            target[name] = (cost + weight, start, last)
-                if piece not in self.beginnings:
-                    break
-        at, name, path = len(text), min(reached[-1], key=lambda n: reached[-1][n][0]), []
+                weight = arcs.get(piece)
+                if weight is None:  # no piece begins like this
+                    if end > start + 1:
+                        break
+                    weight = arcs[""]
+                if cost + weight < weights[end] and not (merges and last and not stays[last, piece]):
+                    weights[end], starts[end], lasts[end] = cost + weight, start, piece
+        at, path = size, []
         while at:
-            _, start, before = reached[at][name]
-            piece = text[start:at]
+            piece, at = lasts[at], starts[at]
             number = self.ids.get(piece)
             if number is not None:
                 path.append(number)
@@ -166,7 +168,6 @@ class PieceTransducer:
                 path += [self.bytes[b] for b in reversed(piece.encode())]
             else:
                 path.append(self.unknown)
-            at, name = start, before
         return path[::-1]
 
     def normalise(self, text: str) -> str:
@@ -194,11 +195,13 @@ class PieceTransducer:
 def encode_with(model: PieceTransducer) -> Callable[[str], Column]:
     """A column function from text to ``array<int>`` of piece ids; null stays null."""
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<int>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = model.encoder()
         for texts in batches:
-            yield pd.Series([None if t is None else encoder(t) for t in texts], dtype=object)
+            yield by_slices(
+                texts, lambda part: pa.array([None if t is None else encoder(t) for t in part], pa.list_(pa.int32())), TEXTS_AT_ONCE
+            )
 
     return encode
 
@@ -206,9 +209,9 @@ def encode_with(model: PieceTransducer) -> Callable[[str], Column]:
 def decode_with(model: PieceTransducer) -> Callable[[str], Column]:
     """A column function from piece ids to text; null stays null."""
 
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("string")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
-            yield pd.Series([None if ids is None else model.decode(ids.tolist()) for ids in lists], dtype=object)
+            yield by_slices(lists, lambda part: pa.array([None if ids is None else model.decode(ids) for ids in part], pa.string()), TEXTS_AT_ONCE)
 
     return decode

@@ -28,7 +28,7 @@ def test_unigram_path_is_the_lightest(path):
     model.merges = False
     model.ids = {"a": 0, "b": 1, "ab": 2, "ba": 3}
     model.scores[:4] = [-1.0, -1.0, -2.5, -0.5]
-    model.beginnings = {"a", "b", "ab", "ba"}
+    model.arcs = model.weigh()
     assert model.shortest_path("aba", {}) == [0, 3]
     assert model.shortest_path("ab", {}) == [0, 1]
 
