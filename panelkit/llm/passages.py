@@ -1,16 +1,12 @@
-"""Passages of many words that several documents share, found with a sparse suffix array.
-
-Only suffixes that start at minimisers are kept: positions whose hash of
-``SEED_WORDS`` words is the smallest among ``WINDOW`` neighbouring positions.
-The choice depends on the text alone, so a passage long enough to hold a full
-window keeps the same suffixes wherever it occurs.  The suffixes are sorted by
-the words that follow, neighbours from different documents are compared, and
-each match is extended to the left and right.
-
-With these sizes every passage of ``MIN_WORDS`` words or more is covered:
-its first minimiser lies at most ``WINDOW - 1`` words after its start, its
-last extension reaches at most as far beyond the part compared by hash, and the
-extensions of consecutive minimisers overlap.
+"""Passages of many words that several documents share, found by their windows of ``MIN_WORDS`` words.
+
+Two documents share a passage if they hold a window of ``MIN_WORDS`` words in
+common.  Hashing every window of every text would cost too much, so texts are
+first compared at minimisers: positions whose hash of ``SEED_WORDS`` words is
+the smallest among ``WINDOW`` neighbouring positions.  The choice depends on
+the words alone, and every window holds a minimiser with the ``HEAD_WORDS``
+words after it, so a shared window has a shared head.  Then all windows around
+shared heads are compared by hash.
 """
 
 from __future__ import annotations
@@ -24,15 +20,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelkit.llm.text import hash_words, scramble, word_hasher
-from panelkit.sources.workspace import ensure_checkpoint_dir
+from panelkit.llm.text import hash_words, scramble, window_hashes, word_hasher
 
 MIN_WORDS = 50
 WINDOW = 20
 SEED_WORDS = MIN_WORDS - 2 * (WINDOW - 1)
-#: Any run of this many words holds a minimiser with all its seed; suffixes are compared by hash up to here.
+#: Any run of this many words holds a minimiser with all its seed.
 HEAD_WORDS = SEED_WORDS + WINDOW - 1
-SIDE_WORDS = WINDOW - 1
 WORDS_PER_SLAB = 250_000
 
 
@@ -55,10 +49,10 @@ def _mixed(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
 
 
 def minimisers(words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, word position and place in ``words`` of every kept suffix.
+    """Text number, word position and place in ``words`` of every minimiser.
 
-    ``words`` holds the word hashes of all texts end to end.  A suffix is
-    kept if ``HEAD_WORDS`` words of its text are left.
+    ``words`` holds the word hashes of all texts end to end.  A minimiser
+    counts if ``HEAD_WORDS`` words of its text are left.
     """
     none = np.empty(0, np.int64)
     if len(words) < HEAD_WORDS + WINDOW:
@@ -96,157 +90,62 @@ def _seeds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"head": head, "id": frame["id"].to_numpy()[owner], "position": position.astype(np.int32)})
 
 
-def _sides(words: np.ndarray, place: np.ndarray, room: np.ndarray, step: int) -> list[bytes]:
-    """The next ``SIDE_WORDS`` words from each place in one direction, 4 bytes a word, zeros past the text's end."""
-    offsets = np.arange(SIDE_WORDS)
-    inside = offsets[None, :] < room[:, None]
-    at = np.where(inside, place[:, None] + step * offsets[None, :], 0)
-    short = np.where(inside, (words[at] >> np.uint64(32)) | np.uint64(1), 0).astype(">u4")
-    return [row.tobytes() for row in short]
+def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The windows of ``MIN_WORDS`` words around the shared heads of each text, in runs of neighbouring starts.
 
-
-def _contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The words around each suffix head of each text."""
+    A window belongs to the first shared head at or after its start, so each
+    is given once and copies of a passage have the same runs but for its ends.
+    """
     hasher = word_hasher()
     for frame in _slabs(batches):
         words, lengths = hash_words(frame["text"], hasher)
-        counts = frame["positions"].str.len().to_numpy()
-        owner = np.repeat(np.arange(len(frame)), counts)
+        hashes = window_hashes(words, MIN_WORDS)
+        owner = np.repeat(np.arange(len(frame)), frame["positions"].str.len().to_numpy())
         position = np.concatenate(frame["positions"].to_list()).astype(np.int64)
-        place = (np.cumsum(lengths) - lengths)[owner] + position
-        after = lengths[owner] - position - HEAD_WORDS
-        rows = pd.DataFrame({
-            "head": np.concatenate(frame["heads"].to_list()),
-            "right": _sides(words, place + HEAD_WORDS, after, 1), "left": _sides(words, place - 1, position, -1),
-            "id": frame["id"].to_numpy()[owner], "positions": position.astype(np.int32),
-            "keeper": np.concatenate(frame["keepers"].to_list()),
-        })
-        # A text that repeats itself word for word has one row for all its equal surroundings.
-        again = rows.duplicated(["id", "head"], keep=False)
-        once = rows[~again]
-        yield once.assign(positions=once["positions"].to_numpy()[:, None].tolist())
-        if again.any():
-            yield rows[again].groupby(["head", "right", "left", "id", "keeper"], as_index=False)["positions"].agg(list)
-
-
-_CONTEXT = T.StructType([
-    T.StructField("head", T.LongType()), T.StructField("right", T.BinaryType()), T.StructField("left", T.BinaryType()),
-    T.StructField("id", T.LongType()), T.StructField("positions", T.ArrayType(T.IntegerType())), T.StructField("keeper", T.LongType()),
-])
-
-
-def _common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """How many words two sides share before they differ."""
-    same = (a == b) & (a != 0)
-    return np.where(same.all(axis=1), SIDE_WORDS, same.argmin(axis=1))
-
-
-def _match(rows: pd.DataFrame, one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Left and right extension of each match between rows, -1 where it is too short or within one document."""
-    words = {side: np.frombuffer(b"".join(rows[side]), ">u4").reshape(-1, SIDE_WORDS) for side in ("left", "right")}
-    left, right = (_common(words[side][one], words[side][other]) for side in ("left", "right"))
-    head, owner = rows["head"].to_numpy(), rows["id"].to_numpy()
-    ok = (head[one] == head[other]) & (owner[one] != owner[other]) & (left + right + HEAD_WORDS >= MIN_WORDS)
-    return np.where(ok, left, -1), np.where(ok, right, -1)
-
-
-def _spans(rows: pd.DataFrame, one: np.ndarray, other: np.ndarray) -> pd.DataFrame:
-    """The matched passage in each document of every matching pair."""
-    left, right = _match(rows, one, other)
-    hit = left >= 0
-    at = np.concatenate([one[hit], other[hit]])
-    positions = rows["positions"].to_numpy()[at]
-    counts = np.fromiter(map(len, positions), np.int64, len(at))
-    left, right, at = (np.repeat(x, counts) for x in (np.tile(left[hit], 2), np.tile(right[hit], 2), at))
-    position = np.concatenate(positions) if len(at) else at
-    return pd.DataFrame({
-        "id": rows["id"].to_numpy()[at], "start_word": (position - left).astype(np.int32),
-        "end_word": (position + HEAD_WORDS + right).astype(np.int32), "keeper": rows["keeper"].to_numpy()[at],
-    })
-
-
-_SPAN = T.StructType([
-    T.StructField("id", T.LongType()), T.StructField("start_word", T.IntegerType()), T.StructField("end_word", T.IntegerType()),
-    T.StructField("keeper", T.LongType()), T.StructField("edge", _CONTEXT), T.StructField("place", T.LongType()),
-])
-
-
-def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Compare sorted suffixes with the next one of another document.
-
-    Rows of one document that follow each other are compared with the row
-    after the last of them, so a passage repeated inside a document hides
-    nothing.  The first and last row of a partition are handed on, to be
-    compared with the neighbouring partitions.
-    """
-    held: pd.DataFrame | None = None
-    number = None
-    for frame in batches:
-        if not len(frame):
+        before = np.where(np.diff(owner, prepend=-1) == 0, np.roll(position, 1), -1)
+        start = np.maximum(np.maximum(position - (WINDOW - 1), before + 1), 0)
+        count = np.minimum(position, lengths[owner] - MIN_WORDS) + 1 - start
+        owner, start, count = (x[count > 0] for x in (owner, start, count))
+        if not len(start):
             continue
-        if number is None:
-            number = int(frame["place"].iloc[0]) >> 33
-            yield _edge(frame.iloc[0], number * 2)
-        rows = frame if held is None else pd.concat([held, frame], ignore_index=True)
-        owner = rows["id"].to_numpy()
-        change = np.flatnonzero(owner[1:] != owner[:-1]) + 1  # first rows of the next document's run
-        starts = np.concatenate([[0], change])
-        run = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(rows))))
-        one = np.flatnonzero(run < len(change))
-        before = np.flatnonzero(run > 0)
-        pairs = np.unique(np.concatenate([
-            np.stack([one, change[run[one]]], 1), np.stack([starts[run[before]] - 1, before], 1),
-        ]), axis=0) if len(change) else np.empty((0, 2), np.int64)
-        if len(pairs):
-            spans = _spans(rows, pairs[:, 0], pairs[:, 1])
-            yield spans.assign(edge=None, place=None)
-        # the last run may go on, and its rows still need the row before it
-        held = rows.iloc[max(0, starts[-1] - 1) :]
-    if held is not None:
-        yield _edge(held.iloc[-1], number * 2 + 1)
-
-
-def _edge(row: pd.Series, place: int) -> pd.DataFrame:
-    return pd.DataFrame({"id": [None], "start_word": [None], "end_word": [None], "keeper": [None],
-                         "edge": [{c: row[c] for c in _CONTEXT.names}], "place": [place]})
-
-
-def _edges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    rows = pd.concat([pd.DataFrame(columns=_CONTEXT.names), *batches], ignore_index=True)
-    if len(rows) > 1:
-        at = np.arange(len(rows) - 1)
-        yield _spans(rows, at, at + 1)
+        place = (np.cumsum(lengths) - lengths)[owner] + start
+        ends = np.cumsum(count)
+        every = hashes[np.repeat(place - ends + count, count) + np.arange(ends[-1])].view(np.int64)
+        # The first and the last window overlap, so together they hold all words of the run.
+        run = scramble(hashes[place] * np.uint64(0x9E3779B97F4A7C15) + scramble(hashes[place + count - 1] + count.astype(np.uint64)))
+        yield pd.DataFrame({
+            "run": run.view(np.int64), "id": frame["id"].to_numpy()[owner], "start": start.astype(np.int32),
+            "windows": np.split(every, ends[:-1]),
+        })
 
 
 def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id_col, start_word, end_word, first_id)``: every passage that another document holds too.
 
     Words are separated by white space and counted from 0; ``end_word`` is
-    exclusive.  A passage has at least ``MIN_WORDS`` words; overlapping ones
-    are merged.  ``first_id`` is the smallest id of the documents that
-    share (part of) it, so ``first_id = id_col`` marks the copy to keep.  Ids are integers.  Rows
-    with a null id or text take no part; rows that share an id are one
-    document.
+    exclusive.  A passage is made of windows of ``MIN_WORDS`` words, and
+    ``first_id`` is the smallest id of the documents that hold each of these
+    windows whole, so ``first_id = id_col`` marks the copy to keep.
+    Overlapping windows with the same ``first_id`` are merged; passages with
+    different ones can overlap.  Ids are integers.  Rows with a null id or
+    text take no part; rows that share an id are one document.
     """
-    spark = docs.sparkSession
-    ensure_checkpoint_dir(spark)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null and text is not null")
     seeds = rows.mapInPandas(_seeds, "head long, id long, position int")
     # Heads that only one document holds can't be part of a shared passage.
-    heads = seeds.groupBy("head").agg(F.min("id").alias("keeper"), F.max("id").alias("_last")).where("keeper < _last")
-    shared = seeds.join(heads.drop("_last"), "head")
-    by_text = shared.groupBy("id").agg(F.sort_array(F.collect_set(F.struct("position", "head", "keeper"))).alias("_s"))
-    by_text = by_text.select("id", F.col("_s.position").alias("positions"), F.col("_s.head").alias("heads"), F.col("_s.keeper").alias("keepers"))
-    suffixes = rows.join(by_text, "id").select("id", "text", "positions", "heads", "keepers").mapInPandas(_contexts, _CONTEXT).checkpoint()
-
-    order = ["head", "right", "left", "id"]
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = suffixes.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-    found = ordered.withColumn("place", F.monotonically_increasing_id()).mapInPandas(_neighbours, _SPAN).checkpoint()
-    # Two rows for each partition: the only ones whose neighbours lie elsewhere.
-    edges = found.where("place is not null").select("place", "edge.*").repartition(1).sortWithinPartitions("place").drop("place")
-    spans = found.where("place is null").select("id", "start_word", "end_word", "keeper").union(
-        edges.mapInPandas(_edges, "id long, start_word int, end_word int, keeper long")
+    heads = seeds.groupBy("head").agg(F.min("id").alias("_first"), F.max("id").alias("_last")).where("_first < _last")
+    by_text = seeds.join(heads.select("head"), "head").groupBy("id").agg(F.sort_array(F.collect_set("position")).alias("positions"))
+    runs = rows.join(by_text, "id").select("id", "text", "positions").mapInPandas(_runs, "run long, id long, start int, windows array<long>")
+
+    # Equal runs are counted once, however many documents hold them.
+    once = runs.groupBy("run").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.first("windows").alias("windows"))
+    windows = once.select("run", "first", "last", F.posexplode("windows").alias("offset", "window"))
+    holders = Window.partitionBy("window")
+    parts = windows.select("run", "offset", F.min("first").over(holders).alias("keeper"), F.max("last").over(holders).alias("last"))
+    # All windows of a run overlap, so those of one keeper cover all words from the first to the last.
+    parts = parts.where("keeper < last").groupBy("run", "keeper").agg(F.min("offset").alias("from"), F.max("offset").alias("to"))
+    spans = runs.select("run", "id", "start").join(parts, "run").select(
+        "id", (F.col("start") + F.col("from")).alias("start_word"), (F.col("start") + F.col("to") + MIN_WORDS).alias("end_word"), "keeper"
     )
     return merged(spans).select(F.col("id").alias(id_col), "start_word", "end_word", F.col("keeper").alias("first_id"))
 

@@ -120,3 +120,24 @@ def test_passages_of_odd_documents(spark):
     assert kept[3].text == " ".join(rows[2][1][-5:])
     assert kept[3].n_chars == len(kept[3].text)
     assert passages.shared_passages(docs.limit(0)).count() == 0
+
+
+def _numbered(rng, n):
+    """Made-up words."""
+    return [f"w{rng.randrange(10**6)}" for _ in range(n)]
+
+
+def _passages(spark, texts):
+    return spark.createDataFrame([(i, " ".join(w)) for i, w in texts.items()], "doc_id long, text string")
+
+
+def test_words_are_cut_only_where_a_smaller_id_holds_them(spark):
+    rng = random.Random(4)
+    texts, expected = {}, {}
+    for n, (low, high) in enumerate([(0, 60), (60, 120), (40, 80)] * 5):  # the last is too short to be a passage
+        passage, own, lead, k = _numbered(rng, 120), _numbered(rng, 30), _numbered(rng, 7), 10 * n
+        texts |= {k + 1: passage[low:high] + own, k + 5: passage, k + 9: lead + passage}
+        rest = passage if high - low < 50 else passage[:low] + passage[high:]
+        expected |= {k + 1: texts[k + 1], k + 5: rest, k + 9: lead}
+    kept = passages.drop_repeated_passages(_passages(spark, texts)).collect()
+    assert {r.doc_id: r.text.split() for r in kept} == expected
