@@ -141,3 +141,15 @@ def test_words_are_cut_only_where_a_smaller_id_holds_them(spark):
         expected |= {k + 1: texts[k + 1], k + 5: rest, k + 9: lead}
     kept = passages.drop_repeated_passages(_passages(spark, texts)).collect()
     assert {r.doc_id: r.text.split() for r in kept} == expected
+
+
+def test_passages_that_end_in_a_frequent_phrase(spark):
+    rng = random.Random(5)
+    phrase = _numbered(rng, 49)
+    texts = {i: _numbered(rng, 20) + phrase + _numbered(rng, 20) for i in range(400)}
+    for i in range(400, 480, 2):
+        own = _numbered(rng, 5)
+        texts |= {j: _numbered(rng, 20) + own + phrase + _numbered(rng, 20) for j in (i, i + 1)}
+    found = _covered(passages.shared_passages(_passages(spark, texts)).collect())
+    assert dict(found) == {i: s for i, s in _shared_words(texts).items() if s}
+    assert all(found[i] >= set(range(20, 74)) for i in range(400, 480))
