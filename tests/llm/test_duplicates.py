@@ -153,3 +153,19 @@ def test_passages_that_end_in_a_frequent_phrase(spark):
     found = _covered(passages.shared_passages(_passages(spark, texts)).collect())
     assert dict(found) == {i: s for i, s in _shared_words(texts).items() if s}
     assert all(found[i] >= set(range(20, 74)) for i in range(400, 480))
+
+
+def test_passages_do_not_depend_on_the_number_of_partitions(spark):
+    rng, texts = random.Random(6), {}
+    for i in range(0, 40, 2):  # one text repeats a phrase after and before other words, the next holds one of these places
+        phrase, leads = _numbered(rng, 48), [_numbered(rng, 4) for _ in range(40)]
+        texts[i] = [w for lead in leads for w in _numbered(rng, 3) + lead + phrase]
+        texts[i + 1] = _numbered(rng, 9) + leads[7] + phrase + _numbered(rng, 30)
+    docs, before = _passages(spark, texts), spark.conf.get("spark.sql.shuffle.partitions")
+    expected = {i: s for i, s in _shared_words(texts).items() if s}
+    try:
+        for parts in (1, 7, 40):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            assert dict(_covered(passages.shared_passages(docs).collect())) == expected
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
