@@ -16,17 +16,15 @@ from panelkit.llm import language, near_duplicates, packing, passages, toxicity
 from panelkit.llm.jobs import read, tokenizer_file
 from panelkit.sources.workspace import job_dir
 
-#: A text is rejected if no language has this share of its words.
-LEAST_LANGUAGE_SHARE = 0.4
+#: A text is rejected if the languages of its words are less sure than this on average.
+LEAST_CERTAINTY = 0.4
 TOXIC_FROM = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without letters and those that are in no language."""
+    """Drop documents without letters and those whose words are in no known language; mixed texts stay."""
     tagger = language.fit(language.training_sample(docs))
-    found = docs.withColumn("_language", language.language_of(tagger)("text"))
-    known = (found["_language.lang"] != language.UNKNOWN) & (found["_language.score"] >= LEAST_LANGUAGE_SHARE)
-    return found.where(known).select(*docs.columns)
+    return docs.where(language.certainty_of(tagger)("text") >= LEAST_CERTAINTY)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -83,6 +83,31 @@ def language_of(tagger: WordTagger | None) -> Callable[[str], Column]:
     return identify
 
 
+def certainty(texts: Sequence[str | None], reader: Reader | None) -> np.ndarray:
+    """How sure the languages of a text's single words are on average, whichever they are; 0 without letters.
+
+    When nothing could be learned, every text with letters gets 1.
+    """
+    if reader is None:
+        return np.array([float(bool(t and LETTERS.search(t))) for t in texts])
+    out = np.zeros(len(texts))
+    for numbers, lengths, found in reader.slabs(texts):
+        out[numbers] = np.add.reduceat(found.max(axis=1), np.cumsum(lengths) - lengths) / lengths
+    return out
+
+
+def certainty_of(tagger: WordTagger | None) -> Callable[[str], Column]:
+    """A column function: text column to its :func:`certainty`."""
+
+    @F.arrow_udf("double")
+    def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        reader = tagger.reader() if tagger else None
+        for texts in batches:
+            yield by_slices(texts, lambda part: pa.array(certainty(part, reader), pa.float64()))
+
+    return measure
+
+
 def word_languages(text: str, tagger: WordTagger) -> list[tuple[str, int, int, str]]:
     """Each word of one text with its start, end and language, for reviewing mixed texts."""
     spans = [(m.start(), m.end()) for m in LETTERS.finditer(text)]

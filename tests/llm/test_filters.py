@@ -6,6 +6,7 @@ import os
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from panelkit.llm import jobs, language, toxicity
 from panelkit.llm.crf import forward_backward
 
@@ -96,3 +97,13 @@ def test_toxicity_without_labels(spark):
     tagger = toxicity.fit(toxicity.training_sample(docs, labels))
     assert tagger is None
     assert [r.t.score for r in docs.select(toxicity.toxicity_of(tagger)("text").alias("t")).collect()] == [0, 0]
+
+
+def test_mixed_texts_and_unlabelled_tables_keep_their_documents(spark):
+    # Made-up words of three invented languages.
+    parts = {"xa": "kala mila tala sila " * 10, "xo": "dorun borun zorun morun " * 10, "xe": "pegex wegex fegex hegex " * 10}
+    rows = [(i, text, lang) for i, (lang, text) in enumerate(parts.items())] + [(3, "".join(parts.values()), None), (4, "12 !", None)]
+    for labelled in (True, False):
+        docs = spark.createDataFrame([(i, t, lang if labelled else None) for i, t, lang in rows], "doc_id long, text string, lang string")
+        kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+        assert {r.doc_id for r in kept.collect()} == {0, 1, 2, 3}
