@@ -10,7 +10,8 @@ share a band of positions are compared exactly.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -28,6 +29,8 @@ SIMILARITY = 0.8
 #: Two texts with similarity 0.8 share at least one of 20 bands of 3 positions with probability 0.9999994.
 BANDS, BAND_SIZE = 20, 3
 TEXTS_AT_ONCE = 400
+#: Texts of a band bucket whose signatures are compared in one go.
+BLOCK = 500
 _ITEM_BITS = 44
 
 
@@ -75,15 +78,16 @@ def signatures(owner: np.ndarray, items: np.ndarray, weights: np.ndarray, n_text
     return winner.reshape(n_texts, size)
 
 
-def band_keys(texts: Sequence[str | None], hasher: Memo) -> list[np.ndarray | None]:
-    """One hash per band of each text's signature; ``None`` for texts without words."""
+def band_keys(texts: Sequence[str | None], hasher: Memo) -> tuple[list[np.ndarray | None], list[bytes]]:
+    """One hash per band of each text's signature (``None`` for texts without words), and a byte per position."""
     owner, items, counts = shingles(texts, hasher)
     signature = signatures(owner, items, counts, len(texts), BANDS * BAND_SIZE).reshape(len(texts), BANDS, BAND_SIZE)
     keys = np.arange(1, BANDS + 1, dtype=np.uint64)[None, :] * np.uint64(0xD6E8FEB86659FD93)
     for k in range(BAND_SIZE):
         keys = scramble(keys * np.uint64(0x9E3779B97F4A7C15) + signature[:, :, k])
     has_words = np.bincount(owner, minlength=len(texts)) > 0
-    return [row if ok else None for row, ok in zip(keys.view(np.int64), has_words, strict=True)]
+    marks = scramble(signature).astype(np.uint8).reshape(len(texts), -1)
+    return [row if ok else None for row, ok in zip(keys.view(np.int64), has_words, strict=True)], [row.tobytes() for row in marks]
 
 
 def similarity(a: str | None, b: str | None, hasher: Memo) -> float:
@@ -107,11 +111,61 @@ def similarity(a: str | None, b: str | None, hasher: Memo) -> float:
     return float(np.sum(1 / (below[common] / x[common] + above[common] / y[common])))
 
 
-@F.arrow_udf(T.ArrayType(T.LongType()))
+@F.arrow_udf(T.StructType([T.StructField("keys", T.ArrayType(T.LongType())), T.StructField("marks", T.BinaryType())]))
 def _bands(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     hasher = word_hasher()
+
+    def both(part: list[str | None]) -> pa.Array:
+        keys, marks = band_keys(part, hasher)
+        return pa.StructArray.from_arrays([pa.array(keys, pa.list_(pa.int64())), pa.array(marks, pa.binary())], ["keys", "marks"])
+
     for texts in batches:
-        yield by_slices(texts, lambda part: pa.array(band_keys(part, hasher), pa.list_(pa.int64())), TEXTS_AT_ONCE)
+        yield by_slices(texts, both, TEXTS_AT_ONCE)
+
+
+def least_marks(least: float) -> int:
+    """How many signature positions two texts of that similarity share at least, but for one pair in ten million."""
+    size, below, count = BANDS * BAND_SIZE, 0.0, 0
+    while count < size:
+        below += math.comb(size, count) * least**count * (1 - least) ** (size - count)
+        if below > 1e-7:
+            break
+        count += 1
+    return count
+
+
+def _alike(least: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Pairs of each group, not linked so far, whose signatures allow that similarity."""
+    enough = least_marks(least)
+
+    def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in batches:
+            for node, root, marks in zip(frame["nodes"], frame["roots"], frame["marks"], strict=True):
+                marks = np.frombuffer(b"".join(marks), np.uint8).reshape(len(node), -1)
+                for i in range(len(node) - 1):
+                    hit = (root[i + 1 :] != root[i]) & ((marks[i + 1 :] == marks[i]).sum(axis=1) >= enough)
+                    if hit.any():
+                        other = node[i + 1 :][hit]
+                        yield pd.DataFrame({"a": np.maximum(other, node[i]), "b": np.minimum(other, node[i])})
+
+    return pairs
+
+
+def _unlinked(entries: DataFrame, nodes: DataFrame, roots: DataFrame, least: float) -> DataFrame:
+    """Pairs ``(a, b)`` that share a band, are in different components and may be similar enough.
+
+    A large bucket is dealt out by pairs of blocks, so no task holds all of it.
+    """
+    placed = entries.join(roots, "id", "left").select("key", "id", F.coalesce("root", "id").alias("root"))
+    # The leaders of a bucket of two have been compared with all of it.
+    mixed = placed.groupBy("key").agg(F.count("*").alias("n"), F.min("root").alias("_lo"), F.max("root").alias("_hi")).where("n > 2 and _lo < _hi")
+    members = placed.join(mixed.select("key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")), "key").join(nodes.select("id", "marks"), "id")
+    members = members.withColumn("block", F.pmod(F.xxhash64("id", "key"), "blocks").cast("int")).withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+    groups = members.groupBy("key", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")).agg(
+        F.collect_list(F.struct("id", "root", "marks")).alias("m")
+    )
+    groups = groups.select(F.col("m.id").alias("nodes"), F.col("m.root").alias("roots"), F.col("m.marks").alias("marks"))
+    return groups.mapInPandas(_alike(least), "a long, b long").distinct()
 
 
 @F.pandas_udf(T.DoubleType())
@@ -128,25 +182,14 @@ def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     return both.where(_similarity("text_a", "text") >= least).select("a", "b")
 
 
-def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = SIMILARITY) -> DataFrame:
-    """``(id_col, class_id)`` for every row: the smallest id among the documents it is linked with.
-
-    Equal texts are linked, as are texts found to be at least ``least``
-    similar, directly or through others; a null text counts as empty.  A
-    text without a partner is its own class, and a class whose rows all lack
-    an id has a null ``class_id``.
-
-    Equal texts are one node from the start.  In each band, texts that share
-    a key are compared with the one of smallest id, then, if they are still
-    unlinked, with another that differs from band to band.  So the work
-    grows with the number of texts in a group, not its square, and nothing
-    is capped.
-    """
+def _classes(docs: DataFrame, id_col: str, text_col: str, least: float) -> tuple[DataFrame, DataFrame]:
+    """``(id, node)`` of every row and ``(node, root, class_id)`` of every distinct text; a node is a text's hash."""
     ensure_checkpoint_dir(docs.sparkSession)
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    facts = rows.select("id", F.md5("text").alias("text_key"), _bands("text").alias("bands")).checkpoint()
-    nodes = facts.groupBy("text_key").agg(F.min("id").alias("id"), F.first("bands").alias("bands"))
-    entries = nodes.where("id is not null").select("id", F.explode("bands").alias("key"))
+    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).withColumn("node", F.xxhash64("text"))
+    facts = rows.select("id", "node", _bands("text").alias("bands")).select("id", "node", "bands.keys", "bands.marks").checkpoint()
+    texts = rows.groupBy(F.col("node").alias("id")).agg(F.first("text").alias("text"))
+    nodes = facts.groupBy(F.col("node").alias("id")).agg(F.min("id").alias("first_id"), F.first("keys").alias("keys"), F.first("marks").alias("marks"))
+    entries = nodes.select("id", F.explode("keys").alias("key"))
     leaders = (
         entries.groupBy("key")
         .agg(F.count("*").alias("n"), F.min("id").alias("first"), F.min(F.struct(F.xxhash64("id", "key"), "id")).alias("other"))
@@ -156,26 +199,52 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     found = entries.join(leaders, "key").select("id", "first", "other").distinct().checkpoint()
 
     pairs = found.where("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct()
-    links = _verified(pairs, rows, least).checkpoint()
+    links = _verified(pairs, texts, least).checkpoint()
     roots = components(links)
     # Second partners, for those not yet in one component with them.
     more = found.where("id <> other and first <> other").select(F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b")).distinct()
     more = more.join(roots.select(F.col("id").alias("a"), F.col("root").alias("root_a")), "a", "left")
     more = more.join(roots.select(F.col("id").alias("b"), F.col("root").alias("root_b")), "b", "left")
     apart = more.where("coalesce(root_a, a) <> coalesce(root_b, b)").select("a", "b")
-    roots = components(links.union(_verified(apart, rows, least)))
+    roots = components(links.union(_verified(apart, texts, least)))
+    # Then all others that share a band and are still apart.
+    rest = _verified(_unlinked(entries, nodes, roots, least), texts, least)
+    roots = components(roots.select(F.col("id").alias("a"), F.col("root").alias("b")).union(rest))
 
-    classes = nodes.select("text_key", "id").join(roots, "id", "left")
-    classes = classes.select("text_key", F.coalesce("root", "id").alias("class_id"))
-    return facts.select("text_key", "id").join(classes, "text_key").select(F.col("id").alias(id_col), "class_id")
+    classes = nodes.select("id", "first_id").join(roots, "id", "left").select("id", "first_id", F.coalesce("root", "id").alias("root"))
+    first = classes.groupBy("root").agg(F.min("first_id").alias("class_id"))
+    return facts.select("id", "node"), classes.join(first, "root").select(F.col("id").alias("node"), "root", "class_id")
+
+
+def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = SIMILARITY) -> DataFrame:
+    """``(id_col, class_id)`` for every row: the smallest id among the documents it is linked with.
+
+    Equal texts are linked, as are texts found to be at least ``least``
+    similar, directly or through others; a null text counts as empty.  A
+    text without a partner is its own class, and a class whose rows all lack
+    an id has a null ``class_id``.
+
+    Equal texts are one node from the start.  In each band, texts that share
+    a key are compared with one of them, then, if they are still unlinked,
+    with another that differs from band to band, and at last with all that
+    they are not linked with.  So the work grows with the number of texts in
+    a group of near copies, but with its square where many texts are just
+    too different to be linked.
+    """
+    facts, classes = _classes(docs, id_col, text_col, least)
+    return facts.join(classes, "node").select(F.col("id").alias(id_col), "class_id")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents that are the first (by id) of their class, with all their columns.
 
     A repeated row stays once.  Rows with a null id can't be told apart, so
-    of those one row for each text stays.
+    of those one row for each class stays.
     """
-    classes = near_duplicate_classes(docs, id_col, text_col)
-    later = classes.where(F.col(id_col) != F.col("class_id")).select(id_col).distinct()
-    return docs.join(later, id_col, "left_anti").select(*docs.columns).dropDuplicates([id_col, text_col])
+    facts, classes = _classes(docs, id_col, text_col, SIMILARITY)
+    later = facts.join(classes, "node").where("id <> class_id").select(F.col("id").alias(id_col)).distinct()
+    nameless = facts.where("id is null").select("node").distinct().join(classes, "node").groupBy("root").agg(F.min("node").alias("_node"))
+    named = docs.where(F.col(id_col).isNotNull()).join(later, id_col, "left_anti").select(*docs.columns)
+    node = F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
+    others = docs.where(F.col(id_col).isNull()).join(nameless.select("_node"), node == F.col("_node"), "left_semi").select(*docs.columns)
+    return named.union(others).dropDuplicates([id_col, text_col])

@@ -169,3 +169,22 @@ def test_passages_do_not_depend_on_the_number_of_partitions(spark):
             assert dict(_covered(passages.shared_passages(docs).collect())) == expected
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def _changed(rng, words, n):
+    out = list(words)
+    for i in rng.sample(range(5, len(words) - 5, 10), n):
+        out[i] = f"x{rng.randrange(10**9)}"
+    return out
+
+
+def test_near_copies_in_a_family_of_less_similar_texts(spark):
+    rng, hasher = random.Random(8), word_hasher()
+    base, texts = _numbered(rng, 240), {}
+    for i in range(0, 160, 2):  # made-up texts from one template, in pairs that are more alike
+        texts[i] = _changed(rng, base, 4)
+        texts[i + 1] = _changed(rng, texts[i], 3)
+    joined = {i: " ".join(w) for i, w in texts.items()}
+    pairs = [(a, b) for a in texts for b in texts if a < b and near_duplicates.similarity(joined[a], joined[b], hasher) >= 0.8]
+    found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(_passages(spark, texts)).collect()}
+    assert found == _classes(pairs, texts)
