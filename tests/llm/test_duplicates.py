@@ -188,3 +188,12 @@ def test_near_copies_in_a_family_of_less_similar_texts(spark):
     pairs = [(a, b) for a in texts for b in texts if a < b and near_duplicates.similarity(joined[a], joined[b], hasher) >= 0.8]
     found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(_passages(spark, texts)).collect()}
     assert found == _classes(pairs, texts)
+
+
+def test_near_copies_without_ids_stay_once(spark):
+    rng = random.Random(9)
+    base = _numbered(rng, 240)
+    rows = [(None, " ".join(w)) for w in (base, _changed(rng, base, 1), _changed(rng, base, 1), _numbered(rng, 50))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [r.text for r in near_duplicates.drop_near_duplicates(docs).collect()]
+    assert len(kept) == 2 and rows[3][1] in kept
