@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.llm import language, near_duplicates, neighbours, packing, passages, pieces, sharding, topk, toxicity, urls
+from panelkit.llm import clusters, language, near_duplicates, neighbours, packing, passages, pieces, sharding, topk, toxicity, urls
 from panelkit.sources.catalog import table_path
 
 
@@ -101,3 +101,8 @@ def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = pieces.PieceTransducer(tokenizer_file("piece_bpe_32k.model"))
     docs = read(spark, tables_dir, "documents").select("doc_id", pieces.encode_with(model)("text").alias("token_ids"))
     return docs.withColumn("decoded", pieces.decode_with(model)("token_ids"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector of 64 components in one of 40 clusters, after five rounds."""
+    return clusters.cluster_vectors(read(spark, tables_dir, "embeddings"), clusters=40, rounds=5, components=64)

@@ -7,6 +7,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 
@@ -59,3 +60,11 @@ def by_slices(texts: pa.Array, judge: Callable[[list[str | None]], pa.Array], si
     """``judge`` applied to ``size`` texts at a time, so few texts are Python objects at once."""
     parts = [judge(texts.slice(i, size).to_pylist()) for i in range(0, max(1, len(texts)), size)]
     return pa.concat_arrays(parts)
+
+
+def by_bytes(texts: pa.Array, judge: Callable[[list[bytes | None]], pa.Array], size: int) -> pa.Array:
+    """``judge`` applied to the UTF-8 bytes of neighbouring texts, about ``size`` bytes (or one text) at a time."""
+    slab = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)) // size
+    cuts = [0, *(np.flatnonzero(np.diff(slab)) + 1).tolist(), len(texts)]
+    data = texts.cast(pa.binary())
+    return pa.concat_arrays([judge(data[a:b].to_pylist()) for a, b in zip(cuts, cuts[1:], strict=False)])
