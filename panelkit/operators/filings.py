@@ -3,16 +3,20 @@
 Steps, all in Spark except the per-page HTML expansion:
 
 1. keep pages with HTTP status 200 and at least 500 bytes;
-2. expand every HTML table into rows of text cells (``mapInPandas``);
-3. resolve each table's header: the last leading ``th`` row when it holds
-   the code label, else the first body row whose first cell is the label;
-   tables without the code or revenue label are skipped;
+2. turn each page into one row that holds its HTML tables as arrays
+   (``mapInArrow``);
+3. resolve each table's header inside that row: the last leading ``th`` row
+   when it holds the code label, else the first body row whose first cell is
+   the label; tables without the code or revenue label are skipped;
 4. map labels to columns, trim codes and names, parse amounts;
 5. keep rows with a 4-6 digit code and a readable revenue;
 6. per ``(period, market, suffix)`` keep the lowest ``host_rank`` page that
    yields rows (the mirror only fills in for a missing or empty primary);
-7. per ``(period, market, code)`` keep the first row by suffix, table order
-   and row order.
+7. per ``(period, market, code)`` keep the first row by host rank, suffix,
+   table order and row order.
+
+Steps 6 and 7 share one shuffle, by month and market, of the columns that the
+caller asks for.
 
 Row identity ``(path, table_idx, row_idx)`` is carried throughout, so the
 quarantine and audit reports can say which rows were dropped and why.
@@ -53,9 +57,9 @@ COLUMN_LABELS = {
     "備註": "note",
 }
 
-TABLE_ROW_SCHEMA = (
+PAGE_SCHEMA = (
     "path string, host_rank int, market string, period date, suffix int, "
-    "table_idx int, row_idx int, all_th boolean, header_rows int, cells array<string>"
+    "tables array<struct<header_rows: int, rows: array<struct<all_th: boolean, cells: array<string>>>>>"
 )
 
 PAGE_KEY = ["period", "market", "suffix"]
@@ -78,69 +82,71 @@ def usable_pages(pages: DataFrame) -> DataFrame:
     return pages.where((F.col("status") == 200) & (F.octet_length("content") >= MIN_PAGE_BYTES))
 
 
-def table_rows(pages: DataFrame) -> DataFrame:
-    """Every HTML table row of the usable pages, as text cells.
+def page_tables(pages: DataFrame) -> DataFrame:
+    """The usable pages, each with its HTML tables as arrays of text cells.
 
     Filters run before the Python step, so rejected pages are never
     shipped to Python.  Pages are parsed where the scan reads them.
     """
     cols = ["path", "host_rank", "market", "period", "suffix", "content"]
-    usable = usable_pages(pages).select(*cols)
-    return usable.mapInPandas(expand_pages, TABLE_ROW_SCHEMA)
+    return usable_pages(pages).select(*cols).mapInArrow(expand_pages, PAGE_SCHEMA)
+
+
+def _headed(table: Column) -> Column:
+    """The table with ``labels``, the trimmed cells of its header, and ``body_start``, the row below it."""
+
+    def labels(row: Column) -> Column:
+        return F.transform(row["cells"], lambda c: utrim(c))
+
+    lead = table["header_rows"]
+    head = labels(F.get(table["rows"], lead - 1))
+    # Without a header of th cells, the first row that starts with the label is the header.
+    hits = F.transform(table["rows"], lambda r, i: F.when((i >= lead) & (utrim(F.get(r["cells"], 0)) == KEY_LABEL), i))
+    hit = F.array_min(hits)
+    found = F.coalesce(F.array_contains(head, KEY_LABEL), F.lit(False))
+    return F.struct(
+        lead.alias("header_rows"), table["rows"].alias("rows"),
+        F.when(found, head).otherwise(labels(F.get(table["rows"], hit))).alias("labels"),
+        F.when(found, lead).otherwise(hit + 1).alias("body_start"),
+    )
 
 
-def _labels(cells: Column) -> Column:
-    return F.transform(cells, lambda c: utrim(c))
+def _positions(labels: Column) -> Column:
+    """Where each known label stands among a header's labels; null if it is missing."""
+    places = {name: F.array_position(labels, F.lit(label)).cast("int") - 1 for label, name in COLUMN_LABELS.items()}
+    return F.struct(*[F.when(place >= 0, place).alias(name) for name, place in places.items()])
 
 
-def with_headers(rows: DataFrame) -> DataFrame:
-    """Attach each table's header ``labels`` and ``body_start`` to its rows.
+PAGE_COLUMNS = ["path", "host_rank", "market", "period", "suffix"]
 
-    Partition-wide windows over ``(path, table_idx)``: a table never spans
-    more than one landed page, so a window partition is bounded by the size
-    of one page, and the rows are not re-read for a self-join.
+
+def table_rows(pages: DataFrame) -> DataFrame:
+    """Every HTML table row of the usable pages, as text cells, with facts about its table's header.
+
+    ``at`` holds the cell number of each known column, ``qualifies`` says whether the header holds both the
+    code and the revenue label, and ``body_start`` is the first row below it.
     """
-    labels = _labels(F.col("cells"))
-    first = utrim(F.get(F.col("cells"), 0))
-    is_last_head = F.col("row_idx") == F.col("header_rows") - 1
-    is_hit = (F.col("row_idx") >= F.col("header_rows")) & (first == KEY_LABEL)
-    table = Window.partitionBy("path", "table_idx")
-    df = rows.withColumns(
-        {
-            "_head": F.max(F.when(is_last_head, labels)).over(table),
-            "_hit": F.min(F.when(is_hit, F.col("row_idx"))).over(table),
-            "_hit_labels": F.min_by(F.when(is_hit, labels), F.when(is_hit, F.col("row_idx"))).over(table),
-        }
-    )
-    head_ok = F.coalesce(F.array_contains("_head", KEY_LABEL), F.lit(False))
-    return df.withColumns(
-        {
-            "labels": F.when(head_ok, F.col("_head")).otherwise(F.col("_hit_labels")),
-            "body_start": F.when(head_ok, F.col("header_rows")).otherwise(F.col("_hit") + 1),
-        }
-    ).drop("_head", "_hit", "_hit_labels")
+    tables = page_tables(pages).select(*PAGE_COLUMNS, F.posexplode("tables").alias("table_idx", "t"))
+    tables = tables.select(*PAGE_COLUMNS, "table_idx", _headed(F.col("t")).alias("t"))
+    tables = tables.select(*PAGE_COLUMNS, "table_idx", "t.header_rows", "t.rows", "t.body_start", _positions(F.col("t.labels")).alias("at"))
+    both = F.col("at.code").isNotNull() & F.col("at.revenue").isNotNull()
+    rows = tables.select(*PAGE_COLUMNS, "table_idx", "header_rows", "body_start", "at", both.alias("qualifies"), F.posexplode("rows").alias("row_idx", "r"))
+    return rows.select("*", "r.all_th", "r.cells").drop("r")
 
 
-def qualifies() -> Column:
-    """The table's header holds both the code and the revenue label."""
-    return F.coalesce(
-        F.array_contains("labels", KEY_LABEL) & F.array_contains("labels", REVENUE_LABEL), F.lit(False)
-    )
+def _cell(name: str) -> Column:
+    return F.get(F.col("cells"), F.col("at")[name])
 
 
-def _cell(label: str) -> Column:
-    pos = F.array_position(F.col("labels"), F.lit(label))
-    return F.when(pos > 0, F.get(F.col("cells"), (pos - 1).cast("int")))
+def is_body() -> Column:
+    """The row lies below the header of a table with both key labels."""
+    return F.col("qualifies") & (F.col("row_idx") >= F.col("body_start"))
 
 
 def body_rows(rows: DataFrame) -> DataFrame:
     """Body rows of qualifying tables with one raw text column per known label."""
-    body = with_headers(rows).where(qualifies() & (F.col("row_idx") >= F.col("body_start")))
-    raw = {name: _cell(label) for label, name in COLUMN_LABELS.items()}
-    return body.select(
-        "path", "host_rank", "market", "period", "suffix", "table_idx", "row_idx",
-        *[raw[n].alias(f"{n}_text") for n in COLUMN_LABELS.values()],
-    )
+    texts = [_cell(name).alias(f"{name}_text") for name in COLUMN_LABELS.values()]
+    return rows.where(is_body()).select(*PAGE_COLUMNS, "table_idx", "row_idx", *texts)
 
 
 def clean_rows(body: DataFrame) -> DataFrame:
@@ -150,7 +156,7 @@ def clean_rows(body: DataFrame) -> DataFrame:
     return body.withColumns(
         {
             "code": code,
-            "name_zh": utrim("name_zh_text"),
+            "name_zh": F.regexp_replace(utrim("name_zh_text"), r"(?U)\s{2,}|\R", " "),
             "revenue": revenue,
             "code_ok": F.coalesce(code.rlike(CODE_PATTERN), F.lit(False)),
         }
@@ -160,19 +166,28 @@ def clean_rows(body: DataFrame) -> DataFrame:
 def on_chosen_pages(rows: DataFrame) -> DataFrame:
     """Rows of the lowest host rank whose page gave valid rows, per ``(period, market, suffix)``.
 
-    A window per page key: it holds the rows of at most one page per host.
+    Rows are dealt out by month and market, which also serves the choice
+    among a company's filings, so both need one shuffle.  A month and market
+    hold at most a few rows for each company.
     """
     key = Window.partitionBy(*PAGE_KEY)
     chosen = F.min(F.when(F.col("valid"), F.col("host_rank"))).over(key)
-    return rows.withColumn("chosen_host_rank", chosen).where(F.col("host_rank") == F.col("chosen_host_rank"))
+    dealt = rows.repartition("period", "market").withColumn("chosen_host_rank", chosen)
+    return dealt.where(F.col("host_rank") == F.col("chosen_host_rank"))
+
 
+#: The first of several filings of a company for a month and market counts.
+FIRST = ["host_rank", "suffix", "table_idx", "row_idx"]
 
-def first_filings(chosen: DataFrame) -> DataFrame:
-    """Per ``(period, market, code)`` the first valid row by suffix, table and row order."""
-    order = F.struct("suffix", "table_idx", "row_idx")
-    keep = ["path", "table_idx", "row_idx", "name_zh", "revenue", "suffix", "host_rank",
-            *[f"{n}_text" for n in COLUMN_LABELS.values()]]
-    first = F.min_by(F.struct(*keep), order).alias("f")
+
+def first_filings(chosen: DataFrame, details: bool = True) -> DataFrame:
+    """Per ``(period, market, code)`` the first valid row by host rank, suffix, table and row order.
+
+    Without ``details`` only name, revenue and origin are kept.
+    """
+    keep = ["path", "table_idx", "row_idx", "name_zh", "revenue", "suffix", "host_rank"]
+    keep += [f"{n}_text" for n in COLUMN_LABELS.values()] if details else []
+    first = F.min_by(F.struct(*keep), F.struct(*FIRST)).alias("f")
     return chosen.where("valid").groupBy("period", "market", "code").agg(first).select("period", "market", "code", "f.*")
 
 
@@ -181,9 +196,9 @@ def filing_rows(pages: DataFrame) -> DataFrame:
     return clean_rows(body_rows(table_rows(pages)))
 
 
-def ingest_pages(pages: DataFrame) -> DataFrame:
-    """One revenue figure per ``(period, market, code)`` from the preferred host."""
-    return first_filings(on_chosen_pages(filing_rows(pages)))
+def ingest_pages(pages: DataFrame, details: bool = False) -> DataFrame:
+    """One filing per ``(period, market, code)`` from the preferred host; with ``details``, all its reported columns."""
+    return first_filings(on_chosen_pages(filing_rows(pages).where("valid")), details)
 
 
 INGEST_COLUMNS = ["period", "market", "code", "name_zh", "revenue", "suffix", "host_rank"]
@@ -211,15 +226,9 @@ def checked_rows(pages: DataFrame) -> DataFrame:
     the header of a qualifying table) and, for body rows, the cleaned
     ``code``/``revenue`` and ``valid``.
     """
-    rows = with_headers(table_rows(pages))
-    rows = rows.withColumns(
-        {"qualifies": qualifies(), "is_body": qualifies() & (F.col("row_idx") >= F.col("body_start"))}
-    )
-    raw = {name: F.when(F.col("is_body"), _cell(label)) for label, name in COLUMN_LABELS.items()}
-    rows = rows.select(
-        "path", "host_rank", "market", "period", "suffix", "table_idx", "row_idx", "qualifies", "is_body",
-        *[raw[n].alias(f"{n}_text") for n in COLUMN_LABELS.values()],
-    )
+    rows = table_rows(pages).withColumn("is_body", is_body())
+    texts = [F.when(F.col("is_body"), _cell(name)).alias(f"{name}_text") for name in COLUMN_LABELS.values()]
+    rows = rows.select(*PAGE_COLUMNS, "table_idx", "row_idx", "qualifies", F.coalesce("is_body", F.lit(False)).alias("is_body"), *texts)
     return clean_rows(rows).withColumn("valid", F.col("is_body") & F.col("valid"))
 
 
@@ -231,10 +240,15 @@ def page_flags(checked: DataFrame) -> DataFrame:
 
 
 def page_rejections(pages: DataFrame, checked: DataFrame) -> DataFrame:
-    """Landed pages that contribute no filing rows, with the first reason that applies."""
+    """Landed pages that contribute no filing rows, with the first reason that applies.
+
+    ``checked`` must be materialised: pages are judged by their own rows and by
+    the filings that win over all pages.
+    """
     flags = page_flags(checked)
+    winners = first_filings(on_chosen_pages(checked.where("valid")), details=False)
     df = pages.select("path", "host_rank", "market", "period", "suffix", "status", F.octet_length("content").alias("n"))
-    df = df.join(flags, "path", "left")
+    df = df.join(flags, "path", "left").join(winners.select("path", F.lit(True).alias("wins")).distinct(), "path", "left")
     has_rows = F.coalesce("has_rows", F.lit(False))
     key = Window.partitionBy(*PAGE_KEY)
     df = df.withColumn("chosen", F.min(F.when(has_rows, F.col("host_rank"))).over(key))
@@ -244,6 +258,7 @@ def page_rejections(pages: DataFrame, checked: DataFrame) -> DataFrame:
         .when(~F.coalesce("has_table", F.lit(False)), F.lit("no_table"))
         .when(~has_rows, F.lit("no_rows"))
         .when(F.col("host_rank") > F.col("chosen"), F.lit("superseded"))
+        .when(F.col("wins").isNull(), F.lit("duplicate"))
     )
     return (
         df.withColumn("reason", reason)
@@ -252,10 +267,6 @@ def page_rejections(pages: DataFrame, checked: DataFrame) -> DataFrame:
     )
 
 
-def _winner_order() -> Column:
-    return F.struct("suffix", "table_idx", "row_idx")
-
-
 def row_quarantine(chosen_body: DataFrame) -> DataFrame:
     """Body rows on chosen pages that ingest drops, with the reason.
 
@@ -266,7 +277,7 @@ def row_quarantine(chosen_body: DataFrame) -> DataFrame:
     winners = (
         chosen_body.where("valid")
         .groupBy("period", "market", "code")
-        .agg(F.min_by(F.struct(*ROW_ID), _winner_order()).alias("w"))
+        .agg(F.min_by(F.struct(*ROW_ID), F.struct(*FIRST)).alias("w"))
         .select("period", "market", "code", F.col("w.path").alias("w_path"),
                 F.col("w.table_idx").alias("w_table"), F.col("w.row_idx").alias("w_row"))
     )
@@ -287,13 +298,13 @@ def row_quarantine(chosen_body: DataFrame) -> DataFrame:
 
 
 def duplicate_filings(chosen_body: DataFrame) -> DataFrame:
-    """Companies filed more than once for a month and market, with the kept figure."""
+    """Companies filed more than once for a month and market, with the first figure by suffix, table and row."""
     return (
         chosen_body.where("valid")
         .groupBy("period", "market", "code")
         .agg(
             F.count(F.lit(1)).alias("copies"),
-            F.min_by("revenue", _winner_order()).alias("kept_revenue"),
+            F.min_by("revenue", F.struct("suffix", "table_idx", "row_idx")).alias("kept_revenue"),
             F.count_distinct("revenue").alias("distinct_values"),
         )
         .where(F.col("copies") >= 2)

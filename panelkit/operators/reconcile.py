@@ -56,3 +56,23 @@ def upsert_panel(existing: DataFrame, new_rows: DataFrame, key=("date", "code"))
     new_rows = new_rows.select(*STORE_COLUMNS)
     kept = existing.select(*STORE_COLUMNS).join(new_rows.select(*key), list(key), "left_anti")
     return kept.unionByName(new_rows)
+
+
+def panel_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The ``(date, code)`` rows in which two panels differ, with ``change`` and ``old_revenue``.
+
+    ``change`` is ``added`` or ``removed`` for a row that only one of them has,
+    ``revised`` if the revenue differs, else ``relabelled``.  All other columns
+    hold the values of ``after`` (of a removed row, only its date and code).
+    """
+    values = [c for c in STORE_COLUMNS if c not in ("date", "code")]
+    old = before.select("date", "code", F.struct(*values).alias("old"))
+    new = after.select("date", "code", F.struct(*values).alias("new"))
+    change = (
+        F.when(F.col("old").isNull(), "added")
+        .when(F.col("new").isNull(), "removed")
+        .when(~F.col("old.revenue").eqNullSafe(F.col("new.revenue")), "revised")
+        .when(~F.col("old").eqNullSafe(F.col("new")), "relabelled")
+    )
+    both = old.join(new, ["date", "code"], "full").withColumn("change", change).where(F.col("change").isNotNull())
+    return both.select("date", "code", "change", F.col("old.revenue").alias("old_revenue"), *[F.col("new")[c].alias(c) for c in values])

@@ -36,8 +36,8 @@ def filing_table_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
                        F.col("all_th").alias("is_header"), "header_rows", "cells")
 
 
-def ingest_filings(pages: DataFrame) -> DataFrame:
-    return Fi.ingest_pages(pages)
+def ingest_filings(pages: DataFrame, details: bool = False) -> DataFrame:
+    return Fi.ingest_pages(pages, details)
 
 
 def ingest_filing_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,13 +47,13 @@ def ingest_filing_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def filing_details(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest keeping every reported column, typed."""
-    return Fi.filing_details(ingest_filings(pages_of(spark, tables_dir)))
+    return Fi.filing_details(ingest_filings(pages_of(spark, tables_dir), details=True))
 
 
 def page_rejections(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pages that contribute no filing rows, with a reason; written to a quarantine folder."""
     pages = pages_of(spark, tables_dir)
-    rejected = Fi.page_rejections(pages, Fi.checked_rows(pages))
+    rejected = Fi.page_rejections(pages, _pinned(Fi.checked_rows(pages)))
     path = run_dir(spark, "page_rejections", out_dir, tables_dir) + "/quarantine"
     write_table(rejected, path)
     return spark.read.parquet(path)
@@ -116,7 +116,7 @@ def revision_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reported_growth_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reported YoY on the pages against YoY recomputed from the stored panel."""
-    details = Fi.filing_details(ingest_filings(pages_of(spark, tables_dir))).where(F.col("yoy_pct").isNotNull())
+    details = Fi.filing_details(ingest_filings(pages_of(spark, tables_dir), details=True)).where(F.col("yoy_pct").isNotNull())
     details = details.select(
         month_text("period").alias("date"),
         month_text(F.add_months("period", -12)).alias("prev_date"),

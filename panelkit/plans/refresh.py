@@ -4,8 +4,8 @@ By default a refresh reads the ``revenue_store`` table of the tables folder
 and writes the refreshed store (Parquet by year, sorted by code and date),
 a CSV copy and a one-row summary into its job folder; the inputs are never
 modified, so a rerun with the same inputs writes the same store.  With
-``store_path`` the store at that path is refreshed in place instead, and
-only the year partitions holding new rows are rewritten.
+``store_path`` the store at that path gets a new version instead, for which
+only the years that receive new rows are read, checked and written.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from panelkit.functions.calendar import reporting_cutoff
 from panelkit.functions.columns import month_text
 from panelkit.operators import filings as Fi
 from panelkit.operators.periods import missing_entity_periods, missing_periods
-from panelkit.operators.quality import StoreValidationError, validate_store
 from panelkit.operators.reconcile import (
     STORE_COLUMNS,
     enrich_entities,
@@ -28,8 +27,9 @@ from panelkit.operators.reconcile import (
 )
 from panelkit.operators.reports import panel_summary
 from panelkit.plans.api_ingest import ingest_api
-from panelkit.sources.catalog import path_exists, read_store, read_table, table_path
-from panelkit.sources.sinks import export_csv, materialise, write_store, write_table
+from panelkit.sources.catalog import path_exists, read_table, table_path
+from panelkit.sources.sinks import export_csv, materialise, write_table
+from panelkit.sources.versions import VersionedStore, read_store
 from panelkit.sources.workspace import run_dir
 
 DEFAULT_AS_OF = "2026-07-09"
@@ -67,29 +67,21 @@ def page_rows(spark: SparkSession, tables_dir: str, months: DataFrame | None = N
 
 def finish(spark: SparkSession, store: DataFrame, new_rows: DataFrame, had_store: bool, work: str,
            store_path: str | None) -> DataFrame:
-    """Merge, validate, save by year with a CSV copy and a summary; return the saved store.
+    """Merge the new rows into the store, save a CSV copy and a summary; return the saved store.
 
-    New rows and the merged store are each checkpointed once, so ingest
-    runs a single time however many checks and sinks follow.  In place
-    (``store_path`` given and present) only the years of the new rows are
-    rewritten.
+    New rows are checkpointed once, so ingest runs a single time however many
+    checks and sinks follow.  A store that has no versions yet (the given
+    table, or a plain one at ``store_path``) is merged into the first one.
     """
     new_rows = materialise(new_rows)
     if not had_store and new_rows.isEmpty():
         raise NoDataError("no stored panel and no new rows from any source")
-    merged = materialise(upsert_panel(store, new_rows))
-    problems = validate_store(merged)
-    if not problems.isEmpty():
-        raise StoreValidationError(f"refreshed panel has problems: {[r.asDict() for r in problems.limit(5).collect()]}")
-    in_place = bool(store_path) and had_store
-    store_path = store_path or work + "/store"
-    if in_place:
-        years = new_rows.select(F.substring("date", 1, 4).alias("y")).distinct()
-        changed = merged.join(years, F.substring(merged["date"], 1, 4) == years["y"], "left_semi")
-        write_store(changed, store_path, touched_only=True, materialised=True)
+    target = VersionedStore(spark, store_path or work + "/store")
+    if target.version():
+        target.upsert(new_rows)
     else:
-        write_store(merged, store_path, materialised=True)
-    saved = read_store(spark, store_path)
+        target.start(upsert_panel(store, new_rows))
+    saved = target.read()
     export_csv(saved, work + "/csv")
     write_table(panel_summary(saved).coalesce(1), work + "/summary")
     return saved
@@ -157,23 +149,14 @@ def refresh_store_all_companies(spark: SparkSession, tables_dir: str, as_of: str
                    store_path)
 
 
-def refresh_store_entity_gaps(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,
-                              start: str = DEFAULT_START, out_dir: str | None = None,
-                              store_path: str | None = None) -> DataFrame:
-    """Refresh by company-month: fill late filers and newly watched companies.
-
-    Targets are the watched ``(date, code)`` pairs the store lacks; pages
-    supply them first and the API fills the targets pages do not cover.
-    Existing rows are never changed.  With ``store_path`` only the year
-    partitions that receive new rows are rewritten; otherwise the result is
-    a new store built from the given one.
-    """
-    work = run_dir(spark, "refresh_store_entity_gaps", out_dir, tables_dir)
+def refresh_entity_gaps(spark: SparkSession, tables_dir: str, watch: DataFrame, as_of: str, start: str, work: str,
+                        store_path: str | None) -> DataFrame:
+    """Fill the company-months that the store lacks for the companies of ``watch`` (one row per code)."""
     store, had_store = current_store(spark, tables_dir, store_path)
     cutoff = reporting_cutoff(as_of)
-    watch = watchlist_dimension(read_table(spark, tables_dir, "watchlist"))
     targets = missing_entity_periods(store, watch.select("code"), start, cutoff)
-    from_pages = page_rows(spark, tables_dir, targets).join(targets, ["date", "code"], "left_semi")
+    # Used twice, so the pages are parsed once.
+    from_pages = materialise(page_rows(spark, tables_dir, targets).join(targets, ["date", "code"], "left_semi"))
     rest = targets.join(from_pages.select("date", "code"), ["date", "code"], "left_anti")
     from_api = ingest_api(read_table(spark, tables_dir, "api_responses"), watch, cutoff).join(
         rest, ["date", "code"], "left_semi"
@@ -181,3 +164,18 @@ def refresh_store_entity_gaps(spark: SparkSession, tables_dir: str, as_of: str =
     candidates = from_pages.unionByName(from_api.select(*from_pages.columns))
     new_rows = enrich_entities(candidates, watch).select(*STORE_COLUMNS)
     return finish(spark, store, new_rows, had_store, work, store_path)
+
+
+def refresh_store_entity_gaps(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,
+                              start: str = DEFAULT_START, out_dir: str | None = None,
+                              store_path: str | None = None) -> DataFrame:
+    """Refresh by company-month: fill late filers and newly watched companies.
+
+    Targets are the watched ``(date, code)`` pairs the store lacks; pages
+    supply them first and the API fills the targets pages do not cover.
+    Existing rows are never changed.  With ``store_path`` that store gets a
+    new version; otherwise the result is a new store built from the given one.
+    """
+    watch = watchlist_dimension(read_table(spark, tables_dir, "watchlist"))
+    work = run_dir(spark, "refresh_store_entity_gaps", out_dir, tables_dir)
+    return refresh_entity_gaps(spark, tables_dir, watch, as_of, start, work, store_path)

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from panelkit.operators import metrics as M
 from panelkit.operators import reports as R
-from panelkit.sources.catalog import read_store, read_table
+from panelkit.sources.catalog import read_table
 from panelkit.sources.sinks import write_json_lines, write_table
+from panelkit.sources.versions import read_store
 from panelkit.sources.workspace import run_dir
 
 

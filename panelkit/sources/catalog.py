@@ -28,6 +28,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def complete_folders(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the numbered folders below ``path`` that Spark finished writing."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in fs.listStatus(jpath)] if fs.exists(jpath) else []
+    return sorted(int(n) for n in names if n.isdigit() and path_exists(spark, f"{path}/{n}/_SUCCESS"))
+
+
 def read_table(spark: SparkSession, root: str, name: str, missing_ok: bool = False) -> DataFrame:
     """Read table ``name`` from ``root`` with its declared schema.
 
@@ -46,16 +55,6 @@ def read_table(spark: SparkSession, root: str, name: str, missing_ok: bool = Fal
         raise MissingTableError(f"table {name!r} unreadable at {path}: {exc}") from exc
 
 
-def read_store(spark: SparkSession, path: str, missing_ok: bool = False) -> DataFrame:
-    """Read a stored revenue panel from its own path (file or year-partitioned folder)."""
-    if not path_exists(spark, path):
-        if missing_ok:
-            return spark.createDataFrame([], schemas.REVENUE_STORE)
-        raise MissingTableError(f"revenue store not found at {path}")
-    df = spark.read.parquet(path)
-    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schemas.REVENUE_STORE])
-
-
 def stream_path(root: str, name: str) -> str:
     """Glob path for a streaming read of one table; works for a file or a folder."""
     return f"{root.rstrip('/')}/{name}[.]parquet"

@@ -15,7 +15,7 @@ import html
 import re
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 
 # The label of the company-code column; its presence picks the page encoding.
 KEY_LABEL = "公司代號"
@@ -149,44 +149,38 @@ def _grid(table: _Table) -> list[tuple[list[str | None], bool]]:
     return out
 
 
-def page_table_rows(content: bytes) -> Iterator[tuple[int, int, bool, int, list[str | None]]]:
-    """``(table_idx, row_idx, all_th, header_rows, cells)`` for every table row of a page.
+def page_tables(content: bytes) -> list[tuple[int, list[tuple[bool, list[str | None]]]]]:
+    """``(header_rows, rows)`` of every table of a page; a row is ``(all_th, cells)``.
 
     ``header_rows`` is the number of leading rows of the table that consist
     only of ``th`` cells (or sit in ``<thead>``).
     """
-    for t_idx, table in enumerate(_tables(decode_page(content))):
-        rows = _grid(table)
-        lead = 0
-        while lead < len(rows) and rows[lead][1]:
-            lead += 1
-        for r_idx, (cells, all_th) in enumerate(rows):
-            yield t_idx, r_idx, all_th, lead, cells
+    out = []
+    for table in _tables(decode_page(content)):
+        rows = [(all_th, cells) for cells, all_th in _grid(table)]
+        lead = next((i for i, (all_th, _) in enumerate(rows) if not all_th), len(rows))
+        out.append((lead, rows))
+    return out
 
 
-PASS_THROUGH = ["path", "host_rank", "market", "period", "suffix"]
-OUTPUT_COLUMNS = [*PASS_THROUGH, "table_idx", "row_idx", "all_th", "header_rows", "cells"]
+# Table rows held before they are handed back: a batch of many large pages
+# comes back in pieces, so a task's Python memory stays bounded.
+ROWS_PER_BATCH = 50_000
 
-# Output rows per yielded frame: an input batch of many large pages is
-# handed back in pieces, so a task's Python memory stays bounded.
-ROWS_PER_FRAME = 50_000
+TABLES = pa.list_(pa.struct([
+    ("header_rows", pa.int32()),
+    ("rows", pa.list_(pa.struct([("all_th", pa.bool_()), ("cells", pa.list_(pa.string()))]))),
+]))
 
 
-def expand_pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """``mapInPandas`` body: pages in, one output row per HTML table row."""
-    out: dict[str, list] = {c: [] for c in OUTPUT_COLUMNS}
+def expand_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``mapInArrow`` body: pages in, the same pages with their ``tables`` in place of ``content``."""
     for pages in batches:
-        for rec in pages.itertuples(index=False):
-            for t_idx, r_idx, all_th, lead, cells in page_table_rows(bytes(rec.content)):
-                for c in PASS_THROUGH:
-                    out[c].append(getattr(rec, c))
-                out["table_idx"].append(t_idx)
-                out["row_idx"].append(r_idx)
-                out["all_th"].append(all_th)
-                out["header_rows"].append(lead)
-                out["cells"].append(cells)
-            if len(out["cells"]) >= ROWS_PER_FRAME:
-                yield pd.DataFrame(out)
-                out = {c: [] for c in OUTPUT_COLUMNS}
-    if out["cells"]:
-        yield pd.DataFrame(out)
+        tables, rows, first = [], 0, 0
+        for last, content in enumerate(pages["content"], 1):
+            tables.append(page_tables(content.as_py()))
+            rows += sum(len(t[1]) for t in tables[-1])
+            if rows >= ROWS_PER_BATCH or last == len(pages):
+                part = pages.slice(first, last - first).drop_columns(["content"])
+                yield part.append_column("tables", pa.array(tables, TABLES))
+                tables, rows, first = [], 0, last

@@ -11,27 +11,25 @@ from pyspark.sql import functions as F
 
 from panelkit.sources import schemas
 
-#: ``<market>/<name>_<year>_<month>_<suffix>.html``, the year counted from 1911.
-PAGE_FILE = r"/([^/]+)/[^/]*_([0-9]{1,3})_(0?[1-9]|1[0-2])_([0-9]{1,4})\.html\z"
+#: ``<market>/rev_<year>_<month>_<suffix>.html``, the year counted from 1911 and no number padded.
+PAGE_FILE = r"/([^/]+)/rev_([1-9][0-9]{0,2})_([1-9]|1[0-2])_(0|[1-9][0-9]{0,3})\.html\z"
 YEAR_ZERO = 1911
 FETCHED = 200
 
 WATCHLIST_FILE = "companies array<struct<code: string, market: string, name_zh: string, name_ko: string, sector: string>>"
 
 
-def read_page_files(spark: SparkSession, folder: str, hosts: DataFrame) -> DataFrame:
-    """The pages below ``folder``, as rows of the ``filing_pages`` table.
+FILES = "path string, modificationTime timestamp, length long, content binary"
 
-    Files lie under the name of the host they came from, in the host's own
-    folders: ``<folder>/<host>/.../<market>/<name>_<year>_<month>_<suffix>.html``.
-    ``hosts`` is the ``mirror_hosts`` table.  Only fetched pages are saved, so
-    every status is 200; ``fetched_at`` is the file's modification time.
-    Files with other names or of other hosts are no filing pages and are left out.
-    """
+
+def _root(spark: SparkSession, folder: str) -> str:
+    """The folder as the paths of its files name it."""
     root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    root = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(root).toString()
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.html").load(folder)
-    files = files.withColumn("below", F.expr(f"substring(path, {len(root.rstrip('/')) + 2})")).where(F.col("below").rlike(PAGE_FILE))
+    return root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(root).toString().rstrip("/")
+
+
+def _pages(files: DataFrame, root: str, hosts: DataFrame) -> DataFrame:
+    files = files.withColumn("below", F.expr(f"substring(path, {len(root) + 2})")).where(F.col("below").rlike(PAGE_FILE))
     named = hosts.select("host_rank", "host", F.regexp_replace("host", r"\A[a-z]+://", "").alias("name"))
 
     def part(group: int) -> F.Column:
@@ -49,6 +47,27 @@ def read_page_files(spark: SparkSession, folder: str, hosts: DataFrame) -> DataF
     )
 
 
+def read_page_files(spark: SparkSession, folder: str, hosts: DataFrame) -> DataFrame:
+    """The pages below ``folder``, as rows of the ``filing_pages`` table.
+
+    Files lie under the name of the host they came from, in the host's own
+    folders: ``<folder>/<host>/.../<market>/rev_<year>_<month>_<suffix>.html``.
+    ``hosts`` is the ``mirror_hosts`` table.  Only fetched pages are saved, so
+    every status is 200; ``fetched_at`` is the file's modification time.
+    Files with other names or of other hosts are no filing pages and are left out.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.html").load(folder)
+    return _pages(files, _root(spark, folder), hosts)
+
+
+def stream_page_files(spark: SparkSession, folder: str, hosts: DataFrame, max_files: int | None = None) -> DataFrame:
+    """The same rows as a stream of files: each run gets those that landed since the last."""
+    reader = spark.readStream.format("binaryFile").schema(FILES).option("recursiveFileLookup", True).option("pathGlobFilter", "*.html")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return _pages(reader.load(folder), _root(spark, folder), hosts)
+
+
 def read_watchlist_file(spark: SparkSession, path: str) -> DataFrame:
     """The ``companies`` of a watchlist JSON file, numbered from 1 in file order.
 

@@ -20,26 +20,11 @@ def materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def write_store(panel: DataFrame, path: str, touched_only: bool = False, materialised: bool = False) -> None:
-    """Save a revenue panel as Parquet partitioned by year, sorted by code and date.
-
-    With ``touched_only`` only the year partitions present in ``panel`` are
-    replaced (dynamic partition overwrite); the rest of the store stays as
-    it is.  The panel is materialised first (unless the caller already did),
-    so it may be derived from the store it replaces.
-    """
-    out = panel if materialised else materialise(panel)
-    out = out.withColumn("year", F.substring("date", 1, 4))
+def write_store(panel: DataFrame, path: str) -> None:
+    """Save a revenue panel as Parquet partitioned by year, sorted by code and date."""
+    out = panel.withColumn("year", F.substring("date", 1, 4))
     # Small years share a task and a large one is split over as many as its size needs.
-    writer = (
-        out.hint("rebalance", "year")
-        .sortWithinPartitions("code", "date")
-        .write.mode("overwrite")
-        .partitionBy("year")
-    )
-    if touched_only:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    out.hint("rebalance", "year").sortWithinPartitions("code", "date").write.mode("overwrite").partitionBy("year").parquet(path)
 
 
 def export_csv(panel: DataFrame, path: str, bom: bool = True) -> None:

@@ -62,6 +62,18 @@ def job_dir(spark: SparkSession, job: str, out_dir: str | None = None, inputs: s
     return f"{shared_dir(spark)}/panelkit/{job}/{tag}"
 
 
+def stream_dir(spark: SparkSession, job: str, out_dir: str | None = None, inputs: str | None = None) -> str:
+    """Folder of a stream's progress and tables, which a later session must find again.
+
+    A folder set with ``setCheckpointDir`` differs from session to session, so on a
+    cluster ``out_dir`` or ``spark.checkpoint.dir`` is required.
+    """
+    lasting = out_dir or spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.master.startswith("local")
+    if not lasting:
+        raise NoSharedFolderError("a stream needs spark.checkpoint.dir or an explicit output folder, or it would start anew in each session")
+    return job_dir(spark, job, out_dir, inputs)
+
+
 def run_dir(spark: SparkSession, job: str, out_dir: str | None = None, inputs: str | None = None) -> str:
     """Folder for one run of a batch job: ``out_dir``, else a new folder under :func:`job_dir`.
 

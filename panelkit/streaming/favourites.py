@@ -35,7 +35,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from panelkit.operators.favourites import deciding_events
 from panelkit.sources.catalog import path_exists, read_table_stream
-from panelkit.sources.workspace import ensure_checkpoint_dir, job_dir
+from panelkit.sources.workspace import ensure_checkpoint_dir, stream_dir
 from panelkit.streaming.common import bucket_of, read_partitions, run_stream, touched, upsert_partitions
 
 STATE = StructType([
@@ -115,7 +115,7 @@ def run_favourites_stream(spark: SparkSession, tables_dir: str, job: str, out_di
     The query's progress reports the id dedupe: ``numRowsUpdated`` of its
     state operator counts the new ids a batch added.
     """
-    state = FavouriteState(job_dir(spark, job, out_dir, tables_dir))
+    state = FavouriteState(stream_dir(spark, job, out_dir, tables_dir))
     events = read_table_stream(spark, tables_dir, "favourite_events", max_files=max_files)
     events = events.where(F.col("code").isNotNull()).dropDuplicates(["event_id"])
     query = run_stream(events, state.absorb, state.checkpoint, job)

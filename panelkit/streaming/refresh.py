@@ -13,10 +13,11 @@ rows:
   ``otc`` row kept when a code is on two markets; touched months are
   replaced;
 * ``store``: the starting store upserted with the page rows of watched
-  companies up to the cutoff (the page row wins), by year.  It is settled
+  companies up to the cutoff (the page row wins).  It is settled
   after the stream has caught up, also when nothing new landed, so a
   month filed before its cutoff and a company watched later still get in.
-  Only years whose rows changed are replaced.
+  Its first version is the starting store; each run that changes anything
+  adds one (:mod:`panelkit.sources.versions`).
 
 The API source is not used.  Late filings and revisions are applied.
 """
@@ -29,56 +30,70 @@ from pyspark.sql import functions as F
 from panelkit.functions.calendar import reporting_cutoff
 from panelkit.functions.columns import month_text
 from panelkit.operators import filings as Fi
-from panelkit.operators.reconcile import STORE_COLUMNS, enrich_entities, filter_watched, prefer_otc, upsert_panel
-from panelkit.operators.reconcile import watchlist_dimension
+from panelkit.operators.reconcile import STORE_COLUMNS, enrich_entities, filter_watched, panel_changes, prefer_otc
+from panelkit.operators.reconcile import upsert_panel, watchlist_dimension
 from panelkit.sources import schemas
-from panelkit.sources.catalog import path_exists, read_store, read_table, read_table_stream
-from panelkit.sources.sinks import materialise, write_store
+from panelkit.sources.catalog import path_exists, read_table, read_table_stream
+from panelkit.sources.landed_files import stream_page_files
+from panelkit.sources.sinks import materialise
+from panelkit.sources.versions import VersionedStore
+from panelkit.sources.workspace import stream_dir
 from panelkit.streaming.common import run_stream, upsert_partitions
-from panelkit.sources.workspace import job_dir
+from panelkit.streaming.metrics import OUTPUT_COLUMNS, follow_store
 
 DEFAULT_AS_OF = "2026-07-09"
 
 
+class PageArchive:
+    """The valid filing rows of absorbed pages, by month and batch."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark, self.path = spark, path
+        nothing = spark.createDataFrame([], schemas.FILING_PAGES)
+        self.schema = self._rows(nothing, 0).schema
+
+    @staticmethod
+    def _rows(pages: DataFrame, batch_id: int) -> DataFrame:
+        keys = {"month": month_text("period"), "batch": F.lit(batch_id).cast("long")}
+        return Fi.filing_rows(pages).where("valid").withColumns(keys)
+
+    def add(self, pages: DataFrame, batch_id: int) -> list[str]:
+        """Parse the pages of one batch; returns the months they hold rows for."""
+        writer = self._rows(pages, batch_id).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("month", "batch").parquet(self.path)
+        mine = self.spark.read.schema(self.schema).parquet(self.path).where(F.col("batch") == batch_id)
+        return [r[0] for r in mine.select("month").distinct().collect()]
+
+    def filings(self, months: list[str] | None = None) -> DataFrame:
+        """One filing per company, month and market, decided over all absorbed pages (of ``months``)."""
+        if not path_exists(self.spark, self.path):
+            return Fi.first_filings(Fi.on_chosen_pages(self.spark.createDataFrame([], self.schema)))
+        rows = self.spark.read.schema(self.schema).parquet(self.path)
+        return Fi.first_filings(Fi.on_chosen_pages(rows if months is None else rows.where(F.col("month").isin(months))))
+
+
 class RefreshState:
     def __init__(self, spark: SparkSession, tables_dir: str, base: str, as_of: str):
         self.spark = spark
         self.tables_dir = tables_dir
-        self.base = base.rstrip("/")
-        self.checkpoint = self.base + "/checkpoint"
-        self.parsed_rows = self.base + "/parsed_rows"
-        self.page_rows = self.base + "/page_rows"
-        self.store = self.base + "/store"
-        self.start_store = self.base + "/start_store"
+        base = base.rstrip("/")
+        self.checkpoint = base + "/checkpoint"
+        self.archive = PageArchive(spark, base + "/parsed_rows")
+        self.page_rows = base + "/page_rows"
+        self.store = VersionedStore(spark, base + "/store")
+        self.metrics = base + "/metrics"
         self.cutoff = reporting_cutoff(as_of)
 
-    def prepare(self) -> None:
-        """Keep a copy of the starting store so every batch can rebuild touched years from it."""
-        if not path_exists(self.spark, self.start_store):
-            start = read_table(self.spark, self.tables_dir, "revenue_store", missing_ok=True)
-            write_store(start, self.start_store)
-        if not path_exists(self.spark, self.store):
-            write_store(read_store(self.spark, self.start_store), self.store)
-
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        parsed = Fi.filing_rows(batch).where("valid").withColumns(
-            {"month": month_text("period"), "batch": F.lit(batch_id).cast("long")}
-        )
-        parsed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "month", "batch"
-        ).parquet(self.parsed_rows)
-        # The months a batch touches: at most the number of months landed in it.
-        mine = spark.read.schema(parsed.schema).parquet(self.parsed_rows).where(F.col("batch") == batch_id)
-        month_keys = [r[0] for r in mine.select("month").distinct().collect()]
-        if not month_keys:
+        months = self.archive.add(batch, batch_id)  # at most the months landed in the batch
+        if not months:
             return
-        landed = spark.read.schema(parsed.schema).parquet(self.parsed_rows).where(F.col("month").isin(month_keys))
-        rows = Fi.first_filings(Fi.on_chosen_pages(landed)).select(
+        rows = self.archive.filings(months).select(
             month_text("period").alias("date"), "code", "name_zh", "market", "revenue",
             F.lit(None).cast("string").alias("name_ko"), F.lit(None).cast("string").alias("sector"),
         )
-        upsert_partitions(spark, self.page_rows, "date", _mark_months(spark, prefer_otc(rows).select(*STORE_COLUMNS), month_keys))
+        upsert_partitions(spark, self.page_rows, "date", _mark_months(spark, prefer_otc(rows).select(*STORE_COLUMNS), months))
 
     def settle(self) -> None:
         """Bring the store in line with all absorbed pages, the cutoff and the watchlist."""
@@ -89,16 +104,15 @@ class RefreshState:
         pages = spark.read.schema(schemas.REVENUE_STORE).parquet(self.page_rows)
         pages = pages.where(F.col("code").isNotNull() & (F.col("date") <= self.cutoff)).drop("name_ko", "sector")
         pages = enrich_entities(filter_watched(pages, watch), watch).select(*STORE_COLUMNS)
-        merged = materialise(upsert_panel(read_store(spark, self.start_store), pages).select(*STORE_COLUMNS))
-        new, old = _year_marks(merged), _year_marks(read_store(spark, self.store))
-        changed = new.join(old, ["year", "rows", "mark"], "left_anti").select("year")
-        write_store(merged.join(changed, F.substring("date", 1, 4) == changed["year"], "left_semi"), self.store, touched_only=True)
-
+        self.store.replace(materialise(upsert_panel(self.store.read(version=1), pages)))
 
-def _year_marks(store: DataFrame) -> DataFrame:
-    """One row per year with its row count and a checksum of its rows."""
-    mark = F.sum(F.xxhash64(*STORE_COLUMNS).cast("decimal(38,0)")).alias("mark")
-    return store.groupBy(F.substring("date", 1, 4).alias("year")).agg(F.count("*").alias("rows"), mark)
+    def run(self, max_files: int | None = None) -> VersionedStore:
+        """Absorb the pages landed since the last run; returns the store."""
+        self.store.start(read_table(self.spark, self.tables_dir, "revenue_store", missing_ok=True))
+        pages = read_table_stream(self.spark, self.tables_dir, "filing_pages", max_files=max_files)
+        run_stream(pages, self.absorb, self.checkpoint, "refresh_store_stream")
+        self.settle()
+        return self.store
 
 
 def _mark_months(spark: SparkSession, rows: DataFrame, months: list[str]) -> DataFrame:
@@ -113,9 +127,38 @@ def _mark_months(spark: SparkSession, rows: DataFrame, months: list[str]) -> Dat
 def refresh_store_stream(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,
                          out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
     """Absorb landed filing pages into the store and return the refreshed store."""
-    state = RefreshState(spark, tables_dir, job_dir(spark, "refresh_store_stream", out_dir, tables_dir), as_of)
-    state.prepare()
-    pages = read_table_stream(spark, tables_dir, "filing_pages", max_files=max_files)
-    run_stream(pages, state.absorb, state.checkpoint, "refresh_store_stream")
-    state.settle()
-    return read_store(spark, state.store)
+    base = stream_dir(spark, "refresh_store_stream", out_dir, tables_dir)
+    return RefreshState(spark, tables_dir, base, as_of).run(max_files).read()
+
+
+def publish_store_version(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,
+                          out_dir: str | None = None, since: int = 1) -> DataFrame:
+    """Refresh the store as a new version and return the company-months that differ from version ``since``.
+
+    Version 1 is the store that the first run started from.  Later jobs read
+    the list to recompute only what changed.
+    """
+    base = stream_dir(spark, "publish_store_version", out_dir, tables_dir)
+    store = RefreshState(spark, tables_dir, base, as_of).run()
+    return panel_changes(store.read(version=since), store.read())
+
+
+def monthly_update_stream(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,
+                          out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
+    """The recurring run: absorb landed pages into the store, then recompute the metrics of the companies it changed."""
+    state = RefreshState(spark, tables_dir, stream_dir(spark, "monthly_update_stream", out_dir, tables_dir), as_of)
+    return follow_store(state.run(max_files), state.metrics).select(*OUTPUT_COLUMNS)
+
+
+def ingest_landed_files(spark: SparkSession, folder: str, hosts: DataFrame, out_dir: str | None = None,
+                        max_files: int | None = None) -> DataFrame:
+    """Filing rows of all page files below ``folder``; each run parses only files that landed since the last.
+
+    ``hosts`` is the ``mirror_hosts`` table;
+    :func:`panelkit.sources.landed_files.read_page_files` describes the file names.
+    """
+    base = stream_dir(spark, "ingest_landed_files", out_dir, folder)
+    archive = PageArchive(spark, base + "/parsed_rows")
+    files = stream_page_files(spark, folder, hosts, max_files)
+    run_stream(files, lambda batch, number: archive.add(batch, number) and None, base + "/checkpoint", "ingest_landed_files")
+    return archive.filings().select(*Fi.INGEST_COLUMNS)

@@ -8,7 +8,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-import pandas as pd
+import pyarrow as pa
 import pytest
 
 from panelkit.plans import filing_ingest as J
@@ -154,25 +154,31 @@ def test_table_rows_expand_spans(spark, folder):
     assert head[1] == ["公司代號", "公司名稱", *P.LABELS[2:10], "備註"]
 
 
-def test_parsed_rows_come_back_in_bounded_frames(monkeypatch):
-    """Rows split over several frames are the same rows, in order, as one frame holds."""
-    period = dt.date(2024, 3, 1)
-    pages = pd.DataFrame(
-        {
-            "path": [f"p{i}" for i in range(3)],
-            "host_rank": [1, 1, 2],
-            "market": ["sii", "otc", "sii"],
-            "period": [period] * 3,
-            "suffix": [0, 1, 0],
-            "content": [P.page([P.table(P.one_row_header(), [[f"{1100 + i * 10 + j}", "甲", "1,000"] for j in range(7)])])
-                        for i in range(3)],
-        }
-    )
-    whole = pd.concat(list(html_tables.expand_pages(iter([pages]))), ignore_index=True)
-    monkeypatch.setattr(html_tables, "ROWS_PER_FRAME", 5)
-    frames = list(html_tables.expand_pages(iter([pages.iloc[:2], pages.iloc[2:]])))
-    assert len(frames) > 1 and all(len(f) <= 5 + 8 for f in frames)
-    pieces = pd.concat(frames, ignore_index=True)
-    assert len(whole) == 24
-    assert pieces.drop(columns="cells").equals(whole.drop(columns="cells"))
-    assert [list(c) for c in pieces["cells"]] == [list(c) for c in whole["cells"]]
+def test_parsed_pages_come_back_in_bounded_batches(monkeypatch):
+    """Pages split over several batches are the same pages, in order, as one batch holds."""
+    rows = [[f"{1100 + i}", "甲", "1,000"] for i in range(7)]
+    content = [P.page([P.table(P.one_row_header(), rows[: n + 1])]) for n in range(4)]
+    pages = pa.RecordBatch.from_pydict({"path": [f"p{i}" for i in range(4)], "content": content})
+    (whole,) = html_tables.expand_pages(iter([pages]))
+    monkeypatch.setattr(html_tables, "ROWS_PER_BATCH", 5)
+    parts = list(html_tables.expand_pages(iter([pages, pages.slice(0, 0)])))
+    assert [len(p) for p in parts] == [2, 2]
+    assert pa.Table.from_batches(parts).to_pylist() == whole.to_pylist()
+    assert [len(p["tables"][0]["rows"]) for p in whole.to_pylist()] == [2, 3, 4, 5]
+
+
+def test_first_by_host_names_and_duplicate_pages(spark, scratch):
+    """The primary host's foreign issuers win over the mirror's domestic page, and names hold single spaces."""
+    name = " 甲  乙<br>丙\u3000\u3000丁 戊 "
+    P.write_pages(scratch, [
+        dict(host_rank=2, market="sii", period=JAN, suffix=0, status=200, content=P.page([P.table(P.one_row_header(), [["1101", "鏡", "5"]])])),
+        dict(host_rank=1, market="sii", period=JAN, suffix=1, status=200, content=P.page([P.table(P.one_row_header(), [["1101", name, "7"]])])),
+    ])
+    (row,) = J.ingest_filing_pages(spark, scratch).collect()
+    assert (row.host_rank, row.suffix, row.revenue, row.name_zh) == (1, 1, Decimal("7.000"), "甲 乙 丙 丁 戊")
+    assert J.filing_details(spark, scratch).first().name_zh == row.name_zh
+    got = _rows(J.page_rejections(spark, scratch, out_dir=scratch + "/out"), ["host_rank", "suffix", "reason"])
+    assert got == [(2, 0, "duplicate")]
+    (lost,) = J.filing_row_quarantine(spark, scratch, out_dir=scratch + "/rows").collect()
+    assert (lost.revenue_text, lost.reason) == ("5", "duplicate")
+    assert J.duplicate_filings(spark, scratch).first().kept_revenue == Decimal("5.000")  # by suffix alone

@@ -30,10 +30,18 @@ def test_latest_month_is_a_scalar_subquery(spark, tables):
 
 def test_only_the_page_parse_runs_python(spark, tables):
     text = plan(filing_ingest.ingest_filing_pages(spark, tables))
-    assert text.count("MapInPandas") == 1
+    assert text.count("MapInArrow") == 1
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
 
+def test_page_ingest_shuffles_once(spark, tables):
+    text = plan(filing_ingest.ingest_filing_pages(spark, tables))
+    (keys,) = re.findall(r"Exchange hashpartitioning\(([^)]*)", text)
+    assert keys.startswith("period") and "code" not in keys
+    # Only what the result needs is shuffled.
+    assert "note_text" not in text and "content" not in text[: text.index("MapInArrow")]
+
+
 def test_pages_are_filtered_before_python(spark, tables):
     text = plan(filing_ingest.filing_table_rows(spark, tables))
     scan = text[text.index("FileScan"):]

@@ -44,7 +44,7 @@ def test_entity_gaps_follow_a_changed_store_and_leave_earlier_results(spark, scr
 
 def test_an_empty_row_and_a_bare_less_than_sign_lose_nothing():
     page = "<table><tr><th>公司代號</th><th>備註</th></tr><tr></tr><tr><td>1101</td><td>毛利<10%且<b>成長</b></td></tr></table>"
-    rows = [(head, cells) for _, _, _, head, cells in html_tables.page_table_rows(page.encode())]
+    rows = [(head, cells) for head, rows in html_tables.page_tables(page.encode()) for _, cells in rows]
     assert rows == [(1, ["公司代號", "備註"]), (1, []), (1, ["1101", "毛利<10%且成長"])]
 
 

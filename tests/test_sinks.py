@@ -11,7 +11,7 @@ from panelkit.plans import refresh, reporting
 
 def test_store_layout_and_csv_copy(spark, tables, scratch):
     stored = refresh.refresh_store_batch(spark, tables, out_dir=scratch)
-    years = sorted(os.path.basename(p) for p in glob.glob(scratch + "/store/year=*"))
+    years = sorted(os.path.basename(p) for p in glob.glob(scratch + "/store/data/1/year=*"))
     assert years and all(len(y) == len("year=2020") for y in years)
     parts = sorted(glob.glob(scratch + "/csv/part-*.csv"))
     with open(parts[0], "rb") as f:
