@@ -348,3 +348,31 @@ def monthly_counts(filings: DataFrame) -> DataFrame:
         .select("period", "market", "companies", "prev_companies",
                 (F.col("companies") - F.col("prev_companies")).alias("change"))
     )
+
+
+def stated_figures(details: DataFrame) -> DataFrame:
+    """Earlier revenue that filings state: ``(code, period, stated_period, stated_market, restated)``.
+
+    ``details`` are filings as :func:`filing_details` gives them.  Each states
+    the revenue of the month before and of the same month a year earlier;
+    figures that are no plain number are left out.
+    """
+    def of(months: int, text: str) -> Column:
+        return F.struct(F.add_months("period", -months).alias("period"), to_amount(text).alias("restated"))
+
+    stated = details.select(
+        "code", F.col("period").alias("stated_period"), F.col("market").alias("stated_market"),
+        F.explode(F.array(of(1, "rev_prev_month"), of(12, "rev_last_year"))).alias("s"),
+    )
+    return stated.select("code", "s.period", "stated_period", "stated_market", "s.restated").where(F.col("restated").isNotNull())
+
+
+def restated_revenue(details: DataFrame) -> DataFrame:
+    """Filed revenue that a later filing of the same company states differently, one row per pair of filings.
+
+    ``details`` must be materialised: it is joined with itself.
+    """
+    filed = details.select("code", "period", "market", F.col("revenue").alias("filed"))
+    pairs = filed.join(stated_figures(details), ["code", "period"]).where(F.col("filed") != F.col("restated"))
+    diff = (F.col("restated") - F.col("filed")).cast("decimal(20,3)").alias("diff")
+    return pairs.select("code", "period", "market", "stated_period", "stated_market", "filed", "restated", diff)

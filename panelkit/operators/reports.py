@@ -14,12 +14,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit.functions.columns import growth as growth_of
+from panelkit.functions.columns import month_index
 from panelkit.functions.sectors import group_order, sector_group
 from panelkit.operators.ranking import number_rows, number_within
 
 # Display units of the dashboard: divisor of the stored thousands of NTD.
 UNITS = {"b": 1e6, "e": 1e5, "k": 1.0}
 
+# Sidebar heading of a user's favourites.
+FAVOURITES_GROUP = "★ 즐겨찾기"
+
 # Shown for a missing growth value (an en dash).
 NO_VALUE = "–"
 
@@ -279,3 +283,47 @@ def record_highs(metrics: DataFrame) -> DataFrame:
         F.col("_prev.d").alias("previous_high_date"),
         growth_of("revenue", "_prev.r").alias("margin_pct"),
     )
+
+
+def sidebar(metrics: DataFrame, favourites: DataFrame) -> DataFrame:
+    """The dashboard's company list: each user's favourites first, then the sector groups, which all users share.
+
+    ``favourites`` has ``user_id`` and ``code``.  A favourite also stays in
+    its sector group, and favourites without stored data are left out.
+    """
+    last = latest_rows(metrics, ["date", "yoy", "name_ko", "name_zh"])
+    facts = last.select(
+        "code",
+        F.coalesce(F.nullif("name_ko", F.lit("")), "name_zh").alias("name"),
+        (F.col("date") == latest_value(metrics)).alias("is_latest"),
+        F.col("yoy").alias("last_yoy"),
+    )
+    # A user has at most one row for each company, so these windows stay small.
+    user = Window.partitionBy("user_id")
+    starred = favourites.join(rank_by_size(metrics).select("code", "size_rank"), "code").select(
+        "user_id", F.lit(FAVOURITES_GROUP).alias("sector_group"), F.lit(0).alias("group_order"),
+        F.row_number().over(user.orderBy("size_rank")).alias("position"), "code", F.count("code").over(user).alias("group_size"),
+    )
+    shared = sector_groups(metrics).select(
+        F.lit(None).cast("long").alias("user_id"), "sector_group", "group_order", F.col("position").cast("int"), "code", "group_size"
+    )
+    return starred.union(shared).join(facts, "code").select(
+        "user_id", "sector_group", "group_order", "position", "code", "group_size", "name", "is_latest", "last_yoy"
+    )
+
+
+def sector_growth(panel: DataFrame) -> DataFrame:
+    """Monthly revenue of each sector group, and its growth over the companies that have both months.
+
+    A company counts in all months for the group of its latest sector.
+    ``matched`` is the number of companies with a row a year earlier; others
+    don't affect ``yoy``.
+    """
+    groups = classify_sector(panel).select("code", "sector_group")
+    year_before = Window.partitionBy("code").orderBy(month_index("date")).rangeBetween(-12, -12)
+    rows = panel.select("code", "date", "revenue", F.max("revenue").over(year_before).alias("before")).join(groups, "code")
+    matched = F.when(F.col("before").isNotNull(), F.col("revenue"))
+    return rows.groupBy("sector_group", "date").agg(
+        F.count(F.lit(1)).alias("companies"), F.sum("revenue").alias("revenue"), F.count("before").alias("matched"),
+        growth_of(F.sum(matched), F.sum("before")).alias("yoy"),
+    )

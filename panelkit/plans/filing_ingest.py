@@ -202,3 +202,8 @@ def ingest_coverage(
     out = targets.join(page_codes, "date", "left").join(api_codes, "date", "left")
     pc, ac = F.coalesce("page_codes", F.lit(0)), F.coalesce("api_codes", F.lit(0))
     return out.select("date", pc.alias("page_codes"), ac.alias("api_codes"), ((pc > 0) | (ac > 0)).alias("covered"))
+
+
+def restated_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Company-months whose filed revenue a later filing restates."""
+    return Fi.restated_revenue(_pinned(filing_details(spark, tables_dir)))

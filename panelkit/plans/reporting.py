@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from panelkit.operators import metrics as M
 from panelkit.operators import reports as R
+from panelkit.operators.favourites import current_favourites
 from panelkit.sources.catalog import read_table
 from panelkit.sources.sinks import write_json_lines, write_table
 from panelkit.sources.versions import read_store
@@ -123,6 +124,16 @@ def sector_groups(spark: SparkSession, tables_dir: str, store_path: str | None =
     return R.sector_groups(store(spark, tables_dir, store_path))
 
 
+def sidebar(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
+    """Favourites of every user and the shared sector groups, with names, freshness and growth."""
+    starred = current_favourites(read_table(spark, tables_dir, "favourite_events"))
+    return R.sidebar(metrics_of(spark, tables_dir, store_path=store_path), starred)
+
+
+def sector_growth(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
+    return R.sector_growth(store(spark, tables_dir, store_path))
+
+
 def slice_series(
     spark: SparkSession, tables_dir: str, codes: list[str] | None = None, start: str = "2024-01",
     metrics_path: str | None = None,

@@ -182,3 +182,21 @@ def test_first_by_host_names_and_duplicate_pages(spark, scratch):
     (lost,) = J.filing_row_quarantine(spark, scratch, out_dir=scratch + "/rows").collect()
     assert (lost.revenue_text, lost.reason) == ("5", "duplicate")
     assert J.duplicate_filings(spark, scratch).first().kept_revenue == Decimal("5.000")  # by suffix alone
+
+
+def test_restated_revenue(spark, scratch):
+    """A later filing restates the month before and the same month a year earlier, in any market."""
+    def filing(market, period, *row):
+        return dict(host_rank=1, market=market, period=period, suffix=0, status=200, content=P.page([P.table(P.one_row_header(), [list(row)])]))
+
+    P.write_pages(scratch, [
+        filing("sii", JAN, "1101", "甲", "100", "x", "y"), filing("otc", JAN, "1101", "甲", "101"),
+        filing("sii", FEB, "1101", "甲", "200", "1,00.5", "7"), filing("sii", dt.date(2025, 1, 1), "1101", "甲", "5", "-", "-100"),
+        filing("sii", dt.date(2025, 2, 1), "1101", "甲", "5", "5", "200.0"),
+    ])
+    cols = ["period", "market", "stated_period", "stated_market", "filed", "restated", "diff"]
+    year_later = dt.date(2025, 1, 1)
+    assert _rows(J.restated_revenue(spark, scratch), cols) == sorted(
+        (JAN, market, stated, "sii", Decimal(filed), Decimal(value), Decimal(value) - Decimal(filed))
+        for market, filed in (("sii", "100"), ("otc", "101")) for stated, value in ((FEB, "100.5"), (year_later, "-100"))
+    )
