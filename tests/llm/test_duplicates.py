@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from panelkit.llm import jobs, near_duplicates, passages
@@ -65,6 +66,35 @@ def test_classes_equal_all_pairs(spark, tables):
     assert found == _classes(pairs, texts)
 
 
+def test_bound_is_exact_without_repeats_and_links_join_what_is_similar():
+    rng, hasher = random.Random(4), word_hasher()
+    base = [f"w{i}" for i in range(60)]
+    texts = [" ".join(rng.choice(base) if rng.random() < 0.01 * (k % 9) else w for w in base) for k in range(60)]
+    texts += [t + " " + " ".join(base[:12]) * (k % 3) for k, t in enumerate(texts[:20])]  # with repeated shingles
+    exact = np.array([[near_duplicates.similarity(a, b, hasher) for b in texts] for a in texts])
+    sets = []
+    for text in texts:
+        _, items, counts = near_duplicates.shingles([text], hasher)
+        sets.append((items.astype(np.int64), counts))
+    bound = near_duplicates.most_similar([x for x, _ in sets], [c for _, c in sets])
+    np.fill_diagonal(bound, 1)  # a text is never compared with itself
+    assert (bound >= exact - 1e-5).all()
+    plain = [i for i, (_, counts) in enumerate(sets) if counts.max() == 1]
+    assert np.abs(bound - exact)[np.ix_(plain, plain)].max() < 1e-5
+    nodes, packed = np.arange(len(texts)), [x.tobytes() + c.tobytes() for x, c in sets]
+    pairs = [(a, b) for a in range(len(texts)) for b in range(a) if exact[a, b] >= 0.8]
+    links = near_duplicates.links_between(nodes, nodes, packed, 0.8)
+    assert _classes(links, nodes.tolist()) == _classes(pairs, nodes.tolist())
+    assert len(links) == len(texts) - len(set(_classes(pairs, nodes.tolist()).values()))
+    assert near_duplicates.links_between(nodes, np.zeros_like(nodes), packed, 0.8) == []
+
+
+def test_different_texts_under_one_id_are_judged_one_by_one(spark):
+    copied, own = " ".join(f"a{i}" for i in range(30)), " ".join(f"b{i}" for i in range(30))
+    docs = spark.createDataFrame([(1, copied), (2, copied + " end"), (2, own), (2, own)], "doc_id long, text string")
+    assert sorted((r.doc_id, r.text) for r in near_duplicates.drop_near_duplicates(docs).collect()) == [(1, copied), (2, own)]
+
+
 def test_odd_documents_have_defined_classes(spark):
     text = "one two three four five six seven eight"
     rows = [(1, text), (1, text), (2, text), (None, text), (3, None), (4, ""), (5, " "), (6, "one two"), (7, "ONE TWO"), (None, "x")]
@@ -73,7 +103,7 @@ def test_odd_documents_have_defined_classes(spark):
     assert found == sorted([(1, 1), (1, 1), (2, 1), (None, 1), (3, 3), (4, 3), (5, 5), (6, 6), (7, 6), (None, None)], key=str)
     kept = near_duplicates.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(str(r.doc_id) for r in kept.collect()) == ["1", "3", "5", "6", "None", "None"]
+    assert sorted(str(r.doc_id) for r in kept.collect()) == ["1", "3", "5", "6", "None"]
     assert near_duplicates.near_duplicate_classes(docs.limit(0)).count() == 0
 
 
