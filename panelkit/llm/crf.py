@@ -178,15 +178,16 @@ class Reader:
     def slabs(self, texts: Sequence[str | None]) -> Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Label probabilities slab by slab: text numbers, their word counts, the words' probabilities.
 
-        Texts of similar length share a slab.  Texts without words are left out.
+        Texts of similar length share a slab.  Texts without a letter are left out.
         """
         by_size = sorted((i for i, t in enumerate(texts) if t), key=lambda i: len(texts[i]))
         numbers: list[int] = []
         parts: list[np.ndarray] = []
         held = 0
         for last, i in enumerate(by_size, 1):
-            words = LETTERS.findall(texts[i].lower())
-            if words:
+            # The one capital letter whose small form has two characters would shift all later words.
+            words = LETTERS.findall(texts[i].replace("İ", "i").lower())
+            if words and any(map(str.isalpha, texts[i])):  # also signs such as ½ make words
                 index = self.index
                 known = np.fromiter((index.setdefault(w, len(index)) for w in words), np.int64, len(words))
                 numbers.append(i)

@@ -71,7 +71,8 @@ def language_of(tagger: WordTagger | None) -> Callable[[str], Column]:
     """A column function: text column to ``struct<lang, score>``.
 
     Null texts and texts without a letter get ``und`` with score 0, as does
-    every text when nothing could be learned.
+    every text when nothing could be learned.  Of equally likely languages the
+    first by name counts.
     """
 
     @F.arrow_udf(SCHEMA)
@@ -89,7 +90,7 @@ def certainty(texts: Sequence[str | None], reader: Reader | None) -> np.ndarray:
     When nothing could be learned, every text with letters gets 1.
     """
     if reader is None:
-        return np.array([float(bool(t and LETTERS.search(t))) for t in texts])
+        return np.array([float(any(map(str.isalpha, t or ""))) for t in texts])
     out = np.zeros(len(texts))
     for numbers, lengths, found in reader.slabs(texts):
         out[numbers] = np.add.reduceat(found.max(axis=1), np.cumsum(lengths) - lengths) / lengths

@@ -74,7 +74,7 @@ def search_tree(rows: pd.DataFrame, queries: pd.DataFrame, k: int, longest: floa
             new[asked[who][:, None] == ids[members][None, :]] = -np.inf
             both = np.concatenate([scores[who], new], axis=1)
             named = np.concatenate([names[who], np.broadcast_to(ids[members], new.shape)], axis=1)
-            top = np.argpartition(-both, k - 1, axis=1)[:, :k]
+            top = np.lexsort((named, -both), axis=1)[:, :k]  # of equal products the smaller id
             scores[who], names[who] = np.take_along_axis(both, top, 1), np.take_along_axis(named, top, 1)
     found = pd.DataFrame({"query_id": np.repeat(asked, k), "vec_id": names.ravel(), "score": scores.ravel()})
     return found[found["score"] > -np.inf]

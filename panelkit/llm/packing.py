@@ -6,7 +6,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator, Sequence
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
@@ -36,7 +36,7 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
         (self.line_break,) = self._ids("\n")
 
@@ -44,9 +44,11 @@ class Encoder:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
-        chunks = [_CHUNK.findall(t) if t else [] for t in texts]
-        if len(self.known) > CHUNKS_KEPT:
-            self.known = {}
+        # A token such as <|endoftext|> also changes how the white space before it is cut, so its texts are tokenised whole.
+        whole = {i for i, t in enumerate(texts) if t and any(x in t for x in self.special)}
+        chunks = [_CHUNK.findall(t) if t and i not in whole else [] for i, t in enumerate(texts)]
+        if len(self.known) > CHUNKS_KEPT:  # forget the older half
+            self.known = dict(islice(self.known.items(), len(self.known) // 2, None))
         new = set(chain.from_iterable(chunks)).difference(self.known)
         words = [c for c in new if not c.isspace()]
         ids = self._ids("\n".join(words))
@@ -57,7 +59,7 @@ class Encoder:
             start = end + 4
         for space in new.difference(words):
             self.known[space] = self._ids(space).tobytes()
-        return [b"".join(map(self.known.__getitem__, part)) for part in chunks]
+        return [self._ids(texts[i]).tobytes() if i in whole else b"".join(map(self.known.__getitem__, part)) for i, part in enumerate(chunks)]
 
 
 class FirstFit:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelkit.llm.text import hash_words, scramble, window_hashes, word_hasher
+from panelkit.sources.workspace import ensure_checkpoint_dir
 
 MIN_WORDS = 50
 WINDOW = 20
@@ -176,15 +177,30 @@ def _cut(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
     return pd.Series([t if s is None else cut(t, list(s), list(e)) for t, s, e in zip(texts, starts, ends, strict=True)], dtype=object)
 
 
+def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``docs`` with ``_key``: the id, or for further texts under one id a number of their own above usual ids."""
+    node = F.xxhash64(text_col)
+    shared = docs.groupBy(F.col(id_col).alias("_id")).agg(F.min(node).alias("_first"), F.max(node).alias("_last")).where("_first < _last").checkpoint()
+    own = F.col(id_col).cast("long")
+    if shared.isEmpty():
+        return docs.withColumn("_key", own)
+    further = F.lit(1 << 62) + F.xxhash64(id_col, text_col).bitwiseAND((1 << 61) - 1)
+    found = docs.join(shared, docs[id_col] == shared["_id"], "left")
+    return found.withColumn("_key", F.when(node != F.col("_first"), further).otherwise(own)).select(*docs.columns, "_key")
+
+
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length_col: str = "n_chars") -> DataFrame:
     """The documents without passages that a document of smaller id keeps.
 
     Documents of which nothing is left are dropped; all others stay, and
-    ``length_col``, if there is one, follows the text.
+    ``length_col``, if there is one, follows the text.  Different texts under
+    one id are documents of their own.
     """
-    later = shared_passages(docs, id_col, text_col).where(F.col("first_id") != F.col(id_col))
-    spans = later.groupBy(F.col(id_col).alias("_id")).agg(F.collect_list(F.struct("start_word", "end_word")).alias("_spans"))
-    rest = docs.join(spans, docs[id_col] == spans["_id"], "left").withColumn(
+    ensure_checkpoint_dir(docs.sparkSession)
+    keyed = _keyed(docs, id_col, text_col)
+    later = shared_passages(keyed.select("_key", text_col), "_key", text_col).where("first_id <> _key")
+    spans = later.groupBy(F.col("_key").alias("_id")).agg(F.collect_list(F.struct("start_word", "end_word")).alias("_spans"))
+    rest = keyed.join(spans, F.col("_key") == F.col("_id"), "left").withColumn(
         text_col, _cut(text_col, "_spans.start_word", "_spans.end_word")
     )
     rest = rest.where(F.col("_id").isNull() | F.col(text_col).rlike(r"\S"))

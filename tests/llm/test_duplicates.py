@@ -227,3 +227,10 @@ def test_near_copies_without_ids_stay_once(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = [r.text for r in near_duplicates.drop_near_duplicates(docs).collect()]
     assert len(kept) == 2 and rows[3][1] in kept
+
+
+def test_different_texts_under_one_id_keep_their_own_words(spark):
+    shared, own = " ".join(f"a{i}" for i in range(60)), " ".join(f"b{i}" for i in range(70))
+    docs = spark.createDataFrame([(1, shared + " x"), (2, own), (2, "y " + shared), (None, shared)], "doc_id long, text string")
+    found = sorted((str(r.doc_id), r.text.strip()) for r in passages.drop_repeated_passages(docs).collect())
+    assert found == [("1", shared + " x"), ("2", own), ("2", "y"), ("None", shared)]

@@ -58,8 +58,8 @@ def test_words_of_a_mixed_text():
 
 def test_odd_texts_have_defined_languages():
     tagger = language.fit([("kala mila", "xa"), ("dorun borun", "xo")])
-    found = language.judge([None, "", "123 !?", "kala " * 50_000, "mila"], tagger.reader())
-    assert found.lang.tolist() == ["und", "und", "und", "xa", "xa"]
+    found = language.judge([None, "", "123 !?", "kala " * 50_000, "mila", "½ ²"], tagger.reader())
+    assert found.lang.tolist() == ["und", "und", "und", "xa", "xa", "und"]
     assert found.score.between(0, 1).all()
     assert language.fit([]) is None
     assert language.judge(["kala"], None).lang.tolist() == ["und"]
@@ -75,6 +75,8 @@ def test_toxic_words_are_found_with_their_offsets():
     found = toxicity.judge(["woaa GRUMPFUS woab", "woaa woab", "", None], tagger.reader())
     assert (found.score >= 0.5).tolist() == [True, False, False, False]
     assert (found.starts[0], found.ends[0]) == ([5], [13])
+    found = toxicity.judge(["İİ woaa grumpfus woab woac"], tagger.reader())
+    assert (found.starts[0], found.ends[0]) == ([8], [16])
 
 
 def test_copies_do_not_make_words_toxic():

@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -83,3 +84,9 @@ def test_many_blocks_give_the_result_of_one(spark, tables):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert len(found[0]) == 5 * queries.count()
     assert found[0] == found[1]
+
+
+def test_of_equally_near_vectors_the_smaller_ids_count():
+    rows = pd.DataFrame({"id": np.random.default_rng(3).permutation(600), "vector": [[1.0, 2.0]] * 600})
+    found = neighbours.search_tree(rows, rows[rows["id"] == 3], 5, math.sqrt(5))
+    assert sorted(found["vec_id"]) == [0, 1, 2, 4, 5]
