@@ -158,18 +158,16 @@ def source_manifest(
 ) -> DataFrame:
     """Every filing file expected for a month range, and whether it has landed.
 
-    The host list is the fixed two-row ``mirror_hosts`` table; it is read
-    into an array literal so each market row can generate its files without
-    a cross join.
+    The hosts are a scalar subquery (one array), so each market row can
+    generate its files without a cross join.
     """
-    hosts = [(r["host_rank"], r["host"]) for r in read_table(spark, tables_dir, "mirror_hosts").collect()]
-    host_array = F.array(*[F.struct(F.lit(k).cast("int").alias("host_rank"), F.lit(h).alias("host")) for k, h in hosts])
+    hosts = read_table(spark, tables_dir, "mirror_hosts").select(F.collect_list(F.struct("host_rank", "host"))).scalar()
     markets = read_table(spark, tables_dir, "watchlist").select("market").distinct()
     s, e = F.to_date(F.lit(start + "-01")), F.to_date(F.lit(end + "-01"))
     seq = F.when(s <= e, F.sequence(s, e, F.expr("INTERVAL 1 MONTH"))).otherwise(F.array().cast("array<date>"))
     files = (
         markets.select("market", F.explode(seq).alias("period"))
-        .select("market", "period", F.explode(host_array).alias("h"))
+        .select("market", "period", F.explode(hosts).alias("h"))
         .select("market", "period", "h.host_rank", "h.host", F.explode(F.array(F.lit(0), F.lit(1))).alias("suffix"))
     )
     path = F.concat(
