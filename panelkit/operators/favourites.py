@@ -87,22 +87,36 @@ def approx_reach(events: DataFrame, rsd: float = 0.01) -> DataFrame:
     return adds.groupBy("code").agg(F.approx_count_distinct("user_id", rsd).cast("bigint").alias("reach"))
 
 
+#: A company with less than this share of a month's events is counted in a small sketch.
+SMALL_SHARE = 0.005
+#: Size of the sketch of all others, as a power of two: about 1 MB each, with a relative error of 0.1 %.
+FINE_SKETCH = 20
+
+
 def heavy_hitters(events: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` companies with the most add events per UTC month, copies counted once.
 
-    Counts are exact distinct event ids per ``(month, code)``, computed as a
-    two-level aggregation with partial aggregation at both levels; the per
-    month top-k is planned as a window group limit, which keeps only ``k``
-    rows per month in each task before the final shuffle.
+    Distinct event ids are estimated with sketches that each task fills
+    before the shuffle, so no event is shuffled.  A first pass keeps a small one for every
+    company and month.  A second takes a fine one for companies that can be
+    among the ``k`` and hold ``SMALL_SHARE`` of their month or more, which are
+    at most ``1 / SMALL_SHARE`` a month.  Either way a count is within about
+    0.1 % of the month's events, and nearly always exact below some 10,000.
     """
     adds = events.where((F.col("action") == "add") & F.col("code").isNotNull())
-    counts = (
-        adds.select(utc_month("event_time").alias("month"), "code", "event_id")
-        .distinct()
-        .groupBy("month", "code")
-        .agg(F.count(F.lit(1)).alias("adds"))
-    )
-    w = Window.partitionBy("month").orderBy(F.desc("adds"), F.asc("code"))
+    adds = adds.select(utc_month("event_time").alias("month"), "code", "event_id")
+    small = F.approx_count_distinct("event_id", 0.05).alias("adds")
+    rough = adds.groupBy("month", "code").agg(F.count(F.lit(1)).alias("rows"), small)
+    month = Window.partitionBy("month")
+    kth = F.try_element_at(F.reverse(F.array_sort(F.collect_list("adds").over(month))), F.lit(k))
+    # With copies a company has at least as many rows as events, and small sketches are hardly ever off by a quarter.
+    possible = F.col("rows") >= F.coalesce(kth, F.lit(0)) * 0.75
+    large = F.col("rows") >= SMALL_SHARE * F.sum("rows").over(month)
+    listed = rough.withColumns({"possible": possible, "large": large}).where("possible")
+    fine = F.hll_sketch_estimate(F.hll_sketch_agg("event_id", F.lit(FINE_SKETCH))).alias("fine")
+    counted = adds.join(listed.where("large").select("month", "code"), ["month", "code"], "left_semi").groupBy("month", "code").agg(fine)
+    counts = listed.join(counted, ["month", "code"], "left").select("month", "code", F.coalesce("fine", "adds").alias("adds"))
+    w = month.orderBy(F.desc("adds"), F.asc("code"))
     return (
         counts.withColumn("hit_rank", F.row_number().over(w).cast("int"))
         .where(F.col("hit_rank") <= k)

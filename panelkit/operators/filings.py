@@ -204,8 +204,8 @@ def ingest_pages(pages: DataFrame, details: bool = False) -> DataFrame:
 INGEST_COLUMNS = ["period", "market", "code", "name_zh", "revenue", "suffix", "host_rank"]
 
 
-def filing_details(filings: DataFrame) -> DataFrame:
-    """Every reported column of the chosen rows, typed."""
+def filing_details(filings: DataFrame, *more: str) -> DataFrame:
+    """Every reported column of the chosen rows, typed, and the columns named in ``more``."""
     return filings.select(
         "period", "market", "code", "name_zh", "revenue",
         utrim("rev_prev_month_text").alias("rev_prev_month"),
@@ -216,6 +216,7 @@ def filing_details(filings: DataFrame) -> DataFrame:
         utrim("cum_last_year_text").alias("cum_last_year"),
         to_ratio("cum_yoy_pct_text").alias("cum_yoy_pct"),
         utrim("note_text").alias("note"),
+        *more,
     )
 
 

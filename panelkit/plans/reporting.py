@@ -7,6 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelkit.operators import expectation
 from panelkit.operators import metrics as M
 from panelkit.operators import reports as R
 from panelkit.operators.favourites import current_favourites
@@ -201,3 +202,8 @@ def export_dashboard_payload(
     write_json_lines(payload, base + "/companies")
     write_json_lines(R.payload_metadata(metrics, when).coalesce(1), base + "/metadata")
     return spark.read.schema(payload.schema).json(base + "/companies")
+
+
+def revenue_surprise(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
+    """How far each month's revenue lies from what the company's earlier months led one to expect."""
+    return expectation.revenue_surprise(store(spark, tables_dir, store_path))
