@@ -39,9 +39,9 @@ def search_lists(rows: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFr
     for first in range(0, len(queries), QUERIES_AT_ONCE):
         part = queries.iloc[first : first + QUERIES_AT_ONCE]
         asked, vectors = part["id"].to_numpy(), np.stack(part["vector"].to_list()).astype(float)
-        left, depth = np.arange(len(part)), max(1, len(ids) // 8)
+        left, depth = np.arange(len(part)), 0
         while len(left):
-            depth = min(2 * depth, len(ids))
+            depth += -(-(len(ids) - depth) // 2)  # half of what hasn't been read
             lower, upper = bounds(values, lists, vectors[left], depth)
             own = asked[left][:, None] == ids[None, :]
             lower[own] = upper[own] = -np.inf

@@ -21,11 +21,11 @@ def url_parts(url: str) -> tuple[Column, Column]:
     return F.translate(host, string.ascii_uppercase, string.ascii_lowercase), path
 
 
-def _block(key: str) -> Column:
+def _block(key: Column | str) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(FILTER_BLOCKS)).cast("int")
 
 
-def _bits(key: str) -> Column:
+def _bits(key: Column | str) -> Column:
     """A 64-bit word with the key's four bits set."""
     other = F.xxhash64(key, F.lit("bits"))
     words = [
@@ -52,27 +52,30 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", keep: t
 
     Each URL offers a candidate for every combination of host labels and
     path length in the list.  A blocked Bloom filter drops nearly all of
-    those that aren't listed; an exact join removes the rest.
+    those that aren't listed, and an exact join removes the rest.  A URL of
+    which no candidate passes the filter gets its verdict without the join.
     """
     listed = rules.dropna(subset=["host", "path", "verdict"]).groupBy("host", "path").agg(F.max("verdict").alias("verdict"))
     listed = listed.withColumn("key", F.concat("host", F.lit("\n"), "path"))
     # Distinct shapes: at most the labels of a host times the lengths of a path.
     shapes = listed.select(F.size(F.split("host", r"\.")).alias("labels"), F.length("path").alias("length")).distinct()
     shapes = [(r.labels, r.length) for r in shapes.orderBy("labels", "length").collect()]
-    host, path = url_parts(url_col)
-    urls = pages.select(F.struct(*keep).alias("kept"), host.alias("host"), path.alias("path"), F.monotonically_increasing_id().alias("row"))
-    labels = F.size(F.split("host", r"\."))
-    offered = [
-        F.when((labels >= n) & (F.length("path") >= size), F.concat(F.substring_index("host", ".", -n), F.lit("\n"), F.substring("path", 1, size)))
-        for n, size in shapes
-    ]
-    offered = F.array_compact(F.array(*offered)) if offered else F.lit([]).cast("array<string>")
-    offers = urls.withColumn("key", F.explode_outer(offered))
     words = blocked_filter(listed).scalar()
-    passed = F.get(words, _block("key")).bitwiseAND(_bits("key")) == _bits("key")
-    # Others get a key that no rule has and that differs from row to row, so they spread over the join's tasks.
-    offers = offers.withColumn("key", F.when(passed, F.col("key")).otherwise(F.concat(F.lit("\n\n"), "row")))
+    host, path = url_parts(url_col)
+    urls = pages.select(F.struct(*keep).alias("kept"), host.alias("host"), path.alias("path"))
+
+    def offer(labels: int, length: int) -> Column:
+        """The URL's candidate of this shape, or null if it has none or the filter refuses it."""
+        key = F.concat(F.substring_index("host", ".", -labels), F.lit("\n"), F.substring("path", 1, length))
+        fits = (F.size(F.split("host", r"\.")) >= labels) & (F.length("path") >= length)
+        return F.when(fits & (F.get(words, _block(key)).bitwiseAND(_bits(key)) == _bits(key)), key)
+
+    passed = F.array_compact(F.array(*[offer(*shape) for shape in shapes])) if shapes else F.lit([]).cast("array<string>")
+    urls = urls.withColumn("keys", passed)
+    offers = urls.where(F.size("keys") > 0).withColumn("row", F.monotonically_increasing_id()).withColumn("key", F.explode("keys"))
     hits = offers.join(listed.select("key", F.concat("host", "path").alias("rule"), "verdict"), "key", "left")
     best = F.max(F.when(F.col("rule").isNotNull(), F.struct(F.length("rule").alias("size"), "rule", "verdict"))).alias("best")
     judged = hits.groupBy("row").agg(F.first("kept").alias("kept"), F.first("host").alias("host"), F.first("path").alias("path"), best)
-    return judged.select("kept.*", "host", "path", "best.rule", F.coalesce("best.verdict", F.lit(default)).alias("verdict"))
+    judged = judged.select("kept", "host", "path", "best.rule", "best.verdict")
+    others = urls.where(F.size("keys") == 0).select("kept", "host", "path", F.lit(None).cast("string").alias("rule"), F.lit(None).cast("string").alias("verdict"))
+    return judged.unionByName(others).select("kept.*", "host", "path", "rule", F.coalesce("verdict", F.lit(default)).alias("verdict"))
