@@ -1,12 +1,13 @@
 """Passages of many words that several documents share, found by their windows of ``MIN_WORDS`` words.
 
 Two documents share a passage if they hold a window of ``MIN_WORDS`` words in
-common.  Hashing every window of every text would cost too much, so texts are
-first compared at minimisers: positions whose hash of ``SEED_WORDS`` words is
+common.  A suffix array of all words of all texts would cost too much, so only
+the suffixes at minimisers are kept: positions whose hash of ``SEED_WORDS`` words is
 the smallest among ``WINDOW`` neighbouring positions.  The choice depends on
 the words alone, and every window holds a minimiser with the ``HEAD_WORDS``
-words after it, so a shared window has a shared head.  Then all windows around
-shared heads are compared by hash.
+words after it, so a shared window has a shared head.  The suffixes are sorted
+by head, and neighbours of different texts with one head are extended to the
+left and right: every window around the head is compared by hash.
 """
 
 from __future__ import annotations
@@ -91,6 +92,31 @@ def _seeds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"head": head, "id": frame["id"].to_numpy()[owner], "position": position.astype(np.int32)})
 
 
+def _with_neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Of suffixes sorted by head and id, those whose head another text has too.
+
+    Suffixes of the first and the last head are always kept, as the partition
+    before or after may hold more of them.  The windows tell whether one does.
+    """
+    known, held = None, None  # the last head found to be shared; suffixes of the last one that isn't yet
+    for frame in batches:
+        if not len(frame):
+            continue
+        rows = frame if held is None else pd.concat([held, frame], ignore_index=True)
+        head, ids = rows["head"].to_numpy(), rows["id"].to_numpy()
+        starts = np.flatnonzero(np.concatenate([[True], head[1:] != head[:-1]]))
+        ends = np.append(starts[1:], len(rows))
+        known = head[0] if known is None else known
+        shared = (ids[starts] != ids[ends - 1]) | (head[starts] == known)
+        if shared[-1]:
+            known, held = head[-1], None
+        else:
+            held = rows.iloc[starts[-1] :]
+        yield rows[np.repeat(shared, ends - starts)]
+    if held is not None:
+        yield held
+
+
 def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The windows of ``MIN_WORDS`` words around the shared heads of each text, in runs of neighbouring starts.
 
@@ -133,9 +159,9 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null and text is not null")
     seeds = rows.mapInPandas(_seeds, "head long, id long, position int")
-    # Heads that only one document holds can't be part of a shared passage.
-    heads = seeds.groupBy("head").agg(F.min("id").alias("_first"), F.max("id").alias("_last")).where("_first < _last")
-    by_text = seeds.join(heads.select("head"), "head").groupBy("id").agg(F.sort_array(F.collect_set("position")).alias("positions"))
+    suffixes = seeds.repartitionByRange("head", "id").sortWithinPartitions("head", "id")
+    found = suffixes.mapInPandas(_with_neighbours, seeds.schema)
+    by_text = found.groupBy("id").agg(F.sort_array(F.collect_set("position")).alias("positions"))
     runs = rows.join(by_text, "id").select("id", "text", "positions").mapInPandas(_runs, "run long, id long, start int, windows array<long>")
 
     # Equal runs are counted once, however many documents hold them.

@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from panelkit.llm import jobs, near_duplicates, passages
@@ -152,6 +153,19 @@ def test_passages_of_odd_documents(spark):
     assert passages.shared_passages(docs.limit(0)).count() == 0
 
 
+def test_suffixes_with_neighbours_in_any_batches():
+    rng = random.Random(7)
+    for size in (1, 2, 3, 50):
+        rows = sorted((rng.randrange(12), rng.randrange(4), k) for k in range(30))
+        frame = pd.DataFrame(rows, columns=["head", "id", "position"])
+        batches = [frame.iloc[i : i + size] for i in range(0, len(frame), size)]
+        found = [tuple(r) for part in passages._with_neighbours(iter(batches)) for r in part.itertuples(index=False)]
+        texts = defaultdict(set)
+        for head, i, _ in rows:
+            texts[head].add(i)
+        assert found == [r for r in rows if len(texts[r[0]]) > 1 or r[0] in (rows[0][0], rows[-1][0])]
+
+
 def _numbered(rng, n):
     """Made-up words."""
     return [f"w{rng.randrange(10**6)}" for _ in range(n)]
