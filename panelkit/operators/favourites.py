@@ -87,10 +87,10 @@ def approx_reach(events: DataFrame, rsd: float = 0.01) -> DataFrame:
     return adds.groupBy("code").agg(F.approx_count_distinct("user_id", rsd).cast("bigint").alias("reach"))
 
 
-#: A company with less than this share of a month's events is counted in a small sketch.
-SMALL_SHARE = 0.005
-#: Size of the sketch of all others, as a power of two: about 1 MB each, with a relative error of 0.1 %.
-FINE_SKETCH = 20
+#: A company with less than this share of a month's events is counted in one small sketch.
+SMALL_SHARE = 0.002
+#: Size of a finer sketch as a power of two, its relative error, and the error aimed at as a share of the month's events.
+FINE_SKETCH, FINE_ERROR, AIM = 12, 0.0163, 0.0002
 
 
 def heavy_hitters(events: DataFrame, k: int = 10) -> DataFrame:
@@ -98,25 +98,28 @@ def heavy_hitters(events: DataFrame, k: int = 10) -> DataFrame:
 
     Distinct event ids are estimated with sketches that each task fills
     before the shuffle, so no event is shuffled.  A first pass keeps a small one for every
-    company and month.  A second takes a fine one for companies that can be
-    among the ``k`` and hold ``SMALL_SHARE`` of their month or more, which are
-    at most ``1 / SMALL_SHARE`` a month.  Either way a count is within about
-    0.1 % of the month's events, and nearly always exact below some 10,000.
+    company and month.  A second counts companies that can be among the
+    ``k`` and hold ``SMALL_SHARE`` of their month or more.  It deals a company's
+    events into parts with a sketch of 4 KB each, whose errors even out; the number of parts
+    grows with the square of the company's share, up to 6,700 a month.  Either way the
+    standard error of a count is at most 0.02 % of the month's events; small counts are nearly always exact.
     """
     adds = events.where((F.col("action") == "add") & F.col("code").isNotNull())
     adds = adds.select(utc_month("event_time").alias("month"), "code", "event_id")
     small = F.approx_count_distinct("event_id", 0.05).alias("adds")
     rough = adds.groupBy("month", "code").agg(F.count(F.lit(1)).alias("rows"), small)
     month = Window.partitionBy("month")
-    kth = F.try_element_at(F.reverse(F.array_sort(F.collect_list("adds").over(month))), F.lit(k))
+    w = month.orderBy(F.desc("adds"), F.asc("code"))
+    placed = rough.withColumns({"place": F.row_number().over(w), "share": F.col("rows") / F.sum("rows").over(month)})
+    kth = F.max(F.when(F.col("place") == k, F.col("adds"))).over(month)
     # With copies a company has at least as many rows as events, and small sketches are hardly ever off by a quarter.
     possible = F.col("rows") >= F.coalesce(kth, F.lit(0)) * 0.75
-    large = F.col("rows") >= SMALL_SHARE * F.sum("rows").over(month)
-    listed = rough.withColumns({"possible": possible, "large": large}).where("possible")
-    fine = F.hll_sketch_estimate(F.hll_sketch_agg("event_id", F.lit(FINE_SKETCH))).alias("fine")
-    counted = adds.join(listed.where("large").select("month", "code"), ["month", "code"], "left_semi").groupBy("month", "code").agg(fine)
-    counts = listed.join(counted, ["month", "code"], "left").select("month", "code", F.coalesce("fine", "adds").alias("adds"))
-    w = month.orderBy(F.desc("adds"), F.asc("code"))
+    listed = placed.withColumn("possible", possible).where("possible")
+    parts = F.ceil(F.pow(F.col("share") * (FINE_ERROR / AIM), 2)).cast("int")
+    large = listed.where(F.col("share") >= SMALL_SHARE).select("month", "code", parts.alias("parts"))
+    dealt = adds.join(F.broadcast(large), ["month", "code"]).groupBy("month", "code", F.pmod(F.hash("event_id"), "parts").alias("part"))
+    fine = dealt.agg(F.hll_sketch_estimate(F.hll_sketch_agg("event_id", F.lit(FINE_SKETCH))).alias("fine")).groupBy("month", "code").agg(F.sum("fine").alias("fine"))
+    counts = listed.join(fine, ["month", "code"], "left").select("month", "code", F.coalesce("fine", "adds").alias("adds"))
     return (
         counts.withColumn("hit_rank", F.row_number().over(w).cast("int"))
         .where(F.col("hit_rank") <= k)

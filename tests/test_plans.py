@@ -53,6 +53,13 @@ def test_top_k_per_month_is_a_group_limit(spark, tables):
     assert "WindowGroupLimit" in text
 
 
+def test_no_list_of_a_months_companies_is_kept_for_each_of_them(spark, tables):
+    text = plan(favourites.heavy_hitter_companies(spark, tables))
+    assert "collect_list" not in text
+    # The few large companies go to the events, not the events to them.
+    assert re.search(r"BroadcastHashJoin \[month#\d+, code#\d+\], \[month#\d+, code#\d+\], Inner", text)
+
+
 def test_no_single_partition_window_over_rows(spark, tables):
     for df in [reporting.yoy_report(spark, tables), reporting.rank_by_size(spark, tables),
                favourites.favourite_popularity(spark, tables)]:
