@@ -6,6 +6,9 @@ be written into a tables folder or given to an operator.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,6 +71,24 @@ def stream_page_files(spark: SparkSession, folder: str, hosts: DataFrame, max_fi
     return _pages(reader.load(folder), _root(spark, folder), hosts)
 
 
+@contextmanager
+def many_small_files(spark: SparkSession) -> Iterator[None]:
+    """Give each task hundreds of page files to list and to parse; Spark's defaults are one and 32.
+
+    A stream keeps the settings that hold when it starts.
+    """
+    tasks = str(4 * spark.sparkContext.defaultParallelism)
+    wanted = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks, "spark.sql.files.openCostInBytes": str(256 * 1024)}
+    before = {name: spark.conf.get(name) for name in wanted}
+    for name, value in wanted.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def read_watchlist_file(spark: SparkSession, path: str) -> DataFrame:
     """The ``companies`` of a watchlist JSON file, numbered from 1 in file order.
 

@@ -34,8 +34,8 @@ from panelkit.operators.reconcile import STORE_COLUMNS, enrich_entities, filter_
 from panelkit.operators.reconcile import upsert_panel, watchlist_dimension
 from panelkit.sources import schemas
 from panelkit.sources.catalog import path_exists, read_table, read_table_stream
-from panelkit.sources.landed_files import stream_page_files
-from panelkit.sources.sinks import materialise
+from panelkit.sources.landed_files import many_small_files, stream_page_files
+from panelkit.sources.sinks import PARTITION_WRITERS, materialise
 from panelkit.sources.versions import VersionedStore
 from panelkit.sources.workspace import stream_dir
 from panelkit.streaming.common import run_stream, upsert_partitions
@@ -59,7 +59,9 @@ class PageArchive:
 
     def add(self, pages: DataFrame, batch_id: int) -> list[str]:
         """Parse the pages of one batch; returns the months they hold rows for."""
-        writer = self._rows(pages, batch_id).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # Dealt by month first: a task that parses pages of many months would write a small file for each.
+        rows = self._rows(pages, batch_id).repartition("month", F.pmod(F.xxhash64("path"), F.lit(PARTITION_WRITERS)))
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("month", "batch").parquet(self.path)
         mine = self.spark.read.schema(self.schema).parquet(self.path).where(F.col("batch") == batch_id)
         return [r[0] for r in mine.select("month").distinct().collect()]
@@ -160,5 +162,6 @@ def ingest_landed_files(spark: SparkSession, folder: str, hosts: DataFrame, out_
     base = stream_dir(spark, "ingest_landed_files", out_dir, folder)
     archive = PageArchive(spark, base + "/parsed_rows")
     files = stream_page_files(spark, folder, hosts, max_files)
-    run_stream(files, lambda batch, number: archive.add(batch, number) and None, base + "/checkpoint", "ingest_landed_files")
+    with many_small_files(spark):
+        run_stream(files, lambda batch, number: archive.add(batch, number) and None, base + "/checkpoint", "ingest_landed_files")
     return archive.filings().select(*Fi.INGEST_COLUMNS)

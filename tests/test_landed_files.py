@@ -5,7 +5,9 @@ from pathlib import Path
 
 from panelkit.operators.filings import table_rows
 from panelkit.sources.catalog import read_table
-from panelkit.sources.landed_files import read_page_files, read_watchlist_file
+from panelkit.sources.landed_files import many_small_files, read_page_files, read_watchlist_file
+from panelkit.sources.sinks import PARTITION_WRITERS
+from panelkit.streaming.refresh import PageArchive
 
 KEPT = ["path", "host_rank", "market", "period", "suffix", "status", "content"]
 
@@ -30,6 +32,23 @@ def test_page_files_give_the_rows_of_the_table(spark, small_tables, scratch):
     assert table_rows(found).count() == table_rows(pages).count() > 0
 
 
+def test_parsed_pages_lie_in_few_files_however_they_are_read(spark, small_tables, scratch):
+    pages = read_table(spark, small_tables, "filing_pages").where("period < date '2018-03-01'")
+    copies = pages.selectExpr("*", "explode(sequence(1, 10)) copy").selectExpr("concat(path, copy) path", "* except (path, copy)")
+    months = PageArchive(spark, scratch + "/rows").add(copies.repartition(20, "path"), 0)
+    assert months
+    for month in months:
+        assert 1 <= len(list(Path(scratch, "rows", f"month={month}").rglob("*.parquet"))) <= PARTITION_WRITERS
+
+
+def test_settings_for_small_files_end_with_the_stream(spark):
+    name = "spark.sql.files.openCostInBytes"
+    before = spark.conf.get(name)
+    with many_small_files(spark):
+        assert spark.conf.get(name) != before
+    assert spark.conf.get(name) == before
+
+
 def test_watchlist_file_gives_the_rows_of_the_table(spark, small_tables, scratch):
     table = read_table(spark, small_tables, "watchlist").orderBy("entry_no")
     companies = [{k: v for k, v in row.asDict().items() if k != "entry_no"} for row in table.collect()]
