@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.sources.workspace import ensure_checkpoint_dir
+from panelkit.sources.workspace import brief_shuffles, ensure_checkpoint_dir
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -19,18 +19,15 @@ def components(edges: DataFrame) -> DataFrame:
     end are left out.
     """
     ensure_checkpoint_dir(edges.sparkSession)
-    links = edges.where("a <> b").select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo"))
-    links, before = links.distinct().checkpoint(), None
-    while True:
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
-        if state == before:
-            return links.select(F.col("hi").alias("id"), F.col("lo").alias("root")).union(
-                links.select("lo", "lo").distinct()
-            )
-        before = state
-        both = links.select(F.col("hi").alias("u"), F.col("lo").alias("v")).union(links.select("lo", "hi"))
-        nearest = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-        large = both.join(nearest, "u").where("v > u").select(F.col("v").alias("hi"), F.col("m").alias("lo")).distinct()
-        nearest = large.groupBy("hi").agg(F.min("lo").alias("m"))
-        small = large.join(nearest, "hi").where("lo <> m").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
-        links = small.union(nearest).distinct().checkpoint()
+    with brief_shuffles(edges.sparkSession):
+        links = edges.where("a <> b").select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo"))
+        links, before = links.distinct().checkpoint(), None
+        while (state := links.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()) != before:
+            before = state
+            both = links.select(F.col("hi").alias("u"), F.col("lo").alias("v")).union(links.select("lo", "hi"))
+            nearest = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+            large = both.join(nearest, "u").where("v > u").select(F.col("v").alias("hi"), F.col("m").alias("lo")).distinct()
+            nearest = large.groupBy("hi").agg(F.min("lo").alias("m"))
+            small = large.join(nearest, "hi").where("lo <> m").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
+            links = small.union(nearest).distinct().checkpoint()
+    return links.select(F.col("hi").alias("id"), F.col("lo").alias("root")).union(links.select("lo", "lo").distinct())

@@ -10,6 +10,8 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -46,6 +48,23 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(shared_dir(spark) + "/rdd")
 
 
+@contextmanager
+def brief_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Queries built inside leave no shuffle files behind.
+
+    Otherwise Spark keeps a query's files until the JVM collects its plan, so a
+    job of many steps would hold those of all steps at once.  A frame that is
+    read again later computes them again: build what a job returns outside.
+    """
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, True)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
+
+
 def job_dir(spark: SparkSession, job: str, out_dir: str | None = None, inputs: str | None = None) -> str:
     """Folder for one job's outputs: ``out_dir``, else ``<shared>/panelkit/<job>/<tag>``.
 

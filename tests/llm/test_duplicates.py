@@ -1,6 +1,7 @@
 """Near duplicates and shared passages against brute-force versions."""
 
 import random
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -55,6 +56,26 @@ def test_components_of_a_chain_a_star_and_a_pair(spark):
     assert found == {i: 1 for i in range(1, 31)} | {i: 100 for i in range(100, 150)} | {200: 200, 201: 200}
 
 
+def _shuffles_on_disk(spark):
+    files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    names = [files.apply(i).getName().split("_") for i in range(files.size())]
+    return {name[1] for name in names if name[0] == "shuffle"}
+
+
+def test_steps_remove_their_shuffles_on_disk(spark):
+    words = [f"w{i}" for i in range(60)]
+    docs = spark.createDataFrame([(i, " ".join(words[i % 3 : 50 + i % 5])) for i in range(40)], "doc_id long, text string")
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before, configured = _shuffles_on_disk(spark), spark.conf.get(setting, None)
+    found = near_duplicates.near_duplicate_classes(docs)
+    end = time.monotonic() + 20  # Spark removes the files in the background
+    while len(left := _shuffles_on_disk(spark) - before) > 3 and time.monotonic() < end:
+        time.sleep(0.2)
+    assert len(left) <= 3  # a stage that was no longer needed may have written after that
+    assert spark.conf.get(setting, None) == configured
+    assert [r.class_id for r in found.collect()] == [0] * 40 == [r.class_id for r in found.collect()]
+
+
 def test_classes_equal_all_pairs(spark, tables):
     texts = {r.doc_id: _shingles(r.text) for r in jobs.read(spark, tables, "documents").collect()}
     holders = defaultdict(list)
