@@ -6,7 +6,8 @@ import os
 import re
 import zlib
 from collections.abc import Iterator, Sequence
-from itertools import chain, islice
+from functools import lru_cache
+from itertools import chain, islice, pairwise
 
 import numpy as np
 import pandas as pd
@@ -16,10 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SEPARATOR = 0
-#: Byte-level BPE never merges across these borders: a run of other characters with the space before it, or white space.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_CHUNK = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
-CHUNKS_KEPT = 250_000
+_LATIN = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f"
+_MARKS = r"!-/:-@\[-`{-~"
+#: Byte-level BPE never merges across these borders: Latin letters with the space before them, up to white space or an
+#: ASCII mark; a run of other characters with the space before it; white space.
+_CHUNK = re.compile(rf" ?[{_LATIN}]++(?![^{_SPACE}{_MARKS}])| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+CHUNKS_KEPT = 800_000
 TEXTS_AT_ONCE = 100
 
 
@@ -27,8 +31,8 @@ class Encoder:
     """Token ids of texts as little-endian unsigned 32-bit integers.
 
     Every distinct chunk of text is tokenised once and remembered, up to a bound.
-    New chunks are tokenised as the lines of one text: a line break between two
-    words is a chunk, and a token, of its own.
+    New chunks are tokenised as one text.  Those that begin with a space are
+    told apart by it; between others stands a line break, a token of its own.
     """
 
     def __init__(self, path: str) -> None:
@@ -39,27 +43,46 @@ class Encoder:
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
         (self.line_break,) = self._ids("\n")
+        vocabulary = self.tokenizer.get_vocab()
+        self.spaced = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.spaced[[number for token, number in vocabulary.items() if token.startswith("Ġ")]] = True  # how byte-level BPE writes a space
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
+    def _learn(self, new: set[str]) -> None:
+        spaces = {c for c in new if c.isspace()}
+        after_space = [c for c in new if c[0] == " " and c not in spaces]
+        others = [c for c in new if c[0] != " " and c not in spaces]
+        ids = self._ids("".join(after_space))
+        joined, cuts = ids.tobytes(), [*(np.flatnonzero(self.spaced[ids]) * 4).tolist(), 4 * len(ids)]
+        self.known.update((c, joined[a:b]) for c, (a, b) in zip(after_space, pairwise(cuts), strict=True))
+        ids = self._ids("\n".join(["", *others, ""]))
+        joined, cuts = ids.tobytes(), (np.flatnonzero(ids == self.line_break) * 4).tolist()
+        self.known.update((c, joined[a + 4 : b]) for c, (a, b) in zip(others, pairwise(cuts), strict=True))
+        self.known.update((c, self._ids(c).tobytes()) for c in spaces)
+
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         # A token such as <|endoftext|> also changes how the white space before it is cut, so its texts are tokenised whole.
         whole = {i for i, t in enumerate(texts) if t and any(x in t for x in self.special)}
-        chunks = [_CHUNK.findall(t) if t and i not in whole else [] for i, t in enumerate(texts)]
+        parts = [_CHUNK.findall(t) if t and i not in whole else [] for i, t in enumerate(texts)]
         if len(self.known) > CHUNKS_KEPT:  # forget the older half
             self.known = dict(islice(self.known.items(), len(self.known) // 2, None))
-        new = set(chain.from_iterable(chunks)).difference(self.known)
-        words = [c for c in new if not c.isspace()]
-        ids = self._ids("\n".join(words))
-        ends = [*(np.flatnonzero(ids == self.line_break) * 4).tolist(), 4 * len(ids)]
-        joined, start = ids.tobytes(), 0
-        for word, end in zip(words, ends, strict=bool(words)):
-            self.known[word] = joined[start:end]
-            start = end + 4
-        for space in new.difference(words):
-            self.known[space] = self._ids(space).tobytes()
-        return [self._ids(texts[i]).tobytes() if i in whole else b"".join(map(self.known.__getitem__, part)) for i, part in enumerate(chunks)]
+        chunks = list(chain.from_iterable(parts))
+        found = list(map(self.known.get, chunks))
+        gaps = [i for i, ids in enumerate(found) if ids is None]
+        if gaps:
+            self._learn({chunks[i] for i in gaps})
+            for i in gaps:
+                found[i] = self.known[chunks[i]]
+        rest = iter(found)
+        return [self._ids(texts[i]).tobytes() if i in whole else b"".join(islice(rest, len(part))) for i, part in enumerate(parts)]
+
+
+@lru_cache(maxsize=1)
+def encoder_of(path: str, changed: int) -> Encoder:
+    """The encoder of a file as last changed; a Python worker keeps it, with the chunks it has met, for its next tasks."""
+    return Encoder(path)
 
 
 class FirstFit:
@@ -129,7 +152,8 @@ def pack_documents(
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(SparkFiles.get(name))
+        path = SparkFiles.get(name)
+        encoder = encoder_of(path, os.stat(path).st_mtime_ns)
         closing = np.array([SEPARATOR], "<u4").tobytes()
         for batch in batches:
             for first in range(0, len(batch), TEXTS_AT_ONCE):

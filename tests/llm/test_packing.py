@@ -30,6 +30,16 @@ def test_chunks_give_the_ids_of_whole_texts():
     assert encoder.encode(texts) == [np.array(x.ids, "<u4").tobytes() for x in whole]
 
 
+def test_words_are_tokenised_once_whatever_mark_follows():
+    encoder, rng = packing.Encoder(jobs.tokenizer_file("byte_bpe_50k.json")), random.Random(1)
+    encoder.encode([" word word, word. word!"])
+    assert set(encoder.known) == {" word", ",", ".", "!"}
+    parts = ["l", "Word", "é", "ž", "ж", "ª", "×", "'", "'s", "'ll", ",", "_", "-", "1", "—", " ", "\n"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 20))) for _ in range(3000)]
+    whole = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert encoder.encode(texts) == [np.array(x.ids, "<u4").tobytes() for x in whole]
+
+
 def _check(packed, docs):
     by_doc = {}
     encoder = packing.Encoder(jobs.tokenizer_file("byte_bpe_50k.json"))
