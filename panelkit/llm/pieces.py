@@ -16,9 +16,11 @@ encoding, only one path to each position has a finite weight.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import struct
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,7 @@ UNIGRAM, BPE = 1, 2
 #: What a character without a piece costs beside the worst score.
 FALLBACK_PENALTY = 10.0
 TEXTS_AT_ONCE = 200
+WORDS_KEPT = 500_000
 
 
 def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -60,12 +63,25 @@ def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
             at += size
 
 
+def joined_characters(pieces: Iterable[str]) -> set[str]:
+    """The largest set of characters that pieces join with one another, directly or through others, and with no character
+    outside it but ``▁``."""
+    groups: dict[str, set[str]] = {}
+    for a, b in {pair for piece in pieces for pair in pairwise(piece) if SPACE not in pair}:
+        small, large = sorted((groups.setdefault(a, {a}), groups.setdefault(b, {b})), key=len)
+        if small is not large:
+            large |= small
+            groups.update(dict.fromkeys(small, large))
+    return max(groups.values(), key=len, default=set())
+
+
 class PieceTransducer:
     """A compiled model; :meth:`encode` and :meth:`decode` work on one text."""
 
     def __init__(self, path: str) -> None:
         with open(path, "rb") as file:
-            parts = list(_fields(file.read()))
+            data = file.read()
+        self.digest, parts = hashlib.sha256(data).hexdigest(), list(_fields(data))
         trainer, normaliser = (dict(_fields(next((v for k, v in parts if k == n), b""))) for n in (2, 3))
         if normaliser.get(2):
             raise ValueError("models with a character map are not supported, only the identity normaliser")
@@ -89,9 +105,13 @@ class PieceTransducer:
                 self.unknown = number
         self.numbers = {number: value for value, number in enumerate(self.bytes) if number >= 0}
         self.arcs = self.weigh()
-        # Where no piece goes on after a space that follows other text, words can be encoded one by one.
+        self.data = [bytes([self.numbers[i]]) if i in self.numbers else t.encode() for i, t in enumerate(self.texts)]
+        # Where no piece goes on after a space that follows other text, words can be encoded one by one, and so can
+        # their letters and the marks around them if no piece holds both.
         whole = any(SPACE in t.lstrip(SPACE) for t in self.ids)
-        self.words = re.compile("(?s).+" if whole else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+        letters = re.escape("".join(sorted(joined_characters(self.ids))))
+        lettered = f"{SPACE}*[{letters}]+|" if letters else ""
+        self.words = re.compile("(?s).+" if whole else f"{lettered}{SPACE}*[^{letters}{SPACE}]+|{SPACE}+")
         self.splits: dict[str, tuple[str, str] | None] = {}
 
     def weigh(self) -> dict[str, float]:
@@ -178,26 +198,33 @@ class PieceTransducer:
     def encoder(self) -> Callable[[str], np.ndarray]:
         """A function from text to ids that remembers words and pairs it has met, up to a bound."""
         stays = Memo(self._stays)
-        known = Memo(lambda word: np.array(self.shortest_path(word, stays), np.int32).tobytes())
+        known = Memo(lambda word: np.array(self.shortest_path(word, stays), np.int32).tobytes(), WORDS_KEPT)
         return lambda text: np.frombuffer(b"".join(map(known.__getitem__, self.words.findall(self.normalise(text)))), np.int32)
 
     def decode(self, ids: list[int]) -> str:
         """The text of the ids; control ids have none, and bytes that aren't UTF-8 become U+FFFD."""
-        if self.numbers.keys().isdisjoint(ids):
-            text = "".join(map(self.texts.__getitem__, ids))
-        else:
-            data = b"".join(bytes([self.numbers[i]]) if i in self.numbers else self.texts[i].encode() for i in ids)
-            text = data.decode("utf-8", "replace")
+        text = b"".join(map(self.data.__getitem__, ids)).decode("utf-8", "replace")
         text = text.replace(SPACE, " ")
         return text[1:] if self.prefix and text.startswith(" ") else text
 
 
+_encoders: dict[str, Callable[[str], np.ndarray]] = {}
+
+
+def encoder_of(model: PieceTransducer) -> Callable[[str], np.ndarray]:
+    """The model's encoder; a Python worker keeps the last one, with the words it has met, for its next tasks."""
+    if model.digest not in _encoders:
+        _encoders.clear()
+        _encoders[model.digest] = model.encoder()
+    return _encoders[model.digest]
+
+
 def encode_with(model: PieceTransducer) -> Callable[[str], Column]:
     """A column function from text to ``array<int>`` of piece ids; null stays null."""
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = model.encoder()
+        encoder = encoder_of(model)
         for texts in batches:
             yield by_slices(
                 texts, lambda part: pa.array([None if t is None else encoder(t) for t in part], pa.list_(pa.int32())), TEXTS_AT_ONCE

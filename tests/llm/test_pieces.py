@@ -23,6 +23,21 @@ def test_ids_and_texts_equal_the_library(path):
         assert model.decode(ids) == library.decode(ids)
 
 
+def test_words_are_encoded_once_whatever_mark_follows(path):
+    model, library = pieces.PieceTransducer(path), sentencepiece.SentencePieceProcessor(model_file=path)
+    assert model.words.findall("▁word,▁word.▁(word)▁") == ["▁word", ",", "▁word", ".", "▁(", "word", ")", "▁"]
+    assert pieces.encoder_of(model) is pieces.encoder_of(pieces.PieceTransducer(path))
+    encode, rng = pieces.encoder_of(model), random.Random(1)
+    parts = ["l", "Word", "é", "ж", "'", "'s", ",", "...", "_", "-", "](", "1", "—", " ", "\n", "漢", "据数"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 20))) for _ in range(3000)]
+    assert [encode(text).tolist() for text in texts] == library.encode(texts)
+
+
+def test_characters_that_pieces_join():
+    assert pieces.joined_characters(["ab", "bc", "▁d", "de", ",.", "x"]) == {"a", "b", "c"}
+    assert pieces.joined_characters(["a", "▁b"]) == set()
+
+
 def test_unigram_path_is_the_lightest(path):
     model = pieces.PieceTransducer(path)
     model.merges = False
