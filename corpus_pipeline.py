@@ -4,7 +4,7 @@ Each stage is a function ``(spark, docs, tables_dir) -> DataFrame``; all but
 the last return documents with the columns they came with.  The stages set the
 session's Arrow batch size (:data:`BATCH_ROWS`).  :func:`run`
 writes every stage's result before the next one reads it, so a lost executor
-costs at most one stage's tasks.
+costs at most one stage's tasks; a query's shuffle files go when it ends.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelkit.llm import language, near_duplicates, packing, passages, toxicity
 from panelkit.llm.jobs import read, tokenizer_file
-from panelkit.sources.workspace import job_dir
+from panelkit.sources.workspace import brief_shuffles, job_dir
 
 #: A text is rejected if the languages of its words are less sure than this on average.
 LEAST_CERTAINTY = 0.4
@@ -76,6 +76,7 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = f"{job_dir(spark, 'corpus', inputs=tables_dir)}/{uuid.uuid4().hex}"
     docs = read(spark, tables_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, tables_dir).write.parquet(f"{folder}/{number}")
+        with brief_shuffles(spark):
+            stage(spark, docs, tables_dir).write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")
     return docs

@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+import corpus_pipeline
 from panelkit.llm import jobs, near_duplicates, passages
 from panelkit.llm.graph import components
 from panelkit.llm.text import word_hasher
@@ -76,6 +77,16 @@ def test_steps_remove_their_shuffles_on_disk(spark):
     assert [r.class_id for r in found.collect()] == [0] * 40 == [r.class_id for r in found.collect()]
 
 
+def test_pipeline_stages_remove_their_shuffle_files(spark, small_tables, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(str(k), lambda spark, docs, tables_dir: docs.dropDuplicates()) for k in range(5)])
+    before = _shuffles_on_disk(spark)
+    assert corpus_pipeline.run(spark, small_tables).count() == jobs.read(spark, small_tables, "documents").distinct().count()
+    end = time.monotonic() + 20
+    while len(left := _shuffles_on_disk(spark) - before) > 3 and time.monotonic() < end:
+        time.sleep(0.2)
+    assert len(left) <= 3
+
+
 def test_classes_equal_all_pairs(spark, tables):
     texts = {r.doc_id: _shingles(r.text) for r in jobs.read(spark, tables, "documents").collect()}
     holders = defaultdict(list)
