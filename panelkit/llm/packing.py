@@ -23,7 +23,7 @@ _MARKS = r"!-/:-@\[-`{-~"
 #: Byte-level BPE never merges across these borders: Latin letters with the space before them, up to white space or an
 #: ASCII mark; a run of other characters with the space before it; white space.
 _CHUNK = re.compile(rf" ?[{_LATIN}]++(?![^{_SPACE}{_MARKS}])| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
-CHUNKS_KEPT = 800_000
+CHUNKS_KEPT = 500_000
 TEXTS_AT_ONCE = 100
 
 
