@@ -239,6 +239,10 @@ def decode_with(model: PieceTransducer) -> Callable[[str], Column]:
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
-            yield by_slices(lists, lambda part: pa.array([None if ids is None else model.decode(ids) for ids in part], pa.string()), TEXTS_AT_ONCE)
+            # As one array a text's ids become Python numbers at once; to_pylist() would make an Arrow value of each.
+            slices = (lists.slice(i, TEXTS_AT_ONCE) for i in range(0, max(1, len(lists)), TEXTS_AT_ONCE))
+            yield pa.concat_arrays([
+                pa.array([model.decode(ids.values.to_numpy().tolist()) if ids.is_valid else None for ids in part], pa.string()) for part in slices
+            ])
 
     return decode

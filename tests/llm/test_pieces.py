@@ -1,7 +1,9 @@
 """SentencePiece ids against the sentencepiece library, and round trips."""
 
 import random
+import time
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 
@@ -53,6 +55,20 @@ def test_documents_round_trip(spark, tables):
     assert {r.doc_id: r.decoded for r in jobs.piece_ids(spark, tables).collect()} == texts
 
 
+def test_lists_of_ids_cost_little_more_than_their_decoding(spark, path):
+    model = pieces.PieceTransducer(path)
+    ids = model.encoder()("some plain words " * 20_000).tolist()
+    lists, decode = pa.array([ids] * 10, pa.list_(pa.int32())), pieces.decode_with(model).func
+
+    def seconds(job):
+        begin = time.process_time()
+        job()
+        return time.process_time() - begin
+
+    plain = min(seconds(lambda: [model.decode(ids) for _ in range(10)]) for _ in range(3))
+    assert min(seconds(lambda: list(decode(iter([lists])))) for _ in range(3)) < 4 * plain
+
+
 def test_odd_texts(spark, path):
     model = pieces.PieceTransducer(path)
     rows = spark.createDataFrame([(None,), ("",), ("x" * 100_000,), (" a ",), (" a ",)], "text string")
