@@ -9,12 +9,15 @@ learned transitions.  All steps are NumPy operations over many texts at once.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import xxhash
 
+from panelkit.llm.text import kept
+
 LETTERS = re.compile(r"[^\W\d_]+")
 START, END = "\x02", "\x03"
 TOKENS_PER_SLAB = 250_000
@@ -125,6 +128,7 @@ class WordTagger:
         self.labels, self.sizes, self.bits = list(labels), list(sizes), bits
         self.weights = np.zeros((1 << bits, len(self.labels)), np.float32)
         self.transitions = np.zeros((len(self.labels), len(self.labels)), np.float32)
+        self.name = uuid.uuid4().hex
 
     def fit(self, texts: Iterable[Sequence[str]], tags: Iterable[np.ndarray], epochs: int = 12, rate: float = 0.15) -> WordTagger:
         """Maximise the conditional likelihood of the tags (label numbers) by Adam over all texts."""
@@ -200,3 +204,8 @@ class Reader:
                 numbers, parts, held = [], [], 0
                 if len(self.index) > self.bound:
                     self.reset()
+
+
+def reader_of(tagger: WordTagger | None) -> Reader | None:
+    """The tagger's reader, if there is a tagger; a Python worker keeps it, with the words it has met, for its next tasks."""
+    return kept(tagger.name, tagger.reader) if tagger else None

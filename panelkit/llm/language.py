@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelkit.llm.crf import LETTERS, Reader, WordTagger
+from panelkit.llm.crf import LETTERS, Reader, WordTagger, reader_of
 from panelkit.llm.text import by_slices
 
 UNKNOWN = "und"
@@ -77,7 +77,7 @@ def language_of(tagger: WordTagger | None) -> Callable[[str], Column]:
 
     @F.arrow_udf(SCHEMA)
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        reader = tagger.reader() if tagger else None
+        reader = reader_of(tagger)
         for texts in batches:
             yield by_slices(texts, lambda part: pa.RecordBatch.from_pandas(judge(part, reader), FIELDS, False).to_struct_array())
 
@@ -102,7 +102,7 @@ def certainty_of(tagger: WordTagger | None) -> Callable[[str], Column]:
 
     @F.arrow_udf("double")
     def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        reader = tagger.reader() if tagger else None
+        reader = reader_of(tagger)
         for texts in batches:
             yield by_slices(texts, lambda part: pa.array(certainty(part, reader), pa.float64()))
 

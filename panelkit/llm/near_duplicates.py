@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelkit.llm.graph import components
-from panelkit.llm.text import Memo, by_slices, hash_words, scramble, window_hashes, word_hasher
+from panelkit.llm.text import Memo, by_slices, hash_words, kept, scramble, window_hashes, word_hasher
 from panelkit.sources.workspace import brief_shuffles, ensure_checkpoint_dir
 
 SHINGLE_WORDS = 5
@@ -117,7 +117,7 @@ def similarity(a: str | None, b: str | None, hasher: Memo) -> float:
 
 @F.arrow_udf(T.ArrayType(T.LongType()))
 def _bands(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    hasher = word_hasher()
+    hasher = kept(word_hasher, word_hasher)
     for texts in batches:
         yield by_slices(texts, lambda part: pa.array(band_keys(part, hasher), pa.list_(pa.int64())), TEXTS_AT_ONCE)
 
@@ -125,7 +125,7 @@ def _bands(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 @F.arrow_udf(T.BinaryType())
 def _shingles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """A text's shingles, then their counts, as 64-bit integers."""
-    hasher = word_hasher()
+    hasher = kept(word_hasher, word_hasher)
 
     def packed(part: list[str | None]) -> pa.Array:
         owner, items, counts = shingles(part, hasher)
@@ -206,7 +206,7 @@ def _between_groups(entries: DataFrame, texts: DataFrame, roots: DataFrame, leas
 
 @F.arrow_udf(T.DoubleType())
 def _similarity(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    hasher = word_hasher()
+    hasher = kept(word_hasher, word_hasher)
     for left, right in batches:
         # One pair of texts at a time is a Python object.
         yield pa.array([similarity(a.as_py(), b.as_py(), hasher) for a, b in zip(left, right, strict=True)], pa.float64())

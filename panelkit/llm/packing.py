@@ -6,7 +6,6 @@ import os
 import re
 import zlib
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
 from itertools import chain, islice, pairwise
 
 import numpy as np
@@ -16,6 +15,8 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelkit.llm.text import kept
+
 SEPARATOR = 0
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _LATIN = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f"
@@ -79,10 +80,9 @@ class Encoder:
         return [self._ids(texts[i]).tobytes() if i in whole else b"".join(islice(rest, len(part))) for i, part in enumerate(parts)]
 
 
-@lru_cache(maxsize=1)
 def encoder_of(path: str, changed: int) -> Encoder:
     """The encoder of a file as last changed; a Python worker keeps it, with the chunks it has met, for its next tasks."""
-    return Encoder(path)
+    return kept((path, changed), lambda: Encoder(path))
 
 
 class FirstFit:

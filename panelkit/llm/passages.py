@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelkit.llm.text import hash_words, scramble, window_hashes, word_hasher
+from panelkit.llm.text import hash_words, kept, scramble, window_hashes, word_hasher
 from panelkit.sources.workspace import ensure_checkpoint_dir
 
 MIN_WORDS = 50
@@ -84,7 +84,7 @@ def _slabs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _seeds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    hasher = word_hasher()
+    hasher = kept(word_hasher, word_hasher)
     for frame in _slabs(batches):
         words, lengths = hash_words(frame["text"], hasher)
         owner, position, place = minimisers(words, lengths)
@@ -123,7 +123,7 @@ def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     A window belongs to the first shared head at or after its start, so each
     is given once and copies of a passage have the same runs but for its ends.
     """
-    hasher = word_hasher()
+    hasher = kept(word_hasher, word_hasher)
     for frame in _slabs(batches):
         words, lengths = hash_words(frame["text"], hasher)
         hashes = window_hashes(words, MIN_WORDS)

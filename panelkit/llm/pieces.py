@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from panelkit.llm.text import Memo, by_slices
+from panelkit.llm.text import Memo, by_slices, kept
 
 SPACE = "▁"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
@@ -208,15 +208,9 @@ class PieceTransducer:
         return text[1:] if self.prefix and text.startswith(" ") else text
 
 
-_encoders: dict[str, Callable[[str], np.ndarray]] = {}
-
-
 def encoder_of(model: PieceTransducer) -> Callable[[str], np.ndarray]:
     """The model's encoder; a Python worker keeps the last one, with the words it has met, for its next tasks."""
-    if model.digest not in _encoders:
-        _encoders.clear()
-        _encoders[model.digest] = model.encoder()
-    return _encoders[model.digest]
+    return kept(model.digest, model.encoder)
 
 
 def encode_with(model: PieceTransducer) -> Callable[[str], Column]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Hashable, Iterable
 from typing import Any
 
@@ -26,6 +27,25 @@ class Memo(dict):
         return value
 
 
+_kept: dict[Hashable, Any] = {}
+
+
+def kept(key: Hashable, make: Callable[[], Any]) -> Any:
+    """``make()``, which a Python worker keeps for its next tasks until they ask for something else.
+
+    A worker lives on from job to job, so it holds what one of them remembers
+    at a time, and gives memory that earlier tasks have freed back to the system.
+    """
+    if key not in _kept:
+        _kept.clear()
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # of the GNU C library
+        trim(0)
+    if key not in _kept:
+        _kept[key] = make()
+    return _kept[key]
+
+
 def word_hasher() -> Memo:
     """A cache from a word to its 64-bit hash."""
     return Memo(lambda word: xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass")))

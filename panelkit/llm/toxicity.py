@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.llm.crf import LETTERS, Reader, WordTagger
+from panelkit.llm.crf import LETTERS, Reader, WordTagger, reader_of
 from panelkit.llm.text import by_slices
 
 SCHEMA = "score double, starts array<int>, ends array<int>"
@@ -143,7 +143,7 @@ def toxicity_of(tagger: WordTagger | None) -> Callable[[str], Column]:
 
     @F.arrow_udf(SCHEMA)
     def judge_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        reader = tagger.reader() if tagger else None
+        reader = reader_of(tagger)
         for texts in batches:
             yield by_slices(texts, lambda part: pa.RecordBatch.from_pandas(judge(part, reader), FIELDS, False).to_struct_array())
 

@@ -2,11 +2,13 @@
 
 import os
 import random
+import weakref
 import zlib
 
 import numpy as np
+import pyarrow as pa
 
-from panelkit.llm import jobs, packing
+from panelkit.llm import jobs, near_duplicates, packing
 
 
 def test_first_fit_decreasing_equals_a_plain_search():
@@ -70,3 +72,10 @@ def test_odd_documents_are_packed(spark):
     _check(found, rows)
     assert (found.token_ids.str.len() == found.length).all()
     assert packing.pack_documents(docs.limit(0), jobs.tokenizer_file("byte_bpe_50k.json")).count() == 0
+
+
+def test_a_worker_forgets_the_encoder_when_it_turns_to_other_work():
+    encoder = weakref.ref(packing.encoder_of(jobs.tokenizer_file("byte_bpe_50k.json"), 0))
+    assert encoder() is packing.encoder_of(jobs.tokenizer_file("byte_bpe_50k.json"), 0)
+    list(near_duplicates._bands.func(iter([pa.array(["a few words"])])))
+    assert encoder() is None
