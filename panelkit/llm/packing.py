@@ -6,7 +6,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator, Sequence
-from itertools import chain, islice, pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pandas as pd
@@ -15,25 +15,57 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.llm.text import kept
+from panelkit.llm.text import cuts_by_bytes, kept
 
 SEPARATOR = 0
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_LATIN = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f"
-_MARKS = r"!-/:-@\[-`{-~"
-#: Byte-level BPE never merges across these borders: Latin letters with the space before them, up to white space or an
-#: ASCII mark; a run of other characters with the space before it; white space.
-_CHUNK = re.compile(rf" ?[{_LATIN}]++(?![^{_SPACE}{_MARKS}])| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+_LETTER, _MARK, _WHITE, _BLANK = 1, 2, 3, 4
+_CHARACTERS = {
+    _LETTER: r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f",  # Latin
+    _MARK: r"!-/:-@\[-`{-~",  # ASCII
+    _WHITE: r"\t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000",
+    _BLANK: " ",
+}
+#: The kind of each character up to U+3001; 0 is any other, as are all characters after it.
+_KINDS = np.array([next((k for k, c in _CHARACTERS.items() if re.match(f"[{c}]", chr(i))), 0) for i in range(0x3002)], np.uint8)
 CHUNKS_KEPT = 500_000
-TEXTS_AT_ONCE = 100
+LEARNED_AT_ONCE = 500
+BYTES_AT_ONCE = 1_000_000
+
+
+def cut_chunks(texts: Sequence[str]) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The chunks of all texts, end to end, and the number of each text's first chunk (and of all chunks).
+
+    Byte-level BPE never merges across a chunk's borders.  They lie between a Latin letter and an ASCII mark, and around
+    white space, whose last character is a chunk of its own or, if it is a space, begins the next one.
+    """
+    text = "".join(texts)
+    firsts = np.cumsum([0, *map(len, texts)])
+    kinds = _KINDS[np.minimum(np.frombuffer(text.encode("utf-32-le"), "<u4"), len(_KINDS) - 1)]
+    white = kinds >= _WHITE
+    begins = np.zeros(len(text) + 1, bool)
+    if text:
+        ends = white[:-1] & ~white[1:]
+        begins[1:-1] = (white[1:] & ~white[:-1]) | (ends & (kinds[:-1] == _WHITE)) | ((kinds[:-1] == _LETTER) & (kinds[1:] == _MARK))
+        ends[firsts[(firsts > 0) & (firsts < len(text))] - 1] = False  # white space that closes a text stays whole
+        begins[:-2] |= ends
+    begins[firsts] = True
+    borders = np.flatnonzero(begins)
+    numbers = np.searchsorted(borders, firsts)
+    data = text.encode()
+    if len(data) > len(text):
+        characters = np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)
+        borders = np.append(characters, len(data))[borders]
+    buffers = [None, pa.py_buffer(borders.astype(np.int64)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_string(), len(borders) - 1, buffers).dictionary_encode(), numbers
 
 
 class Encoder:
     """Token ids of texts as little-endian unsigned 32-bit integers.
 
     Every distinct chunk of text is tokenised once and remembered, up to a bound.
-    New chunks are tokenised as one text.  Those that begin with a space are
-    told apart by it; between others stands a line break, a token of its own.
+    New chunks are tokenised some hundred at a time, as one text.  Those that
+    begin with a space are told apart by it; between others stands a line
+    break, a token of its own.
     """
 
     def __init__(self, path: str) -> None:
@@ -51,7 +83,7 @@ class Encoder:
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
-    def _learn(self, new: set[str]) -> None:
+    def _learn(self, new: Sequence[str]) -> None:
         spaces = {c for c in new if c.isspace()}
         after_space = [c for c in new if c[0] == " " and c not in spaces]
         others = [c for c in new if c[0] != " " and c not in spaces]
@@ -66,18 +98,24 @@ class Encoder:
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         # A token such as <|endoftext|> also changes how the white space before it is cut, so its texts are tokenised whole.
         whole = {i for i, t in enumerate(texts) if t and any(x in t for x in self.special)}
-        parts = [_CHUNK.findall(t) if t and i not in whole else [] for i, t in enumerate(texts)]
+        chunks, numbers = cut_chunks(["" if t is None or i in whole else t for i, t in enumerate(texts)])
         if len(self.known) > CHUNKS_KEPT:  # forget the older half
             self.known = dict(islice(self.known.items(), len(self.known) // 2, None))
-        chunks = list(chain.from_iterable(parts))
-        found = list(map(self.known.get, chunks))
+        distinct = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
+        found = list(map(self.known.get, distinct))
         gaps = [i for i, ids in enumerate(found) if ids is None]
-        if gaps:
-            self._learn({chunks[i] for i in gaps})
-            for i in gaps:
-                found[i] = self.known[chunks[i]]
-        rest = iter(found)
-        return [self._ids(texts[i]).tobytes() if i in whole else b"".join(islice(rest, len(part))) for i, part in enumerate(parts)]
+        for first in range(0, len(gaps), LEARNED_AT_ONCE):
+            part = gaps[first : first + LEARNED_AT_ONCE]
+            self._learn([distinct[i] for i in part])
+            for i in part:
+                found[i] = self.known[distinct[i]]
+        ids, sizes = np.frombuffer(b"".join(found), "<u4"), np.array([len(x) // 4 for x in found], np.int64)
+        which = chunks.indices.to_numpy()
+        ends = np.concatenate([[0], np.cumsum(sizes[which])])
+        shifts = (np.cumsum(sizes) - sizes)[which] - ends[:-1]  # from a chunk's place in the texts to its place in ids
+        joined = ids[np.arange(ends[-1]) + np.repeat(shifts, sizes[which])].tobytes()
+        cuts = (4 * ends[numbers]).tolist()
+        return [self._ids(texts[i]).tobytes() if i in whole else joined[a:b] for i, (a, b) in enumerate(pairwise(cuts))]
 
 
 def encoder_of(path: str, changed: int) -> Encoder:
@@ -155,9 +193,9 @@ def pack_documents(
         path = SparkFiles.get(name)
         encoder = encoder_of(path, os.stat(path).st_mtime_ns)
         closing = np.array([SEPARATOR], "<u4").tobytes()
-        for batch in batches:
-            for first in range(0, len(batch), TEXTS_AT_ONCE):
-                part = batch.slice(first, TEXTS_AT_ONCE)
+        for batch in filter(len, batches):
+            for first, end in pairwise(cuts_by_bytes(batch["text"], BYTES_AT_ONCE)):
+                part = batch.slice(first, end - first)
                 owners, pieces = [], []
                 for row, ids in enumerate(encoder.encode(part["text"].to_pylist())):
                     ids += closing

@@ -82,9 +82,14 @@ def by_slices(texts: pa.Array, judge: Callable[[list[str | None]], pa.Array], si
     return pa.concat_arrays(parts)
 
 
+def cuts_by_bytes(texts: pa.Array, size: int) -> list[int]:
+    """Where to cut texts into runs of about ``size`` bytes (or one text), both ends included."""
+    slab = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)) // size
+    return [0, *(np.flatnonzero(np.diff(slab)) + 1).tolist(), len(texts)]
+
+
 def by_bytes(texts: pa.Array, judge: Callable[[list[bytes | None]], pa.Array], size: int) -> pa.Array:
     """``judge`` applied to the UTF-8 bytes of neighbouring texts, about ``size`` bytes (or one text) at a time."""
-    slab = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)) // size
-    cuts = [0, *(np.flatnonzero(np.diff(slab)) + 1).tolist(), len(texts)]
+    cuts = cuts_by_bytes(texts, size)
     data = texts.cast(pa.binary())
     return pa.concat_arrays([judge(data[a:b].to_pylist()) for a, b in zip(cuts, cuts[1:], strict=False)])

@@ -42,6 +42,23 @@ def test_words_are_tokenised_once_whatever_mark_follows():
     assert encoder.encode(texts) == [np.array(x.ids, "<u4").tobytes() for x in whole]
 
 
+def test_a_repeated_word_is_looked_up_once_for_all_texts():
+    class Counted(dict):
+        looked_up = 0
+
+        def get(self, *key):
+            self.looked_up += 1
+            return super().get(*key)
+
+    encoder = packing.Encoder(jobs.tokenizer_file("byte_bpe_50k.json"))
+    encoder.known = Counted()
+    texts = [" word" * 1000, None, " word, word", ""]
+    whole = encoder.tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)
+    assert encoder.encode(texts) == [np.array(x.ids, "<u4").tobytes() for x in whole]
+    assert encoder.known.looked_up == 2
+    assert encoder.encode([None, ""]) == [b"", b""]
+
+
 def _check(packed, docs):
     by_doc = {}
     encoder = packing.Encoder(jobs.tokenizer_file("byte_bpe_50k.json"))
